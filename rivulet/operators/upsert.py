@@ -35,12 +35,15 @@ COMMIT = "batch"
 
 
 def commit_winners(incoming: DataFrame, keys: Sequence[str], order_by: Column,
-                   tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """One row per key of one commit: valid rows only, greatest ordering wins."""
+                   tie_breakers: Sequence[str] = (), reject_null_order: bool = True) -> DataFrame:
+    """One row per key of one commit: valid rows only, greatest ordering wins
+    (a null ordering ranks lowest when it is not rejected)."""
     valid = incoming
     for k in keys:
         valid = valid.filter(F.col(k).isNotNull())
-    valid = valid.withColumn("_order", order_by).filter(F.col("_order").isNotNull())
+    valid = valid.withColumn("_order", order_by)
+    if reject_null_order:
+        valid = valid.filter(F.col("_order").isNotNull())
     return latest_per_key(valid, keys, ["_order", *tie_breakers])
 
 
@@ -87,7 +90,8 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str,
                  keys: Sequence[str], order_by: Column, partition_by: Sequence[str],
-                 tie_breakers: Sequence[str] = (), retain: int = 3):
+                 tie_breakers: Sequence[str] = (), retain: int = 3,
+                 reject_null_order: bool = True):
         self.spark, self.path = spark, path.rstrip("/")
         self.schema = (spark.createDataFrame([], schema).schema
                        if isinstance(schema, str) else schema)
@@ -95,6 +99,8 @@ class KeyedTable:
         self.keys, self.order_by = list(keys), order_by
         self.partition_by = list(partition_by)
         self.tie_breakers, self.retain = list(tie_breakers), retain
+        self.reject_null_order = reject_null_order
+        self.key_cols = list(dict.fromkeys([*self.keys, *self.partition_by]))
 
     @property
     def data_path(self) -> str:
@@ -123,13 +129,14 @@ class KeyedTable:
 
     def snapshot_as_of(self, commit: int) -> DataFrame:
         """Rows as they stood after a retained earlier commit."""
-        return as_of(self.versions(), [*self.keys, *self.partition_by], commit).select(*self.columns)
+        return as_of(self.versions(), self.key_cols, commit).select(*self.columns)
 
     def upsert(self, incoming: DataFrame, commit: int, overwrite: bool = False) -> None:
         """Apply one commit. ``overwrite`` starts the table afresh."""
-        key_cols = [*self.keys, *self.partition_by]
-        winners = (commit_winners(incoming.withColumn(COMMIT, F.lit(commit).cast("int")),
-                                  key_cols, self.order_by, self.tie_breakers)
+        key_cols = self.key_cols
+        stamped = incoming.withColumn(COMMIT, F.lit(commit).cast("int")) if COMMIT in self.columns else incoming
+        winners = (commit_winners(stamped, key_cols, self.order_by, self.tie_breakers,
+                                  self.reject_null_order)
                    .select(*self.columns, "_order"))
         stored = None
         if self._exists() and not overwrite:
@@ -148,7 +155,9 @@ class KeyedTable:
         self._log_versions(accepted, commit, fresh=overwrite)
 
     def _log_versions(self, accepted: DataFrame, commit: int, fresh: bool) -> None:
-        key_cols = [*self.keys, *self.partition_by]
+        if COMMIT not in self.columns:
+            return
+        key_cols = self.key_cols
         if fresh or not self._has_versions():
             history = accepted
         else:

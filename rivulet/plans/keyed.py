@@ -95,3 +95,19 @@ def expected_snapshot(rows: DataFrame, upto: int | None = None) -> DataFrame:
         valid = valid.filter(F.col("batch") <= upto)
     return latest_per_key(valid, ["id", "creation_date"],
                           [ordering(), "batch", "status", "amount"]).select(*KEYED_COLUMNS)
+
+
+def upsert_batches(table: KeyedTable):
+    """foreachBatch function: apply the micro-batch's commits in order.  A
+    replayed micro-batch re-applies the same commits and changes nothing."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        for c in commit_numbers(batch):
+            table.upsert(batch.filter(F.col("batch") == c), c)
+    return apply
+
+
+def upsert_stream(spark: SparkSession, source: DataFrame, table: KeyedTable, checkpoint: str,
+                  trigger: str | None = "drain"):
+    """Upsert a stream of change rows, one commit per batch value."""
+    from rivulet.streaming.runner import run
+    return run(source.writeStream.foreachBatch(upsert_batches(table)), checkpoint, trigger)

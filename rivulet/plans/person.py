@@ -77,3 +77,128 @@ def keyed_messages(rows: DataFrame, partitions: int = 3) -> DataFrame:
     return rows.select(F.col("id").cast("string").alias("key"),
                        F.to_json(F.struct(*PERSON_FIELDS)).alias("value"),
                        F.pmod(F.col("id"), F.lit(partitions)).cast("int").alias("partition"))
+
+
+# ------------------------------------------------------------- encodings
+
+PERSON_V2_PROTO = "Person"
+
+
+def person_avro_schema() -> str:
+    """The one explicit Avro writer schema: the eight fields in order, each a
+    union of null and its type."""
+    from rivulet.operators.formats import avro_schema
+    return avro_schema(PERSON, "Person", "rivulet.person")
+
+
+def person_proto_schema():
+    """Person for Protobuf: salary is double, so fractional salaries survive."""
+    from pyspark.sql import types as T
+    return T.StructType([f if f.name != "salary" else T.StructField("salary", T.DoubleType())
+                         for f in PERSON.fields])
+
+
+def avro_stream(spark: SparkSession, source: DataFrame, out_dir: str, schema_file: str,
+                checkpoint: str, trigger: str | None = "drain"):
+    """Encode a stream of JSON person records as Avro files with the explicit
+    writer schema, stored beside them in ``schema_file``."""
+    from rivulet.operators.formats import write_avro, write_schema_file
+    from rivulet.streaming.runner import run
+
+    schema_json = person_avro_schema()
+    write_schema_file(spark, schema_json, schema_file)
+    rows = persons(source)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_avro(batch, f"{out_dir}/batch={batch_id}", schema_json, mode="overwrite")
+
+    return run(rows.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def decode_avro(spark: SparkSession, out_dir: str, schema_file: str) -> DataFrame:
+    """Avro person messages decoded with the schema file, fields lifted to columns."""
+    from rivulet.operators.formats import read_avro, read_schema_file
+    return read_avro(spark, out_dir, read_schema_file(spark, schema_file)).select(*PERSON_FIELDS)
+
+
+def _avro_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rivulet.session import scratch_path, use_utc
+    from rivulet.sources.topics import stream_envelopes
+    from rivulet.streaming.runner import run_until_drained
+
+    use_utc(spark)
+    work = scratch_path(spark, "person_avro")
+    source = stream_envelopes(spark, data_dir, file_glob="person_records.parquet")
+    run_until_drained(avro_stream(spark, source, f"{work}/messages", f"{work}/person.avsc",
+                                  f"{work}/checkpoint"))
+    return decode_avro(spark, f"{work}/messages", f"{work}/person.avsc")
+
+
+def person_json_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _avro_roundtrip(spark, data_dir)
+
+
+def person_avro_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _avro_roundtrip(spark, data_dir)
+
+
+def protobuf_messages(rows: DataFrame) -> DataFrame:
+    from rivulet.operators.formats import proto_descriptor, to_protobuf
+    schema = person_proto_schema()
+    desc = proto_descriptor(schema, PERSON_V2_PROTO, "rivulet.person")
+    return to_protobuf(rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]),
+                       desc, PERSON_V2_PROTO)
+
+
+def decode_protobuf(messages: DataFrame, col: str = "value") -> DataFrame:
+    from rivulet.operators.formats import from_protobuf, proto_descriptor
+    schema = person_proto_schema()
+    desc = proto_descriptor(schema, PERSON_V2_PROTO, "rivulet.person")
+    return from_protobuf(messages, col, desc, PERSON_V2_PROTO, schema)
+
+
+def protobuf_stream(spark: SparkSession, source: DataFrame, target: str, checkpoint: str,
+                    trigger: str | None = "drain"):
+    """Encode a stream of JSON person records as Protobuf messages to a topic."""
+    from pyspark.sql import types as T
+
+    from rivulet.streaming.runner import run
+    from rivulet.streaming.sinks import write_landed_topic
+
+    schema = person_proto_schema()
+    parsed = parse_payload(source.select(F.col("value").cast("string").alias("value")),
+                           T.StructType(schema.fields))
+    return run(write_landed_topic(protobuf_messages(parsed), target), checkpoint, trigger)
+
+
+def _protobuf_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rivulet.session import scratch_path, use_utc
+    from rivulet.sources.topics import stream_envelopes
+    from rivulet.streaming.runner import run_until_drained
+
+    use_utc(spark)
+    work = scratch_path(spark, "person_protobuf")
+    source = stream_envelopes(spark, data_dir, file_glob="person_records.parquet")
+    run_until_drained(protobuf_stream(spark, source, f"{work}/topic", f"{work}/checkpoint"))
+    return decode_protobuf(spark.read.schema("value binary").parquet(f"{work}/topic"))
+
+
+def person_json_to_protobuf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _protobuf_roundtrip(spark, data_dir)
+
+
+def person_protobuf_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _protobuf_roundtrip(spark, data_dir)
+
+
+def person_publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each distinct person with an id once, keyed by id, to partition
+    id mod 3 of a topic; returns the topic's messages."""
+    from rivulet.plans.topics import publish, read_messages
+    from rivulet.session import scratch_path
+
+    recs = distinct_payloads(records(spark, data_dir, "person_records"))
+    rows = persons(recs).filter(F.col("id").isNotNull())
+    path = scratch_path(spark, "person_topic")
+    publish(keyed_messages(rows), path)
+    return read_messages(spark, path)

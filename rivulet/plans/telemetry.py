@@ -259,3 +259,124 @@ def silent_vehicles(recs: DataFrame, registry: DataFrame) -> DataFrame:
 
 def vehicles_without_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return silent_vehicles(records(spark, data_dir, "telemetry_records"), vehicles(spark, data_dir))
+
+
+# ------------------------------------------------- keyed telemetry table
+
+TELEMETRY_TOPIC = "vehicle-telemetry"
+UPSERT_KEYS = ["VID", "partition", "offset"]
+# Table layout: topic and UTC day.  Hour and vehicle levels are available
+# (pass them to telemetry_table) but multiply partitions to about one file per
+# record; day-level partitions keep files large and the upsert's rewrite set small.
+UPSERT_PARTITIONS = ["kafka_topic", "year", "month", "day"]
+UPSERT_COLUMNS = ["campaignName", "vehicleName", "eventId", "collectionEventTime", "dimensions",
+                  "signals", "timestamp", "key", "topic", "partition", "offset", "year", "month",
+                  "day", "hour", "collectionEventTime_ts", "kafka_topic", "VID", "tenantID"]
+TELEMETRY_DATABASE = "vehicle_telemetry"
+
+
+def telemetry_rows(envelopes: DataFrame, topic: str = TELEMETRY_TOPIC) -> DataFrame:
+    """The keyed table's rows from topic records (batch or stream): payload
+    fields, record metadata, UTC time parts of the exact collection instant,
+    the source topic tag and the identifiers promoted from ``dimensions``.
+    Dots in top-level names become underscores; rows without VID are dropped."""
+    from rivulet.functions.columns import promote, sanitize_names, tag
+    from rivulet.functions.time import add_time_parts
+
+    decoded = envelopes.select(F.col("key").cast("string").alias("key"),
+                               F.col("value").cast("string").alias("value"),
+                               "topic", "partition", "offset", "timestamp")
+    parsed = parse_payload(decoded, TELEMETRY,
+                           keep=("timestamp", "key", "topic", "partition", "offset"))
+    rows = parsed.withColumn("collectionEventTime_ts", from_epoch_millis(F.col("collectionEventTime")))
+    rows = add_time_parts(rows, "collectionEventTime_ts")
+    rows = tag(rows, kafka_topic=topic)
+    rows = promote(rows, {"VID": ("dimensions", VID_KEY), "tenantID": ("dimensions", TENANT_KEY)})
+    return sanitize_names(rows).filter(F.col("VID").isNotNull()).select(*UPSERT_COLUMNS)
+
+
+def telemetry_table(spark: SparkSession, path: str, partition_by=UPSERT_PARTITIONS):
+    """Keyed on (VID, partition, offset), newest collection instant wins."""
+    from rivulet.operators.upsert import KeyedTable
+
+    schema = telemetry_rows(spark.createDataFrame([], "key binary, value binary, topic string, "
+                                                  "partition int, offset bigint, "
+                                                  "timestamp timestamp")).schema
+    return KeyedTable(spark, path, schema, keys=UPSERT_KEYS,
+                      order_by=F.col("collectionEventTime_ts"), partition_by=partition_by,
+                      reject_null_order=False)
+
+
+def upsert_batches(table, catalog_table: str | None = None):
+    """foreachBatch function: upsert each micro-batch as one commit (the batch
+    id), then make new partitions visible in the catalog."""
+    from rivulet.sinks.tables import sync_partitions
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, batch_id)
+        if catalog_table:
+            sync_partitions(table.spark, catalog_table)
+    return apply
+
+
+def register_telemetry_table(spark: SparkSession, table, database: str = TELEMETRY_DATABASE,
+                             name: str | None = None, location: str | None = None) -> str:
+    """Create the database (if missing) and an external table over the
+    table's data folder, partitioned like it."""
+    import uuid
+
+    from rivulet.sinks.tables import ensure_database, ensure_table
+
+    ensure_database(spark, database, location)
+    full = f"{database}.{name or 'telemetry_' + uuid.uuid4().hex[:10]}"
+    fields = [f for f in table.schema.fields if f.name not in table.partition_by]
+    parts = [f for f in table.schema.fields if f.name in table.partition_by]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields + parts)
+    ensure_table(spark, full, ddl, [f"`{p}`" for p in table.partition_by], table.data_path)
+    return full
+
+
+def upsert_telemetry_stream(spark: SparkSession, source: DataFrame, table, checkpoint: str,
+                            catalog_table: str | None = None, trigger: str | None = "drain"):
+    from rivulet.streaming.runner import run
+
+    writer = telemetry_rows(source).writeStream.foreachBatch(upsert_batches(table, catalog_table))
+    return run(writer, checkpoint, trigger)
+
+
+def vehicle_telemetry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the landed telemetry topic into the keyed table and read it back
+    through the catalog."""
+    from rivulet.session import scratch_path, use_utc
+    from rivulet.sources.topics import stream_envelopes
+    from rivulet.streaming.runner import run_until_drained
+
+    use_utc(spark)
+    work = scratch_path(spark, "vehicle_telemetry")
+    table = telemetry_table(spark, f"{work}/table")
+    name = register_telemetry_table(spark, table, location=f"{work}/db")
+    source = stream_envelopes(spark, data_dir, file_glob="telemetry_records.parquet")
+    run_until_drained(upsert_telemetry_stream(spark, source, table, f"{work}/checkpoint", name))
+    return spark.table(name).select(*UPSERT_COLUMNS)
+
+
+def sized_files(recs: DataFrame, path: str, target_bytes: int = 128 * 1024 * 1024) -> None:
+    from rivulet.sinks.tables import write_sized
+
+    write_sized(redelivery_free_text(recs), path, target_bytes)
+
+
+def redelivery_free_text(recs: DataFrame) -> DataFrame:
+    """Records with key and value decoded as text (every row kept)."""
+    return recs.select(F.col("key").cast("string").alias("key"),
+                       F.col("value").cast("string").alias("value"),
+                       "topic", "partition", "offset", "timestamp")
+
+
+def telemetry_sized_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rivulet.session import scratch_path
+
+    path = scratch_path(spark, "telemetry_files")
+    recs = records(spark, data_dir, "telemetry_records")
+    sized_files(recs, path)
+    return spark.read.schema(redelivery_free_text(recs).schema).parquet(path)
