@@ -10,9 +10,11 @@ earlier chunks, the few rows on either side of a chunk boundary) is carried in
 tables whose size is bounded by the number of chunks, never by the data; those
 are broadcast.
 
-The chunked input is referenced more than once in each plan; Spark reuses the
-single range exchange for all references (``ReusedExchange`` in the plan), so
-chunk ids are consistent, also when lost shuffle output is recomputed.
+The chunked input is referenced more than once in each plan, and range
+bounds come from sampling, so two evaluations could cut the chunks
+differently.  The chunked rows are therefore written once with a reliable
+``checkpoint()`` to the session's checkpoint folder: every later reference,
+and any recomputation after a lost executor, reads the same chunk ids.
 """
 
 from __future__ import annotations
@@ -45,9 +47,13 @@ def sort_columns(order: OrderSpec, reverse: bool = False) -> list[Column]:
 
 
 def _chunked(df: DataFrame, by: Sequence[str], order: OrderSpec, chunks: int) -> DataFrame:
+    from rivulet.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     keys = [F.col(b).asc_nulls_first() for b in by]
     return (df.repartitionByRange(chunks, *keys, *sort_columns(order))
-            .withColumn(CHUNK, F.spark_partition_id()))
+            .withColumn(CHUNK, F.spark_partition_id())
+            .checkpoint(eager=True))
 
 
 def _key_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:

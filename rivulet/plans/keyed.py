@@ -111,3 +111,54 @@ def upsert_stream(spark: SparkSession, source: DataFrame, table: KeyedTable, che
     """Upsert a stream of change rows, one commit per batch value."""
     from rivulet.streaming.runner import run
     return run(source.writeStream.foreachBatch(upsert_batches(table)), checkpoint, trigger)
+
+
+# Reference SQL (DuckDB) over keyed_updates.
+
+KEYED_EXACT_DEDUPE_SQL = "SELECT DISTINCT * FROM keyed_updates"
+
+KEYED_LATEST_PER_KEY_SQL = """
+WITH r AS (SELECT *, row_number() OVER (
+             PARTITION BY id
+             ORDER BY TRY_CAST(last_update_time AS TIMESTAMPTZ) DESC NULLS LAST, batch DESC,
+                      status DESC NULLS LAST, amount DESC NULLS LAST,
+                      creation_date DESC NULLS LAST) AS rn
+           FROM keyed_updates WHERE id IS NOT NULL)
+SELECT id, creation_date, last_update_time, status, amount, batch FROM r WHERE rn = 1
+"""
+
+_KEYED_SNAPSHOT = """
+WITH v AS (SELECT * FROM keyed_updates
+           WHERE id IS NOT NULL AND TRY_CAST(last_update_time AS TIMESTAMPTZ) IS NOT NULL
+             AND batch <= {upto}),
+r AS (SELECT *, row_number() OVER (
+        PARTITION BY id, creation_date
+        ORDER BY TRY_CAST(last_update_time AS TIMESTAMPTZ) DESC, batch DESC,
+                 status DESC NULLS LAST, amount DESC NULLS LAST) AS rn FROM v)
+SELECT id, creation_date, last_update_time, status, amount, batch FROM r WHERE rn = 1
+"""
+
+KEYED_TABLE_LOAD_SQL = _KEYED_SNAPSHOT.format(upto=2147483647)
+
+KEYED_SNAPSHOT_AS_OF_SQL = _KEYED_SNAPSHOT.format(upto=8)
+
+KEYED_RETAIN_COMMITS_SQL = """
+WITH v AS (SELECT *, TRY_CAST(last_update_time AS TIMESTAMPTZ) AS ts FROM keyed_updates
+           WHERE id IS NOT NULL AND TRY_CAST(last_update_time AS TIMESTAMPTZ) IS NOT NULL),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (
+        PARTITION BY id, creation_date, batch
+        ORDER BY ts DESC, status DESC NULLS LAST, amount DESC NULLS LAST) AS rn FROM v)
+      WHERE rn = 1),
+a AS (SELECT *, max(ts) OVER (PARTITION BY id, creation_date ORDER BY batch
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+      FROM w),
+acc AS (SELECT * FROM a WHERE prev_max IS NULL OR ts >= prev_max),
+s AS (SELECT *, lead(batch) OVER (PARTITION BY id, creation_date ORDER BY batch) AS superseded
+      FROM acc),
+c AS (SELECT min(batch) AS oldest FROM (SELECT DISTINCT batch FROM keyed_updates
+                                         ORDER BY batch DESC LIMIT 3))
+SELECT id, creation_date, last_update_time, status, amount, batch
+FROM s, c WHERE superseded IS NULL OR superseded > oldest
+"""
+
+KEYED_STREAM_UPSERT_RESTART_SQL = KEYED_TABLE_LOAD_SQL

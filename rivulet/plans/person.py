@@ -202,3 +202,58 @@ def person_publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "person_topic")
     publish(keyed_messages(rows), path)
     return read_messages(spark, path)
+
+
+# Reference SQL (DuckDB) over person_records.
+
+_INT = """CASE WHEN json_type(o, '$.{f}') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract_string(o, '$.{f}') AS INTEGER) END AS {f}"""
+_DBL = """CASE WHEN json_type(o, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN TRY_CAST(json_extract_string(o, '$.{f}') AS DOUBLE) END AS {f}"""
+_STR = "json_extract_string(o, '$.{f}') AS {f}"
+
+
+def _person_fields(salary: str) -> str:
+    kinds = {"id": _INT, "firstname": _STR, "middlename": _STR, "lastname": _STR,
+             "dob_year": _INT, "dob_month": _INT, "gender": _STR, "salary": salary}
+    return ",\n  ".join(k.format(f=f) for f, k in kinds.items())
+
+
+_PERSON_DISTINCT_OBJECTS = """
+WITH r AS (SELECT DISTINCT "partition", "offset", timestamp, decode(value) AS v FROM person_records),
+o AS (SELECT *, v AS o FROM r WHERE json_valid(v) AND json_type(v) = 'OBJECT'),
+f AS (SELECT "partition", "offset", timestamp, o,
+  """ + _person_fields(_DBL) + """,
+  json_extract_string(o, '$.email') AS email,
+  CASE WHEN list_contains(json_keys(o), 'email') THEN 'v2' ELSE 'v1' END AS schema_version
+  FROM o)
+"""
+
+PERSON_SCHEMA_VERSIONS_SQL = _PERSON_DISTINCT_OBJECTS + """
+SELECT "partition", "offset", id, firstname, middlename, lastname, dob_year, dob_month, gender,
+       salary, email, schema_version FROM f
+"""
+
+PERSON_LATEST_RECORD_SQL = _PERSON_DISTINCT_OBJECTS + """,
+r2 AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, "partition" DESC,
+                                    "offset" DESC) AS rn FROM f WHERE id IS NOT NULL)
+SELECT id, firstname, middlename, lastname, dob_year, dob_month, gender, salary, email, timestamp
+FROM r2 WHERE rn = 1
+"""
+
+PERSON_JSON_TO_AVRO_SQL = """
+WITH r AS (SELECT decode(value) AS v FROM person_records),
+o AS (SELECT CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS o FROM r)
+SELECT """ + _person_fields(_INT) + """ FROM o
+"""
+
+PERSON_JSON_TO_PROTOBUF_SQL = """
+WITH r AS (SELECT decode(value) AS v FROM person_records),
+o AS (SELECT CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS o FROM r),
+f AS (SELECT """ + _person_fields(_DBL) + """ FROM o)
+SELECT coalesce(id, 0) AS id, coalesce(firstname, '') AS firstname,
+       coalesce(middlename, '') AS middlename, coalesce(lastname, '') AS lastname,
+       coalesce(dob_year, 0) AS dob_year, coalesce(dob_month, 0) AS dob_month,
+       coalesce(gender, '') AS gender, coalesce(salary, 0.0) AS salary
+FROM f
+"""

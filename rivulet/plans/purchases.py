@@ -110,3 +110,87 @@ def region_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     p = distinct_purchases(spark, data_dir)
     return p.groupBy("region").agg(F.sum("purchase_amount").cast(MONEY).alias("total_amount"),
                                    F.count(F.lit(1)).alias("purchases"))
+
+
+# Reference SQL (DuckDB) over purchases; repeated rows are identical copies.
+
+_P = "WITH p AS (SELECT DISTINCT * FROM purchases)\n"
+
+PURCHASE_ROW_NUMBER_SQL = _P + """
+SELECT purchase_id, region, purchase_amount,
+       CAST(row_number() OVER (PARTITION BY region
+                               ORDER BY purchase_amount ASC NULLS FIRST, purchase_id)
+            AS INTEGER) AS row_num
+FROM p
+"""
+
+PURCHASE_RANK_SQL = _P + """
+SELECT purchase_id, region, purchase_amount,
+       CAST(rank() OVER (PARTITION BY region ORDER BY purchase_amount ASC NULLS FIRST)
+            AS INTEGER) AS amount_rank
+FROM p
+"""
+
+PURCHASE_DENSE_RANK_SQL = _P + """
+SELECT purchase_id, region, purchase_amount,
+       CAST(dense_rank() OVER (PARTITION BY region ORDER BY purchase_amount ASC NULLS FIRST)
+            AS INTEGER) AS amount_dense_rank
+FROM p
+"""
+
+PURCHASE_PREV_NEXT_SQL = _P + """
+SELECT purchase_id, customer_id, purchased_at, purchase_amount,
+       lag(purchase_amount) OVER w AS prev_amount, lead(purchase_amount) OVER w AS next_amount
+FROM p WINDOW w AS (PARTITION BY customer_id ORDER BY purchased_at, purchase_id)
+"""
+
+PURCHASE_RUNNING_TOTAL_SQL = _P + """
+SELECT purchase_id, customer_id, purchased_at,
+       CAST(sum(purchase_amount) OVER w AS DECIMAL(22, 2)) AS running_amount,
+       count(*) OVER w AS running_count
+FROM p WINDOW w AS (PARTITION BY customer_id ORDER BY purchased_at, purchase_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+PURCHASE_FIRST_LAST_SQL = _P + """,
+o AS (SELECT region, purchase_id, purchase_amount,
+             row_number() OVER (PARTITION BY region ORDER BY purchased_at, purchase_id) AS a,
+             row_number() OVER (PARTITION BY region
+                                ORDER BY purchased_at DESC, purchase_id DESC) AS d
+      FROM p)
+SELECT f.region, f.purchase_id AS first_purchase_id, f.purchase_amount AS first_amount,
+       l.purchase_id AS last_purchase_id, l.purchase_amount AS last_amount
+FROM (SELECT * FROM o WHERE a = 1) f
+JOIN (SELECT * FROM o WHERE d = 1) l ON f.region IS NOT DISTINCT FROM l.region
+"""
+
+PURCHASE_MOVING_AVERAGE_SQL = _P + """
+SELECT purchase_id, customer_id, purchased_at,
+       CAST(avg(purchase_amount) OVER (PARTITION BY customer_id ORDER BY purchased_at, purchase_id
+                                       ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS DOUBLE)
+         AS moving_avg
+FROM p
+"""
+
+DAILY_SALES_ROLLING_7D_SQL = _P + """,
+d AS (SELECT purchase_date, sum(purchase_amount) AS daily_amount FROM p GROUP BY purchase_date)
+SELECT purchase_date, CAST(daily_amount AS DECIMAL(22, 2)) AS daily_amount,
+       CAST(sum(daily_amount) OVER (ORDER BY purchase_date
+                                    RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND CURRENT ROW)
+            AS DECIMAL(22, 2)) AS rolling_amount
+FROM d
+"""
+
+TOP_PURCHASES_PER_REGION_SQL = _P + """,
+r AS (SELECT region, purchase_id, purchase_amount,
+             row_number() OVER (PARTITION BY region ORDER BY purchase_amount DESC, purchase_id)
+               AS position
+      FROM p WHERE purchase_amount IS NOT NULL)
+SELECT region, CAST(position AS INTEGER) AS position, purchase_id, purchase_amount
+FROM r WHERE position <= 3
+"""
+
+REGION_SALES_TOTALS_SQL = _P + """
+SELECT region, CAST(sum(purchase_amount) AS DECIMAL(22, 2)) AS total_amount, count(*) AS purchases
+FROM p GROUP BY region
+"""

@@ -380,3 +380,135 @@ def telemetry_sized_files(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = records(spark, data_dir, "telemetry_records")
     sized_files(recs, path)
     return spark.read.schema(redelivery_free_text(recs).schema).parquet(path)
+
+
+# Reference SQL (DuckDB) over telemetry_records and vehicles.
+
+_TELEMETRY_DISTINCT = """
+WITH r AS (SELECT DISTINCT "partition", "offset", timestamp, decode(value) AS v
+           FROM telemetry_records),
+o AS (SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS o FROM r),
+t AS (SELECT "partition", "offset", timestamp, o,
+             json_extract_string(o, '$.dimensions."TestVehicle.virtualId"') AS vid,
+             json_extract_string(o, '$.dimensions."TestVehicle.tenantId"') AS tenant,
+             json_extract_string(o, '$.campaignName') AS campaign_name,
+             json_extract_string(o, '$.eventId') AS event_id,
+             CASE WHEN json_type(o, '$.collectionEventTime') IN ('BIGINT', 'UBIGINT')
+                  THEN epoch_ms(CAST(json_extract_string(o, '$.collectionEventTime') AS BIGINT))
+             END AS collection_time
+      FROM o)
+"""
+
+TELEMETRY_KEY_SKEW_SQL = """
+WITH k AS (SELECT decode(key) AS key, count(*) AS rows FROM telemetry_records
+           WHERE key IS NOT NULL GROUP BY 1),
+n AS (SELECT count(*) AS total FROM telemetry_records)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, key) AS INTEGER) AS position, key, rows,
+       rows / total AS share
+FROM k, n ORDER BY rows DESC, key LIMIT 10
+"""
+
+TELEMETRY_PARTITION_OFFSETS_SQL = """
+SELECT "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS records, count(*) - count(DISTINCT "offset") AS redelivered,
+       min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM telemetry_records GROUP BY "partition"
+"""
+
+TELEMETRY_REDELIVERY_DEDUPE_SQL = """
+SELECT DISTINCT topic, "partition", "offset", decode(key) AS key, decode(value) AS value, timestamp
+FROM telemetry_records
+"""
+
+TELEMETRY_REPLAY_RANGE_SQL = """
+SELECT DISTINCT "partition", "offset", decode(key) AS key, decode(value) AS value, timestamp
+FROM telemetry_records
+"""
+
+TELEMETRY_SIZED_FILES_SQL = """
+SELECT decode(key) AS key, decode(value) AS value, topic, "partition", "offset", timestamp
+FROM telemetry_records
+"""
+
+TELEMETRY_LATE_ARRIVALS_SQL = _TELEMETRY_DISTINCT + """
+SELECT "partition", "offset", vid, collection_time, CAST(timestamp AS TIMESTAMP) AS broker_time,
+       (epoch_us(timestamp) - epoch_us(collection_time)) / 1000000.0 AS lateness_seconds
+FROM t WHERE collection_time IS NOT NULL
+  AND (epoch_us(timestamp) - epoch_us(collection_time)) / 1000000.0 > 3600
+"""
+
+TELEMETRY_VEHICLE_LOOKUP_SQL = _TELEMETRY_DISTINCT + """
+SELECT "partition", "offset", vid, campaign_name, collection_time, v.tenant_id, v.model, v.fleet
+FROM t JOIN vehicles v ON v.virtual_id = t.vid
+WHERE v.fleet = 'city-core' AND NOT v.decommissioned
+"""
+
+TELEMETRY_CAMPAIGN_COUNTS_SQL = _TELEMETRY_DISTINCT + """
+SELECT v.virtual_id, campaign_name, count(*) AS records
+FROM t JOIN vehicles v ON v.virtual_id = t.vid GROUP BY 1, 2
+"""
+
+TELEMETRY_SALTED_JOIN_SQL = _TELEMETRY_DISTINCT + """
+SELECT "partition", "offset", vid, v.tenant_id, v.model, v.model_year
+FROM t JOIN vehicles v ON v.virtual_id = t.vid
+"""
+
+TELEMETRY_DENORMALIZED_SQL = _TELEMETRY_DISTINCT + """
+SELECT "partition", "offset", vid, campaign_name, event_id, collection_time, tenant AS tenant_id,
+       v.vehicle_name, v.model, v.fleet, v.model_year, v.tenant_id AS registry_tenant_id
+FROM t LEFT JOIN vehicles v ON v.virtual_id = t.vid
+"""
+
+TELEMETRY_TENANT_CHECK_SQL = _TELEMETRY_DISTINCT + """,
+j AS (SELECT "partition", "offset", vid, tenant AS payload_tenant, v.tenant_id AS registry_tenant,
+             CASE WHEN v.virtual_id IS NULL THEN 'unregistered'
+                  WHEN tenant IS NULL THEN 'missing_tenant'
+                  WHEN tenant <> v.tenant_id THEN 'tenant_mismatch' END AS problem
+      FROM t LEFT JOIN vehicles v ON v.virtual_id = t.vid WHERE vid IS NOT NULL)
+SELECT * FROM j WHERE problem IS NOT NULL
+"""
+
+VEHICLES_WITHOUT_TELEMETRY_SQL = _TELEMETRY_DISTINCT + """
+SELECT * FROM vehicles WHERE virtual_id NOT IN (SELECT vid FROM t WHERE vid IS NOT NULL)
+"""
+
+_SAMPLES = _TELEMETRY_DISTINCT + """,
+k AS (SELECT "partition", "offset", vid, o, unnest(json_keys(o, '$.signals')) AS signal
+      FROM t WHERE json_type(o, '$.signals') = 'OBJECT'),
+a AS (SELECT "partition", "offset", vid, signal,
+             json_extract(o, '$.signals."' || signal || '"') AS arr FROM k),
+e AS (SELECT "partition", "offset", vid, signal, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS pos, arr
+      FROM a WHERE json_type(arr) = 'ARRAY'),
+s AS (SELECT "partition", "offset", vid, signal, CAST(pos AS INTEGER) AS pos,
+             json_extract_string(arr, '$[' || pos || '].value') AS value,
+             CASE WHEN json_type(arr, '$[' || pos || '].time') IN ('BIGINT', 'UBIGINT')
+                  THEN epoch_ms(CAST(json_extract_string(arr, '$[' || pos || '].time') AS BIGINT))
+             END AS sample_time,
+             json_extract_string(arr, '$[' || pos || '].dataType') AS data_type
+      FROM e)
+"""
+
+TELEMETRY_SIGNAL_SAMPLES_SQL = _SAMPLES + """
+SELECT "partition", "offset", vid, signal, pos, value, sample_time, data_type FROM s
+"""
+
+_NUMERIC = """CASE WHEN data_type IN ('DOUBLE', 'INT32')
+      AND regexp_matches(value, '^\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*$')
+     THEN TRY_CAST(trim(value) AS DOUBLE) END"""
+
+TELEMETRY_SIGNAL_HOURLY_STATS_SQL = _SAMPLES + """,
+n AS (SELECT *, """ + _NUMERIC + """ AS num FROM s
+      WHERE vid IS NOT NULL AND sample_time IS NOT NULL)
+SELECT vid, signal, date_trunc('hour', sample_time) AS hour, count(*) AS samples,
+       count(num) AS numeric_samples, avg(num) AS avg_value, min(num) AS min_value,
+       max(num) AS max_value
+FROM n GROUP BY 1, 2, 3
+"""
+
+TELEMETRY_LATEST_SIGNAL_VALUES_SQL = _SAMPLES + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY vid, signal
+                                   ORDER BY sample_time DESC, "offset" DESC, "partition" DESC,
+                                            pos DESC) AS rn
+      FROM s WHERE vid IS NOT NULL AND sample_time IS NOT NULL)
+SELECT vid, signal, sample_time, value, data_type FROM ranked WHERE rn = 1
+"""

@@ -101,3 +101,56 @@ def word_bag_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_bag_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of odd lines against even lines: the larger count of every word."""
     return bag_union(*_halves(_lines(spark, data_dir)), ["word"])
+
+
+# Reference SQL (DuckDB) stating each result over the text_lines table.
+
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines WHERE value IS NOT NULL)
+GROUP BY word ORDER BY count DESC, word
+"""
+
+MOST_COMMON_WORDS_SQL = """
+WITH c AS (
+  SELECT word, count(*) AS count
+  FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines WHERE value IS NOT NULL)
+  WHERE word <> '' GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS position, word, count
+FROM c ORDER BY count DESC, word LIMIT 10
+"""
+
+_HALVES = """
+WITH t AS (SELECT line_no, unnest(string_split(value, ' ')) AS w
+           FROM text_lines WHERE value IS NOT NULL),
+a AS (SELECT w, count(*) AS c FROM t WHERE w <> '' AND ((line_no % 2) + 2) % 2 = 1 GROUP BY w),
+b AS (SELECT w, count(*) AS c FROM t WHERE w <> '' AND ((line_no % 2) + 2) % 2 = 0 GROUP BY w)
+"""
+
+WORD_BAG_INTERSECT_SQL = _HALVES + """
+SELECT a.w AS word, least(a.c, b.c) AS count FROM a JOIN b ON a.w = b.w
+"""
+
+WORD_BAG_UNION_SQL = _HALVES + """
+SELECT coalesce(a.w, b.w) AS word, greatest(coalesce(a.c, 0), coalesce(b.c, 0)) AS count
+FROM a FULL OUTER JOIN b ON a.w = b.w
+"""
+
+WORD_SINGLETONS_SQL = """
+WITH s AS (SELECT file, line_no, string_split(value, ' ') AS toks
+           FROM text_lines WHERE value IS NOT NULL),
+t AS (SELECT file, line_no, unnest(toks) AS w, unnest(range(len(toks))) AS pos FROM s),
+g AS (SELECT file, w, min(line_no) AS l, min(pos) AS p FROM t WHERE w <> ''
+      GROUP BY file, w HAVING count(*) = 1)
+SELECT file, CAST(row_number() OVER (PARTITION BY file ORDER BY l, p) AS INTEGER) AS seq,
+       w AS word
+FROM g
+"""
+
+CHAR_SINGLETONS_SQL = """
+WITH c AS (SELECT file, line_no, regexp_extract_all(value, '(?s).') AS cs
+           FROM text_lines WHERE value IS NOT NULL AND value <> ''),
+t AS (SELECT file, line_no, unnest(cs) AS ch, unnest(range(len(cs))) AS pos FROM c)
+SELECT file, line_no, CAST(min(pos) AS INTEGER) AS pos, ch
+FROM t GROUP BY file, line_no, ch HAVING count(*) = 1
+"""

@@ -139,3 +139,85 @@ def viewing_top_channels(spark: SparkSession, data_dir: str, n: int = 5) -> Data
     counts = count_by(parsed, ["channelid"], "events")
     return top_k(counts, [F.col("events").desc(), F.col("channelid").asc()], n).select(
         F.col("position").cast("int"), "channelid", "events")
+
+
+# Reference SQL (DuckDB).  A payload field is read only when its JSON type
+# fits the declared one, as the Spark parser does.
+
+_VIEWING_FIELDS = """
+  json_extract_string(o, '$.userid') AS userid,
+  json_extract_string(o, '$.user_location') AS user_location,
+  CASE WHEN json_type(o, '$.channelid') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract_string(o, '$.channelid') AS INTEGER) END AS channelid,
+  json_extract_string(o, '$.genre') AS genre,
+  json_extract_string(o, '$.lastactive') AS lastactive,
+  json_extract_string(o, '$.title') AS title,
+  CASE WHEN json_type(o, '$.watchfrequency') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract_string(o, '$.watchfrequency') AS INTEGER) END AS watchfrequency
+"""
+
+_VIEWING_ALL = """
+WITH r AS (SELECT "partition", "offset", decode(value) AS v FROM viewing_records),
+o AS (SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS o FROM r),
+f AS (SELECT "partition", "offset", o, """ + _VIEWING_FIELDS + """ FROM o)
+"""
+
+_VIEWING_DISTINCT = """
+WITH r AS (SELECT DISTINCT "partition", "offset", decode(value) AS v FROM viewing_records),
+o AS (SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS o FROM r),
+f AS (SELECT "partition", "offset", o, """ + _VIEWING_FIELDS + """ FROM o)
+"""
+
+_IMPRESSION = """CASE WHEN watchfrequency < 3 THEN 'neutral'
+     WHEN watchfrequency BETWEEN 3 AND 10 THEN 'like' ELSE 'favorite' END"""
+
+VIEWING_IMPRESSIONS_SQL = _VIEWING_ALL + """
+SELECT userid, user_location, channelid, genre, lastactive, title, watchfrequency,
+       """ + _IMPRESSION + """ AS impression
+FROM f
+"""
+
+VIEWING_IMPRESSION_COUNTS_SQL = _VIEWING_ALL + """
+SELECT """ + _IMPRESSION + """ AS impression, count(*) AS records FROM f GROUP BY 1
+"""
+
+VIEWING_GENRE_LOCATION_COUNTS_SQL = _VIEWING_DISTINCT + """
+SELECT genre, user_location, count(*) AS events, count(DISTINCT userid) AS viewers
+FROM f WHERE o IS NOT NULL GROUP BY genre, user_location
+"""
+
+VIEWING_TOP_CHANNELS_SQL = _VIEWING_DISTINCT + """,
+c AS (SELECT channelid, count(*) AS events FROM f WHERE channelid IS NOT NULL GROUP BY channelid)
+SELECT CAST(row_number() OVER (ORDER BY events DESC, channelid) AS INTEGER) AS position,
+       channelid, events
+FROM c ORDER BY events DESC, channelid LIMIT 5
+"""
+
+VIEWING_DISTINCT_USERS_EXACT_SQL = _VIEWING_ALL + """
+SELECT channelid, count(DISTINCT userid) AS approx_viewers
+FROM f WHERE channelid IS NOT NULL AND userid IS NOT NULL GROUP BY channelid
+"""
+
+_VIEWING_EVENTS = _VIEWING_DISTINCT + """,
+e AS (SELECT "partition", "offset", userid,
+             CAST(TRY_CAST(lastactive AS TIMESTAMPTZ) AS TIMESTAMP) AS t
+      FROM f WHERE userid IS NOT NULL AND TRY_CAST(lastactive AS TIMESTAMPTZ) IS NOT NULL)
+"""
+
+VIEWING_SESSIONS_SQL = _VIEWING_EVENTS + """,
+g AS (SELECT *, lag(t) OVER (PARTITION BY userid ORDER BY t, "partition", "offset") AS prev FROM e),
+n AS (SELECT *, sum(CASE WHEN prev IS NULL OR t - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY userid ORDER BY t, "partition", "offset"
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s FROM g)
+SELECT userid, CAST(s AS INTEGER) AS session_no, min(t) AS session_start, max(t) AS session_end,
+       count(*) AS events
+FROM n GROUP BY userid, s
+"""
+
+VIEWING_RETENTION_COHORTS_SQL = _VIEWING_EVENTS + """,
+w AS (SELECT DISTINCT userid, CAST(date_trunc('week', t) AS DATE) AS week FROM e),
+c AS (SELECT userid, min(week) AS cohort_week FROM w GROUP BY userid)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_since,
+       count(*) AS active_viewers
+FROM w JOIN c USING (userid) GROUP BY 1, 2
+"""
