@@ -58,7 +58,8 @@ def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_envelopes(spark: SparkSession, folder: str, file_glob: str | None = None,
                      max_files: int | None = None) -> DataFrame:
-    """Stream landed topic records from a folder as files arrive.
+    """Stream landed topic records from a folder as files arrive (directly in
+    the folder or in ``name=value`` subfolders).
 
     ``file_glob`` restricts the files picked up (e.g. one table's file);
     ``max_files`` bounds each micro-batch.
