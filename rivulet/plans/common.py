@@ -21,9 +21,13 @@ def value_text(col: str = "value"):
 
 def distinct_payloads(df: DataFrame, *extra: str) -> DataFrame:
     """One row per (partition, offset) carrying the payload text and the
-    metadata columns named in ``extra``.  Projecting before the de-duplication
-    keeps the shuffle to the columns the job reads; the map-side partial
-    aggregate drops copies that land in the same task before the exchange."""
+    metadata columns named in ``extra``.
+
+    Records sharing (topic, partition, offset) are exact copies, so removing
+    equal rows is removing copies; as a grouping on all projected columns it
+    plans as a hash aggregate (no sort), and the map-side partial step drops
+    copies that land in the same task before the exchange.  Projecting first
+    keeps the shuffle to the columns the job reads.
+    """
     cols = ["partition", "offset", *[c for c in extra if c not in ("partition", "offset")]]
-    return (df.select(*cols, value_text().alias("value"))
-            .dropDuplicates(["partition", "offset"]))
+    return df.select(*cols, value_text().alias("value")).distinct()

@@ -24,7 +24,8 @@ MONEY = "decimal(22,2)"
 
 def distinct_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, "purchases").dropDuplicates(["purchase_id"])
+    # Repeated rows of a purchase are identical copies: a hash-aggregate distinct.
+    return read_table(spark, data_dir, "purchases").distinct()
 
 
 def purchase_row_number(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,10 +137,11 @@ def telemetry_partition_offsets(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def redelivery_dedupe(recs: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset), key and value as text."""
-    return (recs.dropDuplicates(["topic", "partition", "offset"])
-            .select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
-                    F.col("value").cast("string").alias("value"), "timestamp"))
+    """One row per (topic, partition, offset), key and value as text.  Copies
+    are identical rows, so this is a hash-aggregate ``distinct``."""
+    return (recs.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
+                        F.col("value").cast("string").alias("value"), "timestamp")
+            .distinct())
 
 
 def telemetry_redelivery_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +178,7 @@ def vehicle_lookup(spark: SparkSession, data_dir: str, fleet: str = "city-core")
     return (joined.select("partition", "offset", F.col("VID").alias("vid"),
                           F.col("campaignName").alias("campaign_name"), "collection_time",
                           "tenant_id", "model", "fleet")
-            .dropDuplicates(["partition", "offset"]))
+            .distinct())
 
 
 def telemetry_vehicle_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
