@@ -69,12 +69,20 @@ def write_sized(df: DataFrame, path: str, target_bytes: int = DEFAULT_TARGET_BYT
     spark = df.sparkSession
     row_bytes = max(estimated_row_bytes(df) / compression_ratio, 1.0)
     records = max(int(target_bytes / row_bytes), 1)
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
-    writer = (df.hint("rebalance", *partition_by).write.mode(mode)
-              .option("maxRecordsPerFile", records))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(target_bytes))
+    try:
+        writer = (df.hint("rebalance", *partition_by).write.mode(mode)
+                  .option("maxRecordsPerFile", records))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def write_bucketed(df: DataFrame, table: str, n: int, cols: Sequence[str], path: str,
@@ -91,3 +99,15 @@ def write_bucketed(df: DataFrame, table: str, n: int, cols: Sequence[str], path:
 def append_by_day(df: DataFrame, ts_col: str, day_col: str = "day") -> DataFrame:
     """Add the UTC date of ``ts_col`` as the day partition column."""
     return df.withColumn(day_col, F.to_date(F.col(ts_col)))
+
+
+def publish_kafka(df: DataFrame, servers: str, topic: str,
+                  options: dict[str, str] | None = None) -> None:
+    """Write a bounded table of messages (``value``, optional ``key`` and
+    ``partition``) to a Kafka topic once (Kafka connector required)."""
+    cols = [c for c in ("key", "value", "partition") if c in df.columns]
+    out = df.select(*[F.col(c).cast("int" if c == "partition" else "binary").alias(c) for c in cols])
+    writer = out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save()

@@ -39,3 +39,17 @@ def run_until_drained(query: StreamingQuery, timeout: float | None = None) -> St
     if exc is not None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {exc}")
     return query
+
+
+def await_any(spark, timeout: float | None = None) -> None:
+    """Block until any active stream of the session ends; re-raise its
+    failure after stopping the others."""
+    try:
+        if timeout:
+            spark.streams.awaitAnyTermination(timeout)
+        else:
+            spark.streams.awaitAnyTermination()
+    except Exception:
+        for q in spark.streams.active:
+            q.stop()
+        raise

@@ -228,3 +228,23 @@ def test_tokens_with_positions(spark):
     lines = spark.createDataFrame([("f", 1, "x  y")], "file string, line_no bigint, value string")
     got = [tuple(r) for r in explode_tokens(lines, "value", "word", keep=("file",), with_pos=True).collect()]
     assert got == [("f", 0, "x"), ("f", 1, ""), ("f", 2, "y")]
+
+
+def test_distribution_helpers(spark):
+    import pyarrow.compute as pc
+
+    from rivulet.operators.distribution import cut_lineage, map_batches, materialize, redistribute
+
+    df = spark.range(100)
+
+    def factory():
+        offset = 1000            # opened once per task, on the executor
+        return lambda batch: batch.set_column(0, "id", pc.add(batch.column(0), offset))
+
+    assert map_batches(df, factory, "id long").agg(F.min("id")).first()[0] == 1000
+    assert redistribute(df, 5).rdd.getNumPartitions() == 5
+    assert redistribute(df.repartition(4), 2, shuffle=False).rdd.getNumPartitions() == 2
+    cached = materialize(df)
+    assert cached.count() == 100 and cached.storageLevel.useDisk
+    cached.unpersist()
+    assert cut_lineage(df.filter("id % 2 = 0")).count() == 50
