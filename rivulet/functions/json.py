@@ -11,23 +11,22 @@ def parse_json(text: Column, schema: StructType | str) -> Column:
     """Parse JSON text into a struct with a declared schema.
 
     Absent, null or ill-typed fields are null; text that is not a JSON object
-    (null, truncated, an array, a bare value) gives a struct of all-null fields
-    rather than a dropped row.
+    (null, truncated, an array, a bare value) gives null fields rather than a
+    dropped row.
     """
-    parsed = F.from_json(text, schema)
-    fields = schema.fieldNames() if isinstance(schema, StructType) else None
-    if fields is None:
-        return parsed
-    return F.struct(*[parsed.getField(f).alias(f) for f in fields])
+    return F.from_json(text, schema)
 
 
 def parse_payload(df: DataFrame, schema: StructType, col: str = "value",
-                  keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+                  keep: tuple[str, ...] | list[str] = (),
+                  fields: tuple[str, ...] | list[str] | None = None) -> DataFrame:
     """Decode a text payload column and lift its fields next to ``keep``.
 
-    Only the fields a later step uses are parsed: Spark prunes the JSON schema
-    to the referenced fields.
+    ``fields`` restricts the parse to the payload fields a job reads, so large
+    unused parts of a message (nested arrays, maps) are skipped by the parser.
     """
+    if fields is not None:
+        schema = StructType([f for f in schema.fields if f.name in set(fields)])
     return df.select(*keep, parse_json(F.col(col), schema).alias("_p")).select(*keep, "_p.*")
 
 

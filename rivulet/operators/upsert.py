@@ -15,8 +15,10 @@ Rules, per commit:
 * only the partitions the commit touches are read and rewritten.
 
 The version log keeps what is needed to read each of the last ``retain``
-commits.  Re-applying the latest commit is idempotent (the same rows win
-again and its version partition is overwritten, not appended).  Writes are
+commits: reads apply the retention rule, and the log is compacted on disk
+once it holds more than twice that many commits.  Re-applying the latest
+commit is idempotent (the same rows win again and its version partition is
+overwritten, not appended).  Writes are
 not atomic across partitions and assume a single writer per table.
 """
 
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rivulet.operators.dedupe import latest_per_key
+from rivulet.operators.joins import bounded_broadcast
 
 COMMIT = "batch"
 
@@ -124,9 +127,13 @@ class KeyedTable:
         """Current rows (the copy-on-write data folder)."""
         return self.spark.read.schema(self.schema).parquet(self.data_path).select(*self.columns)
 
-    def versions(self) -> DataFrame:
+    def _raw_versions(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.versions_path).select(*self.columns)
 
+    def versions(self) -> DataFrame:
+        """Row versions needed to read each of the last ``retain`` commits."""
+        return retain_commits(self._raw_versions(), self.key_cols, COMMIT, self.retain)
+
     def snapshot_as_of(self, commit: int) -> DataFrame:
         """Rows as they stood after a retained earlier commit."""
         return as_of(self.versions(), self.key_cols, commit).select(*self.columns)
@@ -141,9 +148,9 @@ class KeyedTable:
         stored = None
         if self._exists() and not overwrite:
             touched = winners.select(*self.partition_by).distinct()
-            # The touched-partition list is small (one row per partition
-            # value), so the semi join prunes the scan to those partitions.
-            stored = (self.snapshot().join(F.broadcast(touched), self.partition_by, "left_semi")
+            # One row per touched partition value: broadcast after the size
+            # check, the semi join limits the rewrite to those partitions.
+            stored = (self.snapshot().join(bounded_broadcast(touched), self.partition_by, "left_semi")
                       .withColumn("_order", self.order_by))
         merged = merge_commit(stored, winners, key_cols)
         # Cut lineage before writing over the folder the rows were read from.
@@ -155,15 +162,24 @@ class KeyedTable:
         self._log_versions(accepted, commit, fresh=overwrite)
 
     def _log_versions(self, accepted: DataFrame, commit: int, fresh: bool) -> None:
+        """Write the commit's versions into its own partition (overwriting it,
+        so a replayed commit changes nothing); compact the log when it holds
+        more than twice the retained commits."""
         if COMMIT not in self.columns:
             return
-        key_cols = self.key_cols
         if fresh or not self._has_versions():
-            history = accepted
-        else:
-            history = (self.versions().filter(F.col(COMMIT) != commit).unionByName(accepted))
-        kept = retain_commits(history, key_cols, COMMIT, self.retain).checkpoint(eager=True)
-        kept.write.mode("overwrite").partitionBy(COMMIT).parquet(self.versions_path)
+            accepted.write.mode("overwrite").partitionBy(COMMIT).parquet(self.versions_path)
+            self._logged = {commit}
+            return
+        (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(COMMIT).parquet(self.versions_path))
+        if getattr(self, "_logged", None) is None:
+            self._logged = {r[0] for r in self._raw_versions().select(COMMIT).distinct().collect()}
+        self._logged.add(commit)
+        if len(self._logged) > 2 * self.retain:
+            kept = self.versions().checkpoint(eager=True)
+            kept.write.mode("overwrite").partitionBy(COMMIT).parquet(self.versions_path)
+            self._logged = {r[0] for r in kept.select(COMMIT).distinct().collect()}
 
     def _has_versions(self) -> bool:
         return self._readable(self.versions_path)

@@ -28,19 +28,27 @@ TENANT_KEY = "TestVehicle.tenantId"
 SPEED_SIGNAL = "Vehicle.Speed"
 
 
-def parse_telemetry(recs: DataFrame, keep=("partition", "offset")) -> DataFrame:
-    """Payload fields plus ``VID``, ``tenantID`` and ``collection_time``."""
-    parsed = parse_payload(recs, TELEMETRY, keep=keep)
-    return parsed.withColumns({
-        "VID": F.col("dimensions").getItem(VID_KEY),
-        "tenantID": F.col("dimensions").getItem(TENANT_KEY),
-        "collection_time": from_epoch_millis(F.col("collectionEventTime")),
-    })
+ALL_FIELDS = tuple(TELEMETRY.fieldNames())
+IDS = ("dimensions",)
 
 
-def distinct_telemetry(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+def parse_telemetry(recs: DataFrame, keep=("partition", "offset"),
+                    fields=ALL_FIELDS) -> DataFrame:
+    """Payload ``fields`` plus ``VID``, ``tenantID`` (from ``dimensions``) and
+    ``collection_time`` (when ``collectionEventTime`` is parsed)."""
+    fields = tuple(dict.fromkeys((*fields, "dimensions")))
+    parsed = parse_payload(recs, TELEMETRY, keep=keep, fields=fields)
+    extra = {"VID": F.col("dimensions").getItem(VID_KEY),
+             "tenantID": F.col("dimensions").getItem(TENANT_KEY)}
+    if "collectionEventTime" in fields:
+        extra["collection_time"] = from_epoch_millis(F.col("collectionEventTime"))
+    return parsed.withColumns(extra)
+
+
+def distinct_telemetry(spark: SparkSession, data_dir: str, *extra: str,
+                       fields=ALL_FIELDS) -> DataFrame:
     recs = distinct_payloads(records(spark, data_dir, "telemetry_records"), *extra)
-    return parse_telemetry(recs, keep=("partition", "offset", *extra))
+    return parse_telemetry(recs, keep=("partition", "offset", *extra), fields=fields)
 
 
 def vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +68,11 @@ def signal_samples(parsed: DataFrame) -> DataFrame:
 
 
 def telemetry_signal_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signal_samples(distinct_telemetry(spark, data_dir))
+    return signal_samples(distinct_telemetry(spark, data_dir, fields=("signals",)))
 
 
 def _located_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = signal_samples(distinct_telemetry(spark, data_dir))
+    s = signal_samples(distinct_telemetry(spark, data_dir, fields=("signals",)))
     return s.filter(F.col("vid").isNotNull() & F.col("sample_time").isNotNull())
 
 
@@ -158,7 +166,8 @@ def late_arrivals(parsed: DataFrame, threshold_seconds: int = 3600) -> DataFrame
 
 
 def telemetry_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return late_arrivals(distinct_telemetry(spark, data_dir, "timestamp"))
+    return late_arrivals(distinct_telemetry(spark, data_dir, "timestamp",
+                                            fields=("collectionEventTime",)))
 
 
 def vehicle_lookup(spark: SparkSession, data_dir: str, fleet: str = "city-core") -> DataFrame:
@@ -170,7 +179,7 @@ def vehicle_lookup(spark: SparkSession, data_dir: str, fleet: str = "city-core")
     """
     recs = records(spark, data_dir, "telemetry_records").select(
         "partition", "offset", F.col("value").cast("string").alias("value"))
-    parsed = parse_telemetry(recs)
+    parsed = parse_telemetry(recs, fields=("campaignName", "collectionEventTime"))
     dim = (vehicles(spark, data_dir)
            .filter((F.col("fleet") == fleet) & ~F.col("decommissioned"))
            .select("virtual_id", "tenant_id", "model", "fleet"))
@@ -199,7 +208,8 @@ def campaign_counts(parsed: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def telemetry_campaign_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign_counts(distinct_telemetry(spark, data_dir), vehicles(spark, data_dir))
+    return campaign_counts(distinct_telemetry(spark, data_dir, fields=("campaignName",)),
+                           vehicles(spark, data_dir))
 
 
 def salted_vehicle_join(parsed: DataFrame, registry: DataFrame, salts: int = 32) -> DataFrame:
@@ -213,7 +223,8 @@ def salted_vehicle_join(parsed: DataFrame, registry: DataFrame, salts: int = 32)
 
 
 def telemetry_salted_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return salted_vehicle_join(distinct_telemetry(spark, data_dir), vehicles(spark, data_dir))
+    return salted_vehicle_join(distinct_telemetry(spark, data_dir, fields=IDS),
+                               vehicles(spark, data_dir))
 
 
 def denormalized(parsed: DataFrame, registry: DataFrame) -> DataFrame:
@@ -228,7 +239,9 @@ def denormalized(parsed: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def telemetry_denormalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return denormalized(distinct_telemetry(spark, data_dir), vehicles(spark, data_dir))
+    return denormalized(distinct_telemetry(
+        spark, data_dir, fields=("campaignName", "eventId", "collectionEventTime")),
+        vehicles(spark, data_dir))
 
 
 def tenant_check(parsed: DataFrame, registry: DataFrame) -> DataFrame:
@@ -245,14 +258,15 @@ def tenant_check(parsed: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def telemetry_tenant_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tenant_check(distinct_telemetry(spark, data_dir), vehicles(spark, data_dir))
+    return tenant_check(distinct_telemetry(spark, data_dir, fields=IDS), vehicles(spark, data_dir))
 
 
 def silent_vehicles(recs: DataFrame, registry: DataFrame) -> DataFrame:
     """Registry rows whose virtual id appears in no record.  Copies need no
     removal for an existence test; the distinct ids fold map-side."""
     parsed = parse_telemetry(recs.select("partition", "offset",
-                                         F.col("value").cast("string").alias("value")))
+                                         F.col("value").cast("string").alias("value")),
+                             fields=IDS)
     seen = parsed.select(F.col("VID").alias("virtual_id")).filter(
         F.col("virtual_id").isNotNull()).distinct()
     return registry.join(seen, "virtual_id", "left_anti")
