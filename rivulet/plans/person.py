@@ -257,3 +257,43 @@ SELECT coalesce(id, 0) AS id, coalesce(firstname, '') AS firstname,
        coalesce(gender, '') AS gender, coalesce(salary, 0.0) AS salary
 FROM f
 """
+
+PERSON_SCHEMA_DRIFT_SQL = """
+WITH o AS (SELECT decode(value) AS v FROM person_records
+           WHERE json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'),
+k AS (SELECT v, unnest(json_keys(v)) AS field FROM o),
+p AS (SELECT field,
+             CASE WHEN field NOT IN ('id', 'firstname', 'middlename', 'lastname', 'dob_year',
+                                     'dob_month', 'gender', 'salary') THEN 'added'
+                  WHEN json_type(v, '$."' || field || '"') = 'NULL' THEN NULL
+                  WHEN field IN ('id', 'dob_year', 'dob_month', 'salary')
+                       AND json_type(v, '$."' || field || '"') NOT IN ('BIGINT', 'UBIGINT')
+                       THEN 'retyped'
+                  WHEN field IN ('firstname', 'middlename', 'lastname', 'gender')
+                       AND json_type(v, '$."' || field || '"') <> 'VARCHAR' THEN 'retyped'
+             END AS status
+      FROM k),
+m AS (SELECT f.field, 'missing' AS status
+      FROM o, (VALUES ('id'), ('firstname'), ('middlename'), ('lastname'), ('dob_year'),
+                      ('dob_month'), ('gender'), ('salary')) AS f(field)
+      WHERE NOT list_contains(json_keys(v), f.field))
+SELECT field, status, count(*) AS records, status <> 'added' AS breaking
+FROM (SELECT * FROM p WHERE status IS NOT NULL UNION ALL SELECT * FROM m)
+GROUP BY field, status
+"""
+
+PERSON_CONFORM_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", decode(value) AS v FROM person_records),
+o AS (SELECT "partition", "offset", v AS o FROM r WHERE json_valid(v) AND json_type(v) = 'OBJECT')
+SELECT "partition", "offset",
+       TRY_CAST(json_extract_string(o, '$.id') AS BIGINT) AS person_id,
+       json_extract_string(o, '$.firstname') AS first_name,
+       json_extract_string(o, '$.middlename') AS middle_name,
+       json_extract_string(o, '$.lastname') AS last_name,
+       TRY_CAST(json_extract_string(o, '$.dob_year') AS INTEGER) AS birth_year,
+       TRY_CAST(json_extract_string(o, '$.dob_month') AS INTEGER) AS birth_month,
+       json_extract_string(o, '$.gender') AS gender,
+       TRY_CAST(json_extract_string(o, '$.salary') AS DECIMAL(12, 2)) AS salary,
+       json_extract_string(o, '$.email') AS email
+FROM o
+"""

@@ -527,3 +527,16 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY vid, signal
       FROM s WHERE vid IS NOT NULL AND sample_time IS NOT NULL)
 SELECT vid, signal, sample_time, value, data_type FROM ranked WHERE rn = 1
 """
+
+TELEMETRY_TABLE_KEYS_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", decode(value) AS v FROM telemetry_records),
+o AS (SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS o FROM r)
+SELECT json_extract_string(o, '$.dimensions."TestVehicle.virtualId"') AS VID, "partition", "offset",
+       CASE WHEN json_type(o, '$.collectionEventTime') IN ('BIGINT', 'UBIGINT')
+            THEN epoch_ms(CAST(json_extract_string(o, '$.collectionEventTime') AS BIGINT))
+       END AS collectionEventTime_ts,
+       json_extract_string(o, '$.dimensions."TestVehicle.tenantId"') AS tenantID,
+       json_extract_string(o, '$.campaignName') AS campaignName,
+       json_extract_string(o, '$.eventId') AS eventId
+FROM o WHERE json_extract_string(o, '$.dimensions."TestVehicle.virtualId"') IS NOT NULL
+"""
