@@ -297,3 +297,16 @@ SELECT "partition", "offset",
        json_extract_string(o, '$.email') AS email
 FROM o
 """
+
+
+def stored_versions(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Person Parquet files written before and after ``email`` was added, read
+    as one table: file schemas are merged and older files read email as null."""
+    from rivulet.operators.evolution import read_versions
+
+    cols = ["partition", "offset", *[f.name for f in PERSON_V2.fields]]
+    return read_versions(spark, paths).select(*cols)
+
+
+PERSON_VERSIONS_MERGED_SQL = PERSON_SCHEMA_VERSIONS_SQL.replace(
+    ", email, schema_version FROM f", ", email FROM f")
