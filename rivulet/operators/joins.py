@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Bound on the text size of a broadcast side (JSON text over-estimates the
+# binary size Spark ships, so the real broadcast stays below this).
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def equi_join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
@@ -31,18 +34,25 @@ def null_safe_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
     return left.join(right, cond, how)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Check (with one small action) that ``df`` has at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                   max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Check, with one small action, that ``df`` has at most ``max_rows`` rows
+    and about ``max_bytes`` of data.
 
-    ``limit(max_rows + 1)`` stops scanning as soon as the bound is exceeded,
-    so the check is cheap even when the answer is no.
+    ``limit(max_rows + 1)`` stops scanning as soon as the row bound is
+    exceeded, so the check is cheap even when the answer is no.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    probe = (df.limit(max_rows + 1)
+             .agg(F.count(F.lit(1)).alias("rows"),
+                  F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))).alias("bytes"))
+             .first())
+    return probe["rows"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``broadcast(df)`` if it passes :func:`fits_broadcast`, else ``df``."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "inner",

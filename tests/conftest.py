@@ -38,7 +38,8 @@ def spark():
         "spark.driver.memory": "4g",
     })
     s.sparkContext.setLogLevel("ERROR")
-    s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-test-ckpt-"))
+    if not s.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-test-ckpt-"))
     yield s
     s.stop()
 

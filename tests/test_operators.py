@@ -222,6 +222,17 @@ def test_salted_join_equals_plain_join_and_spreads_hot_key(spark, shuffle_joins)
 def test_fits_broadcast_is_a_bounded_check(spark):
     assert fits_broadcast(spark.range(10), max_rows=10)
     assert not fits_broadcast(spark.range(11), max_rows=10)
+    wide = spark.range(10).select(F.repeat(F.lit("x"), 1000).alias("s"))
+    assert not fits_broadcast(wide, max_rows=10, max_bytes=5000)
+
+
+def test_bucketed_table_joins_without_shuffle(spark, sf01):
+    from rivulet.plans import sensor
+
+    table = sensor.sensor_bucketed_table(spark, sf01)
+    joined = table.alias("a").join(table.alias("b"), "client_id")
+    joined.write.format("noop").mode("overwrite").save()
+    assert "Exchange hashpartitioning" not in plan_text(joined)
 
 
 def test_tokens_with_positions(spark):
