@@ -9,12 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.functions.json import is_json_object, parse_payload
 from rivulet.operators.dedupe import latest_per_key
-from rivulet.operators.evolution import conform, schema_drift
+from rivulet.operators.evolution import conform, read_versions, schema_drift
+from rivulet.operators.formats import (avro_schema, from_protobuf, proto_descriptor, read_avro,
+                                       read_schema_file, to_protobuf, write_avro,
+                                       write_schema_file)
 from rivulet.plans.common import distinct_payloads, records
+from rivulet.plans.topics import publish, read_messages
 from rivulet.schemas import PERSON, PERSON_FIELDS, PERSON_V2
+from rivulet.session import scratch_path, use_utc
+from rivulet.sources.topics import stream_envelopes
+from rivulet.streaming.runner import run, run_until_drained
+from rivulet.streaming.sinks import write_landed_topic
 
 # Registered schema the drift report checks payloads against.
 REGISTERED = {"id": "integer", "firstname": "string", "middlename": "string",
@@ -81,19 +90,17 @@ def keyed_messages(rows: DataFrame, partitions: int = 3) -> DataFrame:
 
 # ------------------------------------------------------------- encodings
 
-PERSON_V2_PROTO = "Person"
+PROTO_MESSAGE = "Person"
 
 
 def person_avro_schema() -> str:
     """The one explicit Avro writer schema: the eight fields in order, each a
     union of null and its type."""
-    from rivulet.operators.formats import avro_schema
     return avro_schema(PERSON, "Person", "rivulet.person")
 
 
 def person_proto_schema():
     """Person for Protobuf: salary is double, so fractional salaries survive."""
-    from pyspark.sql import types as T
     return T.StructType([f if f.name != "salary" else T.StructField("salary", T.DoubleType())
                          for f in PERSON.fields])
 
@@ -102,9 +109,6 @@ def avro_stream(spark: SparkSession, source: DataFrame, out_dir: str, schema_fil
                 checkpoint: str, trigger: str | None = "drain"):
     """Encode a stream of JSON person records as Avro files with the explicit
     writer schema, stored beside them in ``schema_file``."""
-    from rivulet.operators.formats import write_avro, write_schema_file
-    from rivulet.streaming.runner import run
-
     schema_json = person_avro_schema()
     write_schema_file(spark, schema_json, schema_file)
     rows = persons(source)
@@ -117,15 +121,10 @@ def avro_stream(spark: SparkSession, source: DataFrame, out_dir: str, schema_fil
 
 def decode_avro(spark: SparkSession, out_dir: str, schema_file: str) -> DataFrame:
     """Avro person messages decoded with the schema file, fields lifted to columns."""
-    from rivulet.operators.formats import read_avro, read_schema_file
     return read_avro(spark, out_dir, read_schema_file(spark, schema_file)).select(*PERSON_FIELDS)
 
 
 def _avro_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    from rivulet.session import scratch_path, use_utc
-    from rivulet.sources.topics import stream_envelopes
-    from rivulet.streaming.runner import run_until_drained
-
     use_utc(spark)
     work = scratch_path(spark, "person_avro")
     source = stream_envelopes(spark, data_dir, file_glob="person_records.parquet")
@@ -143,27 +142,22 @@ def person_avro_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def protobuf_messages(rows: DataFrame) -> DataFrame:
-    from rivulet.operators.formats import proto_descriptor, to_protobuf
     schema = person_proto_schema()
-    desc = proto_descriptor(schema, PERSON_V2_PROTO, "rivulet.person")
+    desc = proto_descriptor(schema, PROTO_MESSAGE, "rivulet.person")
     return to_protobuf(rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]),
-                       desc, PERSON_V2_PROTO)
+                       desc, PROTO_MESSAGE)
 
 
 def decode_protobuf(messages: DataFrame, col: str = "value") -> DataFrame:
-    from rivulet.operators.formats import from_protobuf, proto_descriptor
     schema = person_proto_schema()
-    desc = proto_descriptor(schema, PERSON_V2_PROTO, "rivulet.person")
-    return from_protobuf(messages, col, desc, PERSON_V2_PROTO, schema)
+    desc = proto_descriptor(schema, PROTO_MESSAGE, "rivulet.person")
+    return from_protobuf(messages, col, desc, PROTO_MESSAGE, schema)
 
 
 def protobuf_stream(spark: SparkSession, source: DataFrame, target: str, checkpoint: str,
                     trigger: str | None = "drain"):
     """Encode a stream of JSON person records as Protobuf messages to a topic."""
-    from pyspark.sql import types as T
 
-    from rivulet.streaming.runner import run
-    from rivulet.streaming.sinks import write_landed_topic
 
     schema = person_proto_schema()
     parsed = parse_payload(source.select(F.col("value").cast("string").alias("value")),
@@ -172,10 +166,6 @@ def protobuf_stream(spark: SparkSession, source: DataFrame, target: str, checkpo
 
 
 def _protobuf_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    from rivulet.session import scratch_path, use_utc
-    from rivulet.sources.topics import stream_envelopes
-    from rivulet.streaming.runner import run_until_drained
-
     use_utc(spark)
     work = scratch_path(spark, "person_protobuf")
     source = stream_envelopes(spark, data_dir, file_glob="person_records.parquet")
@@ -194,9 +184,6 @@ def person_protobuf_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each distinct person with an id once, keyed by id, to partition
     id mod 3 of a topic; returns the topic's messages."""
-    from rivulet.plans.topics import publish, read_messages
-    from rivulet.session import scratch_path
-
     recs = distinct_payloads(records(spark, data_dir, "person_records"))
     rows = persons(recs).filter(F.col("id").isNotNull())
     path = scratch_path(spark, "person_topic")
@@ -302,8 +289,6 @@ FROM o
 def stored_versions(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Person Parquet files written before and after ``email`` was added, read
     as one table: file schemas are merged and older files read email as null."""
-    from rivulet.operators.evolution import read_versions
-
     cols = ["partition", "offset", *[f.name for f in PERSON_V2.fields]]
     return read_versions(spark, paths).select(*cols)
 

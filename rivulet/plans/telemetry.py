@@ -11,17 +11,25 @@ one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.columns import promote, sanitize_names, tag
 from rivulet.functions.json import parse_payload
 from rivulet.functions.numbers import numeric_value
-from rivulet.functions.time import from_epoch_millis
+from rivulet.functions.time import add_time_parts, from_epoch_millis
 from rivulet.operators.aggregates import key_skew
 from rivulet.operators.joins import bounded_broadcast, salted_join
+from rivulet.operators.upsert import KeyedTable
 from rivulet.plans.common import distinct_payloads, records
 from rivulet.schemas import TELEMETRY
+from rivulet.session import scratch_path, use_utc
+from rivulet.sinks.tables import ensure_database, ensure_table, sync_partitions, write_sized
 from rivulet.sources.tables import read_table
+from rivulet.sources.topics import stream_envelopes
+from rivulet.streaming.runner import run, run_until_drained
 
 VID_KEY = "TestVehicle.virtualId"
 TENANT_KEY = "TestVehicle.tenantId"
@@ -295,9 +303,6 @@ def telemetry_rows(envelopes: DataFrame, topic: str = TELEMETRY_TOPIC) -> DataFr
     fields, record metadata, UTC time parts of the exact collection instant,
     the source topic tag and the identifiers promoted from ``dimensions``.
     Dots in top-level names become underscores; rows without VID are dropped."""
-    from rivulet.functions.columns import promote, sanitize_names, tag
-    from rivulet.functions.time import add_time_parts
-
     decoded = envelopes.select(F.col("key").cast("string").alias("key"),
                                F.col("value").cast("string").alias("value"),
                                "topic", "partition", "offset", "timestamp")
@@ -312,8 +317,6 @@ def telemetry_rows(envelopes: DataFrame, topic: str = TELEMETRY_TOPIC) -> DataFr
 
 def telemetry_table(spark: SparkSession, path: str, partition_by=UPSERT_PARTITIONS):
     """Keyed on (VID, partition, offset), newest collection instant wins."""
-    from rivulet.operators.upsert import KeyedTable
-
     schema = telemetry_rows(spark.createDataFrame([], "key binary, value binary, topic string, "
                                                   "partition int, offset bigint, "
                                                   "timestamp timestamp")).schema
@@ -325,8 +328,6 @@ def telemetry_table(spark: SparkSession, path: str, partition_by=UPSERT_PARTITIO
 def upsert_batches(table, catalog_table: str | None = None):
     """foreachBatch function: upsert each micro-batch as one commit (the batch
     id), then make new partitions visible in the catalog."""
-    from rivulet.sinks.tables import sync_partitions
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
         if catalog_table:
@@ -338,9 +339,7 @@ def register_telemetry_table(spark: SparkSession, table, database: str = TELEMET
                              name: str | None = None, location: str | None = None) -> str:
     """Create the database (if missing) and an external table over the
     table's data folder, partitioned like it."""
-    import uuid
 
-    from rivulet.sinks.tables import ensure_database, ensure_table
 
     ensure_database(spark, database, location)
     full = f"{database}.{name or 'telemetry_' + uuid.uuid4().hex[:10]}"
@@ -353,7 +352,6 @@ def register_telemetry_table(spark: SparkSession, table, database: str = TELEMET
 
 def upsert_telemetry_stream(spark: SparkSession, source: DataFrame, table, checkpoint: str,
                             catalog_table: str | None = None, trigger: str | None = "drain"):
-    from rivulet.streaming.runner import run
 
     writer = telemetry_rows(source).writeStream.foreachBatch(upsert_batches(table, catalog_table))
     return run(writer, checkpoint, trigger)
@@ -362,10 +360,6 @@ def upsert_telemetry_stream(spark: SparkSession, source: DataFrame, table, check
 def vehicle_telemetry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the landed telemetry topic into the keyed table and read it back
     through the catalog."""
-    from rivulet.session import scratch_path, use_utc
-    from rivulet.sources.topics import stream_envelopes
-    from rivulet.streaming.runner import run_until_drained
-
     use_utc(spark)
     work = scratch_path(spark, "vehicle_telemetry")
     table = telemetry_table(spark, f"{work}/table")
@@ -376,8 +370,6 @@ def vehicle_telemetry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sized_files(recs: DataFrame, path: str, target_bytes: int = 128 * 1024 * 1024) -> None:
-    from rivulet.sinks.tables import write_sized
-
     write_sized(redelivery_free_text(recs), path, target_bytes)
 
 
@@ -389,8 +381,6 @@ def redelivery_free_text(recs: DataFrame) -> DataFrame:
 
 
 def telemetry_sized_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    from rivulet.session import scratch_path
-
     path = scratch_path(spark, "telemetry_files")
     recs = records(spark, data_dir, "telemetry_records")
     sized_files(recs, path)
