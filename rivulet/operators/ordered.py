@@ -71,18 +71,19 @@ def _renamed(df: DataFrame, cols: Sequence[str]) -> list[Column]:
 
 
 def prefix_sums(df: DataFrame, by: Sequence[str], order: OrderSpec,
-                values: Mapping[str, Column], chunks: int | None = None) -> DataFrame:
+                values: Mapping[str, Column], chunks: int | None = None,
+                chunked: bool = False) -> DataFrame:
     """Running sums from the first row of each group through the current row.
 
     ``order`` must be a total order within each group (add a unique tie
     breaker).  Nulls count as zero; track a non-null count alongside when a
-    sum over only nulls must read as null.
+    sum over only nulls must read as null.  ``chunked`` reuses the chunk ids
+    an earlier pass over the same groups and order left in ``_chunk``.
     """
     by = list(by)
-    chunks = chunks or default_chunks(df)
     vcols = {k: f"_v_{k}" for k in values}
     base = df.withColumns({vcols[k]: F.coalesce(v, F.lit(0)) for k, v in values.items()})
-    c = _chunked(base, by, order, chunks)
+    c = base if chunked else _chunked(base, by, order, chunks or default_chunks(df))
 
     w_local = (Window.partitionBy(*by, CHUNK).orderBy(*sort_columns(order))
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -106,12 +107,13 @@ def prefix_sums(df: DataFrame, by: Sequence[str], order: OrderSpec,
 
 def neighbors(df: DataFrame, by: Sequence[str], order: OrderSpec,
               cols: Sequence[str], back: int = 1, ahead: int = 0,
-              chunks: int | None = None) -> DataFrame:
+              chunks: int | None = None, keep_chunks: bool = False) -> DataFrame:
     """Values of the rows before and after each row within its group.
 
     Adds ``_prev{i}_{col}`` for i in 1..back and ``_next{i}_{col}`` for i in
     1..ahead (null where the group has no such row).  ``order`` must be a
-    total order within each group.
+    total order within each group.  ``keep_chunks`` leaves ``_chunk`` in the
+    result for a following :func:`prefix_sums` with ``chunked=True``.
     """
     by = list(by)
     chunks = chunks or default_chunks(df)
@@ -164,7 +166,8 @@ def neighbors(df: DataFrame, by: Sequence[str], order: OrderSpec,
             added[f"_prev{i}_{col}"] = F.lag(col, i).over(w)
         for i in range(1, ahead + 1):
             added[f"_next{i}_{col}"] = F.lead(col, i).over(w)
-    return rows.withColumns(added).filter(~F.col("_ghost")).drop("_ghost", CHUNK)
+    out = rows.withColumns(added).filter(~F.col("_ghost")).drop("_ghost")
+    return out if keep_chunks else out.drop(CHUNK)
 
 
 def row_numbers(df: DataFrame, by: Sequence[str], order: OrderSpec,

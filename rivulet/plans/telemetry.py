@@ -55,8 +55,19 @@ def parse_telemetry(recs: DataFrame, keep=("partition", "offset"),
 
 def distinct_telemetry(spark: SparkSession, data_dir: str, *extra: str,
                        fields=ALL_FIELDS) -> DataFrame:
-    recs = distinct_payloads(records(spark, data_dir, "telemetry_records"), *extra)
-    return parse_telemetry(recs, keep=("partition", "offset", *extra), fields=fields)
+    """One row per telemetry record with the parsed ``fields``.
+
+    Copies parse to identical rows, so jobs that read only scalar fields parse
+    first and remove copies over those few columns: the shuffle carries ids,
+    names and times instead of whole payloads.  Maps cannot be grouped, so
+    jobs that read ``signals`` remove copies on the raw payload first.
+    """
+    recs = records(spark, data_dir, "telemetry_records")
+    keep = ("partition", "offset", *extra)
+    if "signals" in fields:
+        return parse_telemetry(distinct_payloads(recs, *extra), keep=keep, fields=fields)
+    text = recs.select(*keep, F.col("value").cast("string").alias("value"))
+    return parse_telemetry(text, keep=keep, fields=fields).drop("dimensions").distinct()
 
 
 def vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

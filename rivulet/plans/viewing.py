@@ -16,7 +16,7 @@ from rivulet.functions.json import is_json_object, parse_payload
 from rivulet.functions.time import parse_instant
 from rivulet.operators.aggregates import count_by, top_k
 from rivulet.operators.ordered import neighbors, prefix_sums
-from rivulet.plans.common import distinct_payloads, records
+from rivulet.plans.common import records
 from rivulet.schemas import VIEWING
 from rivulet.session import scratch_path, use_utc
 from rivulet.sources.topics import stream_envelopes
@@ -67,26 +67,31 @@ def viewing_impression_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct viewing records with userid and parsed event time."""
-    recs = distinct_payloads(records(spark, data_dir, "viewing_records"))
-    parsed = parse_payload(recs, VIEWING, keep=("partition", "offset"))
+    """Distinct viewing records with userid and parsed event time (copies
+    parse alike, so they are removed after the parse, over small columns)."""
+    recs = records(spark, data_dir, "viewing_records").select(
+        "partition", "offset", F.col("value").cast("string").alias("value"))
+    parsed = parse_payload(recs, VIEWING, keep=("partition", "offset"),
+                           fields=("userid", "lastactive"))
     return (parsed.select("partition", "offset", "userid",
                           parse_instant(F.col("lastactive")).alias("event_time"))
-            .filter(F.col("userid").isNotNull() & F.col("event_time").isNotNull()))
+            .filter(F.col("userid").isNotNull() & F.col("event_time").isNotNull())
+            .distinct())
 
 
 def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per userid: a new session starts after a pause longer than the
-    gap.  The previous-event lookup and the running session count run on
-    range-partitioned chunks, so one very active viewer is spread over many
-    tasks."""
+    gap.  The previous-event lookup and the running session count share one
+    set of range-partitioned chunks, so one very active viewer is spread over
+    many tasks."""
     order = ["event_time", "partition", "offset"]
-    prev = neighbors(events, ["userid"], order, ["event_time"], back=1)
+    prev = neighbors(events, ["userid"], order, ["event_time"], back=1, keep_chunks=True)
     gap = F.unix_micros("event_time") - F.unix_micros("_prev1_event_time")
     flagged = prev.withColumn(
         "_new", F.when(F.col("_prev1_event_time").isNull()
                        | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0))
-    numbered = prefix_sums(flagged, ["userid"], order, {"session_no": F.col("_new")})
+    numbered = prefix_sums(flagged, ["userid"], order, {"session_no": F.col("_new")},
+                           chunked=True)
     return (numbered.groupBy("userid", F.col("session_no").cast("int").alias("session_no"))
             .agg(F.min("event_time").alias("session_start"),
                  F.max("event_time").alias("session_end"),
@@ -126,16 +131,21 @@ def viewing_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def viewing_genre_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = distinct_payloads(records(spark, data_dir, "viewing_records"))
-    parsed = parse_payload(recs.filter(is_json_object(F.col("value"))), VIEWING)
+    recs = records(spark, data_dir, "viewing_records").select(
+        "partition", "offset", F.col("value").cast("string").alias("value"))
+    objs = recs.filter(is_json_object(F.col("value")))
+    parsed = parse_payload(objs, VIEWING, keep=("partition", "offset"),
+                           fields=("genre", "user_location", "userid")).distinct()
     return (parsed.groupBy("genre", "user_location")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.countDistinct("userid").alias("viewers")))
 
 
 def viewing_top_channels(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    recs = distinct_payloads(records(spark, data_dir, "viewing_records"))
-    parsed = parse_payload(recs, VIEWING).filter(F.col("channelid").isNotNull())
+    recs = records(spark, data_dir, "viewing_records").select(
+        "partition", "offset", F.col("value").cast("string").alias("value"))
+    parsed = (parse_payload(recs, VIEWING, keep=("partition", "offset"), fields=("channelid",))
+              .filter(F.col("channelid").isNotNull()).distinct())
     counts = count_by(parsed, ["channelid"], "events")
     return top_k(counts, [F.col("events").desc(), F.col("channelid").asc()], n).select(
         F.col("position").cast("int"), "channelid", "events")

@@ -259,3 +259,15 @@ def test_distribution_helpers(spark):
     assert cached.count() == 100 and cached.storageLevel.useDisk
     cached.unpersist()
     assert cut_lineage(df.filter("id % 2 = 0")).count() == 50
+
+
+def test_prefix_sums_can_reuse_neighbor_chunks(spark):
+    df = _random_groups(spark)
+    w = Window.partitionBy("g").orderBy("t", "id")
+    nb = ordered.neighbors(df, ["g"], ["t", "id"], ["t"], back=1, chunks=5, keep_chunks=True)
+    flagged = nb.withColumn("f", F.when(F.col("_prev1_t").isNull() | (F.col("t") - F.col("_prev1_t") > 3), 1).otherwise(0))
+    got = ordered.prefix_sums(flagged, ["g"], ["t", "id"], {"s": F.col("f")}, chunked=True)
+    prev = F.lag("t").over(w)
+    want = (df.withColumn("f", F.when(prev.isNull() | (F.col("t") - prev > 3), 1).otherwise(0))
+            .withColumn("s", F.sum("f").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    assert got.select("id", "s").exceptAll(want.select("id", "s")).count() == 0
