@@ -35,6 +35,8 @@ from rivulet.operators.dedupe import latest_per_key
 from rivulet.operators.joins import bounded_broadcast
 
 COMMIT = "batch"
+# Most partition values one commit may name in a partition-pruning filter.
+MAX_TOUCHED_PARTITIONS = 10_000
 
 
 def commit_winners(incoming: DataFrame, keys: Sequence[str], order_by: Column,
@@ -138,6 +140,33 @@ class KeyedTable:
         """Rows as they stood after a retained earlier commit."""
         return as_of(self.versions(), self.key_cols, commit).select(*self.columns)
 
+    def _touched_rows(self, winners: DataFrame) -> DataFrame:
+        """Stored rows of the partitions this commit writes.
+
+        The touched partition values are read to the driver (checked against
+        ``MAX_TOUCHED_PARTITIONS``) and become ``IN`` filters on the partition
+        columns, so the scan lists and reads only those folders; a null-safe
+        semi join then keeps the exact partition tuples (null partition values
+        included).  Past the bound the scan is filtered by the semi join alone.
+        """
+        parts = self.partition_by
+        touched = winners.select(*parts).distinct()
+        values = touched.limit(MAX_TOUCHED_PARTITIONS + 1).collect()
+        stored = self.snapshot()
+        if len(values) <= MAX_TOUCHED_PARTITIONS:
+            for p in parts:
+                seen = {r[p] for r in values}
+                cond = F.col(p).isin(sorted(v for v in seen if v is not None))
+                if None in seen:
+                    cond = cond | F.col(p).isNull()
+                stored = stored.filter(cond)
+        keys = touched.select(*[F.col(p).alias(f"_t_{p}") for p in parts])
+        cond = None
+        for p in parts:
+            c = stored[p].eqNullSafe(keys[f"_t_{p}"])
+            cond = c if cond is None else cond & c
+        return stored.join(bounded_broadcast(keys), cond, "left_semi")
+
     def upsert(self, incoming: DataFrame, commit: int, overwrite: bool = False) -> None:
         """Apply one commit. ``overwrite`` starts the table afresh."""
         key_cols = self.key_cols
@@ -147,11 +176,7 @@ class KeyedTable:
                    .select(*self.columns, "_order"))
         stored = None
         if self._exists() and not overwrite:
-            touched = winners.select(*self.partition_by).distinct()
-            # One row per touched partition value: broadcast after the size
-            # check, the semi join limits the rewrite to those partitions.
-            stored = (self.snapshot().join(bounded_broadcast(touched), self.partition_by, "left_semi")
-                      .withColumn("_order", self.order_by))
+            stored = self._touched_rows(winners).withColumn("_order", self.order_by)
         merged = merge_commit(stored, winners, key_cols)
         # Cut lineage before writing over the folder the rows were read from.
         merged = merged.checkpoint(eager=True)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from rivulet.plans import purchases, telemetry, text
 
 
@@ -49,3 +51,29 @@ def test_copy_removal_is_a_hash_aggregate(spark, sf01):
 def test_top_purchases_limit_per_group_before_shuffle(spark, sf01):
     plan = executed(purchases.top_purchases_per_region(spark, sf01))
     assert "WindowGroupLimit" in plan
+
+
+def test_native_jobs_run_no_python(spark, sf01):
+    from rivulet.plans import sensor, viewing
+
+    for job in (text.word_count, viewing.viewing_sessions, telemetry.telemetry_signal_hourly_stats,
+                sensor.sensor_validation, purchases.purchase_running_total):
+        assert "EvalPython" not in executed(job(spark, sf01))
+
+
+def test_upsert_reads_only_touched_partitions(spark, tmp_path):
+    from rivulet.plans import keyed
+
+    table = keyed.keyed_table(spark, str(tmp_path / "t"))
+    rows = spark.createDataFrame(
+        [(str(i), f"2024-03-{d:02d}", "2024-03-01T00:00:00Z", 1, "s", 1.0)
+         for i in range(20) for d in (1, 2, 3)],
+        "id string, creation_date string, last_update_time string, batch int, status string, "
+        "amount double")
+    table.upsert(rows, 1)
+    winners = rows.filter("creation_date = '2024-03-02'").withColumn("_order", F.lit(1))
+    stored = table._touched_rows(winners)
+    plan = executed(stored)
+    partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "2024-03-02" in partition_filters
+    assert stored.count() == 20

@@ -189,3 +189,15 @@ def test_schema_drift_statuses(spark):
                                                  "name": "string"}).collect()}
     assert got == {("salary", "retyped"): (1, True), ("nickname", "added"): (1, False),
                    ("id", "retyped"): (1, True), ("name", "missing"): (2, True)}
+
+
+def test_upsert_keeps_stored_rows_of_a_null_partition(spark):
+    from rivulet.operators.upsert import KeyedTable
+
+    table = KeyedTable(spark, fresh_dir(), "k string, t int, p string", keys=["k"],
+                       order_by=F.col("t"), partition_by=["p"])
+    table.upsert(spark.createDataFrame([("a", 1, None), ("b", 1, None), ("c", 1, "x")],
+                                       "k string, t int, p string"), 1)
+    table.upsert(spark.createDataFrame([("a", 2, None)], "k string, t int, p string"), 2)
+    got = sorted(tuple(r) for r in table.snapshot().collect())
+    assert got == [("a", 2, None), ("b", 1, None), ("c", 1, "x")]
