@@ -40,11 +40,14 @@ MAX_TOUCHED_PARTITIONS = 10_000
 
 
 def commit_winners(incoming: DataFrame, keys: Sequence[str], order_by: Column,
-                   tie_breakers: Sequence[str] = (), reject_null_order: bool = True) -> DataFrame:
+                   tie_breakers: Sequence[str] = (), reject_null_order: bool = True,
+                   required: Sequence[str] | None = None) -> DataFrame:
     """One row per key of one commit: valid rows only, greatest ordering wins
-    (a null ordering ranks lowest when it is not rejected)."""
+    (a null ordering ranks lowest when it is not rejected).  ``required`` are
+    the columns that must be non-null (the record key; default all ``keys``);
+    a null partition value is a partition of its own."""
     valid = incoming
-    for k in keys:
+    for k in (keys if required is None else required):
         valid = valid.filter(F.col(k).isNotNull())
     valid = valid.withColumn("_order", order_by)
     if reject_null_order:
@@ -172,7 +175,7 @@ class KeyedTable:
         key_cols = self.key_cols
         stamped = incoming.withColumn(COMMIT, F.lit(commit).cast("int")) if COMMIT in self.columns else incoming
         winners = (commit_winners(stamped, key_cols, self.order_by, self.tie_breakers,
-                                  self.reject_null_order)
+                                  self.reject_null_order, required=self.keys)
                    .select(*self.columns, "_order"))
         stored = None
         if self._exists() and not overwrite:
