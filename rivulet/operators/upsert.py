@@ -126,7 +126,11 @@ class KeyedTable:
             return False
 
     def _exists(self) -> bool:
-        return self._readable(self.data_path)
+        """Whether the data folder holds a table (checked on storage once,
+        then remembered, so a long stream does not re-list it every batch)."""
+        if not getattr(self, "_data_written", False):
+            self._data_written = self._readable(self.data_path)
+        return self._data_written
 
     def snapshot(self) -> DataFrame:
         """Current rows (the copy-on-write data folder)."""
@@ -155,6 +159,7 @@ class KeyedTable:
         parts = self.partition_by
         touched = winners.select(*parts).distinct()
         values = touched.limit(MAX_TOUCHED_PARTITIONS + 1).collect()
+        self.last_touched = [r.asDict() for r in values]
         stored = self.snapshot()
         if len(values) <= MAX_TOUCHED_PARTITIONS:
             for p in parts:
@@ -171,7 +176,10 @@ class KeyedTable:
         return stored.join(bounded_broadcast(keys), cond, "left_semi")
 
     def upsert(self, incoming: DataFrame, commit: int, overwrite: bool = False) -> None:
-        """Apply one commit. ``overwrite`` starts the table afresh."""
+        """Apply one commit. ``overwrite`` starts the table afresh.  After an
+        upsert into an existing table, ``last_touched`` lists the partition
+        values it rewrote (None when it started the table)."""
+        self.last_touched = None
         key_cols = self.key_cols
         stamped = incoming.withColumn(COMMIT, F.lit(commit).cast("int")) if COMMIT in self.columns else incoming
         winners = (commit_winners(stamped, key_cols, self.order_by, self.tie_breakers,
@@ -186,6 +194,7 @@ class KeyedTable:
         (merged.select(*self.columns).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic" if stored is not None else "static")
          .partitionBy(*self.partition_by).parquet(self.data_path))
+        self._data_written = True
         accepted = merged.filter(F.col("_incoming") == 1).select(*self.columns)
         self._log_versions(accepted, commit, fresh=overwrite)
 

@@ -342,7 +342,7 @@ def upsert_batches(table, catalog_table: str | None = None):
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
         if catalog_table:
-            sync_partitions(table.spark, catalog_table)
+            sync_partitions(table.spark, catalog_table, table.last_touched)
     return apply
 
 

@@ -28,9 +28,23 @@ def ensure_table(spark: SparkSession, name: str, schema_ddl: str, partition_by:
               f"LOCATION '{location}'{props}")
 
 
-def sync_partitions(spark: SparkSession, table: str) -> None:
-    """Register partitions written straight to storage and refresh cached file lists."""
-    spark.catalog.recoverPartitions(table)
+def sync_partitions(spark: SparkSession, table: str,
+                    touched: list[dict] | None = None) -> None:
+    """Register partitions written straight to storage and refresh cached file lists.
+
+    With ``touched`` (partition column -> value per written partition) only
+    those partitions are added, so a commit costs work in proportion to what
+    it wrote; without it, or when a value is null, the whole table location
+    is scanned for partitions.
+    """
+    if touched and all(v is not None for part in touched for v in part.values()):
+        def literal(v):
+            return str(v) if isinstance(v, (int, float)) else "'" + str(v).replace("'", "\\'") + "'"
+        specs = " ".join("PARTITION (" + ", ".join(f"`{k}` = {literal(v)}" for k, v in part.items())
+                         + ")" for part in touched)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+    else:
+        spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
 
 
