@@ -160,5 +160,3 @@ c AS (SELECT min(batch) AS oldest FROM (SELECT DISTINCT batch FROM keyed_updates
 SELECT id, creation_date, last_update_time, status, amount, batch
 FROM s, c WHERE superseded IS NULL OR superseded > oldest
 """
-
-KEYED_STREAM_UPSERT_RESTART_SQL = KEYED_TABLE_LOAD_SQL

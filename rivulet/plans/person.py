@@ -291,7 +291,3 @@ def stored_versions(spark: SparkSession, paths: list[str]) -> DataFrame:
     as one table: file schemas are merged and older files read email as null."""
     cols = ["partition", "offset", *[f.name for f in PERSON_V2.fields]]
     return read_versions(spark, paths).select(*cols)
-
-
-PERSON_VERSIONS_MERGED_SQL = PERSON_SCHEMA_VERSIONS_SQL.replace(
-    ", email, schema_version FROM f", ", email FROM f")
