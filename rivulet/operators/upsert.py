@@ -7,7 +7,9 @@ Layout under the table path::
 
 Rules, per commit:
 
-* rows with a null key or null ordering value are rejected;
+* rows with a null record key are rejected, and so are rows with a null
+  ordering value unless the table ranks null orderings lowest instead; a null
+  partition value is a partition of its own;
 * within the commit, the greatest ordering wins per (keys, partition), ties go
   to the caller's tie-breaker columns (identical rows are one);
 * against the stored row, the incoming row replaces it when its ordering is
@@ -18,8 +20,8 @@ The version log keeps what is needed to read each of the last ``retain``
 commits: reads apply the retention rule, and the log is compacted on disk
 once it holds more than twice that many commits.  Re-applying the latest
 commit is idempotent (the same rows win again and its version partition is
-overwritten, not appended).  Writes are
-not atomic across partitions and assume a single writer per table.
+overwritten, not appended).  Writes are not atomic across partitions and
+assume a single writer per table.
 """
 
 from __future__ import annotations
