@@ -87,3 +87,18 @@ def test_telemetry_upsert_table(spark, sf01):
         & (F.col("kafka_topic") == "vehicle-telemetry")
         & (F.col("VID") == F.col("dimensions")["TestVehicle.virtualId"]))
     assert all(r[0] for r in parts.collect())
+
+
+def test_salted_join_spreads_the_hottest_vehicle(spark, sf01):
+    # Small test data would otherwise be merged into one partition by adaptive
+    # coalescing, which never merges the large partitions a hot key makes.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        joined = telemetry.telemetry_salted_join(spark, sf01)
+        hottest = joined.groupBy("vid").count().orderBy(F.col("count").desc()).first()["vid"]
+        tasks = (joined.select("vid", F.spark_partition_id().alias("task"))
+                 .filter(F.col("vid") == hottest).select("task").distinct().count())
+    finally:
+        spark.conf.set(key, "true")
+    assert tasks > 1
