@@ -30,7 +30,10 @@ def build_session(master: str | None = None, app_name: str = "rivulet",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**JOB_SETTINGS, "spark.ui.enabled": "false", **(extra or {})}.items():
+    # Checkpointed chunks and lineage cuts are removed once no longer referenced.
+    defaults = {"spark.ui.enabled": "false",
+                "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    for k, v in {**JOB_SETTINGS, **defaults, **(extra or {})}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     use_utc(spark)

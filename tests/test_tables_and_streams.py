@@ -201,3 +201,23 @@ def test_upsert_keeps_stored_rows_of_a_null_partition(spark):
     table.upsert(spark.createDataFrame([("a", 2, None)], "k string, t int, p string"), 2)
     got = sorted(tuple(r) for r in table.snapshot().collect())
     assert got == [("a", 2, None), ("b", 1, None), ("c", 1, "x")]
+
+
+def test_upsert_is_independent_of_commit_boundaries(spark):
+    import random
+
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 3, 1)
+    times = rnd.sample(range(100000), 300)          # unique ordering values
+    rows = [(str(rnd.randint(0, 40)), f"2024-03-0{rnd.randint(1, 3)}",
+             (base + dt.timedelta(seconds=t)).strftime("%Y-%m-%dT%H:%M:%S.000000Z"),
+             0, rnd.choice(["open", "closed"]), float(rnd.randint(0, 9)))
+            for t in times]
+    snapshots = []
+    for commits in (1, 3, 7):
+        split = [(r[0], r[1], r[2], 1 + i % commits, r[4], r[5]) for i, r in enumerate(rows)]
+        df = spark.createDataFrame(split, CHANGE_SCHEMA)
+        table = keyed.load_commits(keyed.keyed_table(spark, fresh_dir()), df)
+        snapshots.append(sorted(tuple(r)[:5] for r in
+                                table.snapshot().select(*keyed.KEYED_COLUMNS).collect()))
+    assert snapshots[0] == snapshots[1] == snapshots[2]
