@@ -271,3 +271,39 @@ def test_prefix_sums_can_reuse_neighbor_chunks(spark):
     want = (df.withColumn("f", F.when(prev.isNull() | (F.col("t") - prev > 3), 1).otherwise(0))
             .withColumn("s", F.sum("f").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     assert got.select("id", "s").exceptAll(want.select("id", "s")).count() == 0
+
+
+def test_plain_window_operators_agree_with_chunked_forms(spark):
+    from rivulet.operators import windows
+
+    df = _random_groups(spark)
+    order = ["t", "id"]
+    nb = ordered.neighbors(df, ["g"], order, ["v"], back=2, ahead=1, chunks=4)
+    ps = ordered.prefix_sums(df, ["g"], order, {"s": F.col("v"), "n": F.lit(1)}, chunks=4)
+    w = windows.shift(windows.shift(df, "v", ["g"], order, -1, "p1"), "v", ["g"], order, 1, "n1")
+    assert w.select("id", "p1", "n1").exceptAll(
+        nb.select("id", "_prev1_v", "_next1_v")).count() == 0
+    run = windows.running(df, "v", ["g"], order, "sum", "s")
+    assert (run.select("id", F.coalesce("s", F.lit(0)).alias("s"))
+            .exceptAll(ps.select("id", "s")).count() == 0)
+    mov = windows.moving(df, "v", ["g"], order, 2, "sum", "m")
+    three = nb.select("id", (F.coalesce("v", F.lit(0)) + F.coalesce("_prev1_v", F.lit(0))
+                             + F.coalesce("_prev2_v", F.lit(0))).alias("m"))
+    assert mov.select("id", F.coalesce("m", F.lit(0)).alias("m")).exceptAll(three).count() == 0
+    ranked = windows.rank_rows(df, ["g"], ["v"], "r")
+    assert ranked.select("id", "r").exceptAll(
+        ordered.ranks(df, ["g"], "v", out="r", chunks=4).select("id", "r")).count() == 0
+    fl = windows.first_last(df, "id", ["g"], order)
+    firsts = {r["g"]: r["first_id"] for r in fl.select("g", "first_id").distinct().collect()}
+    assert firsts == {r["g"]: r["id"] for r in
+                      ordered.row_numbers(df, ["g"], order, chunks=4)
+                      .filter(F.col("row_num") == 1).collect()}
+
+
+def test_weekly_retention_counts_cohorts(spark):
+    from rivulet.operators.windows import retention
+
+    rows = [("u1", 0), ("u1", 1), ("u1", 1), ("u2", 1), ("u2", 3), ("u3", None)]
+    df = spark.createDataFrame(rows, "user string, week int")
+    got = sorted(tuple(r) for r in retention(df, "user", F.col("week")).collect())
+    assert got == [(0, 0, 1), (0, 1, 1), (1, 0, 1), (1, 2, 1)]
