@@ -34,11 +34,13 @@ RETAINED_COMMITS = 3
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed change rows (session pinned to UTC)."""
     use_utc(spark)
     return read_table(spark, data_dir, "keyed_updates")
 
 
 def keyed_exact_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change rows with exact repeats removed (nulls compare equal; case and spaces count)."""
     return deduplicate(changes(spark, data_dir))
 
 
@@ -75,14 +77,18 @@ def _loaded(spark: SparkSession, data_dir: str) -> KeyedTable:
 
 
 def keyed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every batch as one commit into a fresh keyed table and return its current snapshot."""
     return _loaded(spark, data_dir).snapshot().select(*KEYED_COLUMNS)
 
 
 def keyed_snapshot_as_of(spark: SparkSession, data_dir: str, commit: int = 8) -> DataFrame:
+    """Load every batch as one commit and read the table as it stood after ``commit``."""
     return _loaded(spark, data_dir).snapshot_as_of(commit).select(*KEYED_COLUMNS)
 
 
 def keyed_retain_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every batch as one commit and return the row versions kept for the last three
+    commits."""
     return _loaded(spark, data_dir).versions().select(*KEYED_COLUMNS)
 
 

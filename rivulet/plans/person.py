@@ -53,6 +53,7 @@ def versioned(recs: DataFrame) -> DataFrame:
 
 
 def person_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct person records of either version as one table with ``schema_version``."""
     return versioned(_objects(spark, data_dir)).drop("timestamp")
 
 
@@ -65,10 +66,12 @@ def person_latest_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct person records mapped to the reader schema (renamed, cast, defaulted, trimmed)."""
     return conform(_objects(spark, data_dir), READER, keep=("partition", "offset"))
 
 
 def person_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person messages counted per (field, added/missing/retyped) against the registered schema."""
     recs = records(spark, data_dir, "person_records").select(
         F.col("value").cast("string").alias("value"))
     return schema_drift(recs.filter(is_json_object(F.col("value"))), "value", REGISTERED)
@@ -134,10 +137,12 @@ def _avro_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_json_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream persons to Avro with the explicit writer schema and return the decoded messages."""
     return _avro_roundtrip(spark, data_dir)
 
 
 def person_avro_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Avro person messages (as written from the topic) decoded with the stored schema file."""
     return _avro_roundtrip(spark, data_dir)
 
 
@@ -174,10 +179,12 @@ def _protobuf_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_json_to_protobuf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream persons to proto3 Person messages and return them decoded."""
     return _protobuf_roundtrip(spark, data_dir)
 
 
 def person_protobuf_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Protobuf Person messages (as written from the topic) decoded with the descriptor."""
     return _protobuf_roundtrip(spark, data_dir)
 
 

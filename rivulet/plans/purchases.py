@@ -23,27 +23,32 @@ MONEY = "decimal(22,2)"
 
 
 def distinct_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases with repeated identical rows removed (session pinned to UTC)."""
     use_utc(spark)
     # Repeated rows of a purchase are identical copies: a hash-aggregate distinct.
     return read_table(spark, data_dir, "purchases").distinct()
 
 
 def purchase_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position of each purchase in its region by amount (nulls first), then purchase id."""
     p = distinct_purchases(spark, data_dir).select("purchase_id", "region", "purchase_amount")
     return row_numbers(p, ["region"], ["purchase_amount", "purchase_id"], out="row_num")
 
 
 def purchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each purchase in its region by amount, ties shared and gaps after ties."""
     p = distinct_purchases(spark, data_dir).select("purchase_id", "region", "purchase_amount")
     return ranks(p, ["region"], "purchase_amount", out="amount_rank")
 
 
 def purchase_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each purchase in its region by amount, ties shared and no gaps."""
     p = distinct_purchases(spark, data_dir).select("purchase_id", "region", "purchase_amount")
     return ranks(p, ["region"], "purchase_amount", out="amount_dense_rank", dense=True)
 
 
 def purchase_prev_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with the customer's previous and next purchase amounts in time."""
     p = distinct_purchases(spark, data_dir).select(
         "purchase_id", "customer_id", "purchased_at", "purchase_amount")
     n = neighbors(p, ["customer_id"], TIME_ORDER, ["purchase_amount"], back=1, ahead=1)
@@ -53,6 +58,7 @@ def purchase_prev_next(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running decimal total and count of each customer's purchases in time."""
     p = distinct_purchases(spark, data_dir).select(
         "purchase_id", "customer_id", "purchased_at", "purchase_amount")
     amount = F.col("purchase_amount")
@@ -79,6 +85,7 @@ def purchase_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_moving_average(spark: SparkSession, data_dir: str, preceding: int = 2) -> DataFrame:
+    """Mean of the non-null amounts of each customer's last three purchases."""
     p = distinct_purchases(spark, data_dir).select(
         "purchase_id", "customer_id", "purchased_at", "purchase_amount")
     n = neighbors(p, ["customer_id"], TIME_ORDER, ["purchase_amount"], back=preceding)
@@ -102,12 +109,14 @@ def daily_sales_rolling_7d(spark: SparkSession, data_dir: str, preceding: int =
 
 
 def top_purchases_per_region(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The three largest purchases per region, position 1 to 3."""
     p = distinct_purchases(spark, data_dir).filter(F.col("purchase_amount").isNotNull())
     top = top_n_per_group(p, ["region"], [("purchase_amount", False), "purchase_id"], n)
     return top.select("region", F.col("position").cast("int"), "purchase_id", "purchase_amount")
 
 
 def region_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decimal total amount and purchase count per region."""
     p = distinct_purchases(spark, data_dir)
     return p.groupBy("region").agg(F.sum("purchase_amount").cast(MONEY).alias("total_amount"),
                                    F.count(F.lit(1)).alias("purchases"))

@@ -71,6 +71,7 @@ def distinct_telemetry(spark: SparkSession, data_dir: str, *extra: str,
 
 
 def vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle registry table."""
     return read_table(spark, data_dir, "vehicles")
 
 
@@ -87,6 +88,7 @@ def signal_samples(parsed: DataFrame) -> DataFrame:
 
 
 def telemetry_signal_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per signal sample of every distinct telemetry record."""
     return signal_samples(distinct_telemetry(spark, data_dir, fields=("signals",)))
 
 
@@ -103,6 +105,7 @@ def latest_signal_values(samples: DataFrame) -> DataFrame:
 
 
 def telemetry_latest_signal_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest sample of every signal of every vehicle."""
     return latest_signal_values(_located_samples(spark, data_dir))
 
 
@@ -118,6 +121,7 @@ def signal_hourly_stats(samples: DataFrame) -> DataFrame:
 
 
 def telemetry_signal_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle, signal and UTC hour: sample counts and numeric mean, min and max."""
     return signal_hourly_stats(_located_samples(spark, data_dir))
 
 
@@ -137,10 +141,12 @@ def speed_percentiles(samples: DataFrame, signal: str = SPEED_SIGNAL,
 
 
 def telemetry_speed_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle: speed sample count and approximate median and 95th percentile."""
     return speed_percentiles(_located_samples(spark, data_dir))
 
 
 def telemetry_key_skew(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The ten heaviest message keys with their share of all rows."""
     recs = records(spark, data_dir, "telemetry_records")
     return key_skew(recs, F.col("key").cast("string"), top).select(
         F.col("position").cast("int"), "key", "rows", "share")
@@ -160,6 +166,7 @@ def partition_offsets(recs: DataFrame) -> DataFrame:
 
 
 def telemetry_partition_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: offset range, records, redelivered copies, broker time span."""
     return partition_offsets(records(spark, data_dir, "telemetry_records"))
 
 
@@ -172,6 +179,7 @@ def redelivery_dedupe(recs: DataFrame) -> DataFrame:
 
 
 def telemetry_redelivery_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each telemetry record once, key and value as text."""
     return redelivery_dedupe(records(spark, data_dir, "telemetry_records"))
 
 
@@ -185,6 +193,7 @@ def late_arrivals(parsed: DataFrame, threshold_seconds: int = 3600) -> DataFrame
 
 
 def telemetry_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that reached the broker more than an hour after collection."""
     return late_arrivals(distinct_telemetry(spark, data_dir, "timestamp",
                                             fields=("collectionEventTime",)))
 
@@ -210,6 +219,7 @@ def vehicle_lookup(spark: SparkSession, data_dir: str, fleet: str = "city-core")
 
 
 def telemetry_vehicle_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of active city-core vehicles joined to their registry entries."""
     return vehicle_lookup(spark, data_dir)
 
 
@@ -227,6 +237,7 @@ def campaign_counts(parsed: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def telemetry_campaign_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per registered vehicle and campaign name."""
     return campaign_counts(distinct_telemetry(spark, data_dir, fields=("campaignName",)),
                            vehicles(spark, data_dir))
 
@@ -242,6 +253,7 @@ def salted_vehicle_join(parsed: DataFrame, registry: DataFrame, salts: int = 32)
 
 
 def telemetry_salted_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records joined to their vehicles with hot vehicles spread over many tasks."""
     return salted_vehicle_join(distinct_telemetry(spark, data_dir, fields=IDS),
                                vehicles(spark, data_dir))
 
@@ -258,6 +270,7 @@ def denormalized(parsed: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def telemetry_denormalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct record with its registry columns (null when unmatched)."""
     return denormalized(distinct_telemetry(
         spark, data_dir, fields=("campaignName", "eventId", "collectionEventTime")),
         vehicles(spark, data_dir))
@@ -277,6 +290,7 @@ def tenant_check(parsed: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def telemetry_tenant_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose vehicle is unregistered, whose tenant is missing or disagrees."""
     return tenant_check(distinct_telemetry(spark, data_dir, fields=IDS), vehicles(spark, data_dir))
 
 
@@ -292,6 +306,7 @@ def silent_vehicles(recs: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def vehicles_without_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered vehicles that sent no telemetry."""
     return silent_vehicles(records(spark, data_dir, "telemetry_records"), vehicles(spark, data_dir))
 
 
@@ -392,6 +407,7 @@ def redelivery_free_text(recs: DataFrame) -> DataFrame:
 
 
 def telemetry_sized_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded records written as files near 128 MiB and read back."""
     path = scratch_path(spark, "telemetry_files")
     recs = records(spark, data_dir, "telemetry_records")
     sized_files(recs, path)

@@ -31,6 +31,7 @@ def count_words(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, count) over every line of text_lines, most frequent first."""
     return count_words(_lines(spark, data_dir))
 
 
@@ -45,6 +46,7 @@ def first_seen_singletons(lines: DataFrame) -> DataFrame:
 
 
 def word_singletons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, the words that occur once, numbered in order of appearance."""
     return first_seen_singletons(_lines(spark, data_dir))
 
 
@@ -72,6 +74,7 @@ def unique_characters(lines: DataFrame) -> DataFrame:
 
 
 def char_singletons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line, the characters that occur once, with their code-point index."""
     return unique_characters(_lines(spark, data_dir))
 
 
@@ -82,6 +85,7 @@ def top_words(lines: DataFrame, n: int = 10) -> DataFrame:
 
 
 def most_common_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent non-empty words with their position."""
     return top_words(_lines(spark, data_dir), 10)
 
 

@@ -62,6 +62,7 @@ def viewing_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def viewing_impression_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewing messages per impression label (every record, copies included)."""
     labelled = label_impressions(records(spark, data_dir, "viewing_records"))
     return count_by(labelled, ["impression"], "records")
 
@@ -99,6 +100,7 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
 
 
 def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewing sessions per user, split by pauses longer than thirty minutes."""
     return sessions(_events(spark, data_dir))
 
 
@@ -118,6 +120,7 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 
 def viewing_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active viewers per first-seen week and weeks since first seen."""
     return weekly_retention(_events(spark, data_dir))
 
 
@@ -131,6 +134,7 @@ def viewing_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def viewing_genre_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct viewers per genre and location, as sent."""
     recs = records(spark, data_dir, "viewing_records").select(
         "partition", "offset", F.col("value").cast("string").alias("value"))
     objs = recs.filter(is_json_object(F.col("value")))
@@ -142,6 +146,7 @@ def viewing_genre_location_counts(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def viewing_top_channels(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The five channels with the most distinct viewing events."""
     recs = records(spark, data_dir, "viewing_records").select(
         "partition", "offset", F.col("value").cast("string").alias("value"))
     parsed = (parse_payload(recs, VIEWING, keep=("partition", "offset"), fields=("channelid",))
