@@ -35,6 +35,7 @@ from pyspark.sql.types import StructType
 
 from rivulet.operators.dedupe import latest_per_key
 from rivulet.operators.joins import bounded_broadcast
+from rivulet.sinks.tables import sync_partitions
 
 COMMIT = "batch"
 # Most partition values one commit may name in a partition-pruning filter.
@@ -96,12 +97,17 @@ def as_of(history: DataFrame, keys: Sequence[str], commit: int,
 
 
 class KeyedTable:
-    """A keyed, partitioned Parquet table at ``path``."""
+    """A keyed, partitioned Parquet table at ``path``.
+
+    ``catalog_table`` names an external catalog table over ``path/data``
+    (partitioned like it); reads then go through the catalog and every commit
+    registers the partitions it wrote.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str,
                  keys: Sequence[str], order_by: Column, partition_by: Sequence[str],
                  tie_breakers: Sequence[str] = (), retain: int = 3,
-                 reject_null_order: bool = True):
+                 reject_null_order: bool = True, catalog_table: str | None = None):
         self.spark, self.path = spark, path.rstrip("/")
         self.schema = (spark.createDataFrame([], schema).schema
                        if isinstance(schema, str) else schema)
@@ -110,6 +116,7 @@ class KeyedTable:
         self.partition_by = list(partition_by)
         self.tie_breakers, self.retain = list(tie_breakers), retain
         self.reject_null_order = reject_null_order
+        self.catalog_table = catalog_table
         self.key_cols = list(dict.fromkeys([*self.keys, *self.partition_by]))
 
     @property
@@ -135,7 +142,11 @@ class KeyedTable:
         return self._data_written
 
     def snapshot(self) -> DataFrame:
-        """Current rows (the copy-on-write data folder)."""
+        """Current rows (the copy-on-write data folder).  Through a catalog
+        table, partition filters are resolved against the catalog, so only
+        the selected partition folders are listed."""
+        if self.catalog_table:
+            return self.spark.table(self.catalog_table).select(*self.columns)
         return self.spark.read.schema(self.schema).parquet(self.data_path).select(*self.columns)
 
     def _raw_versions(self) -> DataFrame:
@@ -197,6 +208,9 @@ class KeyedTable:
          .option("partitionOverwriteMode", "dynamic" if stored is not None else "static")
          .partitionBy(*self.partition_by).parquet(self.data_path))
         self._data_written = True
+        if self.catalog_table:
+            sync_partitions(self.spark, self.catalog_table,
+                            self.last_touched if stored is not None else None)
         accepted = merged.filter(F.col("_incoming") == 1).select(*self.columns)
         self._log_versions(accepted, commit, fresh=overwrite)
 

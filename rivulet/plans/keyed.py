@@ -9,6 +9,8 @@ ascending order; the first commit starts the table afresh.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from rivulet.operators.dedupe import deduplicate, latest_per_key
 from rivulet.operators.upsert import KeyedTable
 from rivulet.schemas import KEYED_COLUMNS
 from rivulet.session import scratch_path, use_utc
+from rivulet.sinks.tables import ensure_table
 from rivulet.sources.tables import read_table
 from rivulet.streaming.runner import run
 
@@ -52,10 +55,16 @@ def keyed_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select(*KEYED_COLUMNS)
 
 
-def keyed_table(spark: SparkSession, path: str) -> KeyedTable:
+def keyed_table(spark: SparkSession, path: str, catalog_table: str | None = None) -> KeyedTable:
+    """The keyed change table at ``path``: key id, partition creation_date,
+    ordering last_update_time, ties to status then amount, three commits kept.
+    With ``catalog_table`` it is also registered in the catalog (created if
+    missing) and read through it."""
+    if catalog_table:
+        ensure_table(spark, catalog_table, KEYED_TABLE_DDL, ["creation_date"], f"{path}/data")
     return KeyedTable(spark, path, KEYED_TABLE_DDL, keys=["id"], order_by=ordering(),
                       partition_by=["creation_date"], tie_breakers=TIE_BREAKERS,
-                      retain=RETAINED_COMMITS)
+                      retain=RETAINED_COMMITS, catalog_table=catalog_table)
 
 
 def commit_numbers(rows: DataFrame) -> list[int]:
@@ -72,7 +81,8 @@ def load_commits(table: KeyedTable, rows: DataFrame, first_overwrites: bool = Tr
 
 
 def _loaded(spark: SparkSession, data_dir: str) -> KeyedTable:
-    table = keyed_table(spark, scratch_path(spark, "keyed_table"))
+    name = f"keyed_changes_{uuid.uuid4().hex[:10]}"
+    table = keyed_table(spark, scratch_path(spark, "keyed_table"), catalog_table=name)
     return load_commits(table, changes(spark, data_dir))
 
 

@@ -26,7 +26,7 @@ from rivulet.operators.upsert import KeyedTable
 from rivulet.plans.common import distinct_payloads, records
 from rivulet.schemas import TELEMETRY
 from rivulet.session import scratch_path, use_utc
-from rivulet.sinks.tables import ensure_database, ensure_table, sync_partitions, write_sized
+from rivulet.sinks.tables import ensure_database, ensure_table, write_sized
 from rivulet.sources.tables import read_table
 from rivulet.sources.topics import stream_envelopes
 from rivulet.streaming.runner import run, run_until_drained
@@ -341,30 +341,30 @@ def telemetry_rows(envelopes: DataFrame, topic: str = TELEMETRY_TOPIC) -> DataFr
     return sanitize_names(rows).filter(F.col("VID").isNotNull()).select(*UPSERT_COLUMNS)
 
 
-def telemetry_table(spark: SparkSession, path: str, partition_by=UPSERT_PARTITIONS):
+def telemetry_table(spark: SparkSession, path: str, partition_by=UPSERT_PARTITIONS,
+                    catalog_table: str | None = None):
     """Keyed on (VID, partition, offset), newest collection instant wins."""
     schema = telemetry_rows(spark.createDataFrame([], "key binary, value binary, topic string, "
                                                   "partition int, offset bigint, "
                                                   "timestamp timestamp")).schema
     return KeyedTable(spark, path, schema, keys=UPSERT_KEYS,
                       order_by=F.col("collectionEventTime_ts"), partition_by=partition_by,
-                      reject_null_order=False)
+                      reject_null_order=False, catalog_table=catalog_table)
 
 
-def upsert_batches(table, catalog_table: str | None = None):
+def upsert_batches(table):
     """foreachBatch function: upsert each micro-batch as one commit (the batch
-    id), then make new partitions visible in the catalog."""
+    id); a catalog-registered table also registers the partitions written."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
-        if catalog_table:
-            sync_partitions(table.spark, catalog_table, table.last_touched)
     return apply
 
 
 def register_telemetry_table(spark: SparkSession, table, database: str = TELEMETRY_DATABASE,
                              name: str | None = None, location: str | None = None) -> str:
     """Create the database (if missing) and an external table over the
-    table's data folder, partitioned like it."""
+    table's data folder, partitioned like it; the keyed table then reads and
+    registers partitions through it."""
 
 
     ensure_database(spark, database, location)
@@ -373,13 +373,14 @@ def register_telemetry_table(spark: SparkSession, table, database: str = TELEMET
     parts = [f for f in table.schema.fields if f.name in table.partition_by]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields + parts)
     ensure_table(spark, full, ddl, [f"`{p}`" for p in table.partition_by], table.data_path)
+    table.catalog_table = full
     return full
 
 
 def upsert_telemetry_stream(spark: SparkSession, source: DataFrame, table, checkpoint: str,
-                            catalog_table: str | None = None, trigger: str | None = "drain"):
-
-    writer = telemetry_rows(source).writeStream.foreachBatch(upsert_batches(table, catalog_table))
+                            trigger: str | None = "drain"):
+    """Upsert a stream of telemetry records, one commit per micro-batch."""
+    writer = telemetry_rows(source).writeStream.foreachBatch(upsert_batches(table))
     return run(writer, checkpoint, trigger)
 
 
@@ -391,7 +392,7 @@ def vehicle_telemetry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = telemetry_table(spark, f"{work}/table")
     name = register_telemetry_table(spark, table, location=f"{work}/db")
     source = stream_envelopes(spark, data_dir, file_glob="telemetry_records.parquet")
-    run_until_drained(upsert_telemetry_stream(spark, source, table, f"{work}/checkpoint", name))
+    run_until_drained(upsert_telemetry_stream(spark, source, table, f"{work}/checkpoint"))
     return spark.table(name).select(*UPSERT_COLUMNS)
 
 
