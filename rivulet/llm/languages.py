@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ _BLOCK = 4096  # bytes compressed at a time, so that the dictionary counts throu
 
 
 def sample_languages(docs: DataFrame, per_language: int = 1500, snippet: int = 240) -> dict[str, bytes]:
-    """Raw dictionary content for each value of ``lang``: snippets of up to
+    """Raw dictionary content for each value of ``lang``, the most frequent first: snippets of up to
     ``per_language`` texts, chosen and cut at places given by a hash.
 
     This is the bounded sample that the classifier is fitted on. Rows with a
@@ -35,11 +34,12 @@ def sample_languages(docs: DataFrame, per_language: int = 1500, snippet: int = 2
     # Twice the wanted share, so that the first of them in hash order suffice.
     chosen = (known.join(F.broadcast(counts), "lang")  # a row for each language
               .where(F.pmod(key, F.lit(1_000_003)) * F.col("n") < 2 * per_language * 1_000_003)
-              .select("lang", key.alias("key"),
+              .select("lang", "n", key.alias("key"),
                       F.substr("text", F.pmod(F.xxhash64("text", F.lit(1)), room).cast("int") + 1,
                                F.lit(snippet)).alias("part"))
-              .distinct().toPandas().sort_values(["lang", "key", "part"]))
-    return {lang: "\n".join(rows.part.head(per_language)).encode() for lang, rows in chosen.groupby("lang")}
+              .distinct().toPandas()
+              .sort_values(["n", "lang", "key", "part"], ascending=[False, True, True, True]))
+    return {lang: "\n".join(rows.part.head(per_language)).encode() for lang, rows in chosen.groupby("lang", sort=False)}
 
 
 class _Judge:
@@ -48,7 +48,7 @@ class _Judge:
     def __init__(self, dictionaries: dict[str, bytes], level: int, sharpness: float):
         import zstandard as zstd
 
-        self.names, self.sharpness = sorted(dictionaries), sharpness
+        self.names, self.sharpness = list(dictionaries), sharpness
         self.coders = []
         for name in self.names:
             content = zstd.ZstdCompressionDict(dictionaries[name], dict_type=zstd.DICT_TYPE_RAWCONTENT)
@@ -77,7 +77,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], level: i
     ``margin`` (how much larger the second smallest size is, as a share).
     Null texts, texts without a letter, and all texts where no language was
     learned are ``und`` with score 0. Equal sizes go to the language first in
-    alphabetical order. Repeated rows are kept, an empty table gives no rows,
+    ``dictionaries``. Repeated rows are kept, an empty table gives no rows,
     other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,14 +92,21 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], level: i
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PREDICTED)
 
 
-def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = 0.002,
-                    level: int = 6) -> DataFrame:
-    """The rows of ``docs``, all columns, whose language is clear: not ``und``, and the
-    second best language at least ``least_margin`` worse."""
+def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = 0.001,
+                    least_bytes: int = 100, level: int = 6) -> DataFrame:
+    """The rows of ``docs``, all columns, whose language isn't in doubt.
+
+    Rejected are texts that are ``und`` and those where the second best language
+    is less than ``least_margin`` worse.  Texts under ``least_bytes`` bytes give too
+    little evidence for the second reason and stay.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = _Judge(dictionaries, level, 1.0)
         for batch in batches:
-            margins = np.array([judge(text.as_py())[2] for text in batch["text"]], float)
-            yield batch.filter(pa.array(margins >= least_margin))
+            keep = []
+            for text in map(pa.Scalar.as_py, batch["text"]):
+                name, _, margin = judge(text)
+                keep.append(name != UNKNOWN and (margin >= least_margin or len(text.encode()) < least_bytes))
+            yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -85,7 +85,7 @@ class _Packer:
         penalty[[0, n]] = 0
         # Long stretches without a border get places to cut, too.
         borders = np.flatnonzero(penalty >= 0)
-        step = min(64, self.length)
+        step = min(32, self.length)
         more = (np.diff(borders) - 1) // step
         if more.any():
             k = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
@@ -115,7 +115,7 @@ class _Packer:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1,
-                   sentence_penalty: int = 8, inside_penalty: int = 32) -> DataFrame:
+                   sentence_penalty: int = 2, inside_penalty: int = 8) -> DataFrame:
     """Cut and pack all documents (``doc_id``, ``text``) into sequences of at
     most ``length`` ids.
 
