@@ -136,7 +136,7 @@ def _common_ngrams(docs: DataFrame, size: int, share: float) -> tuple[np.ndarray
     only set an order, so what a batch misses costs time and no result.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for b in batches for part in in_chunks(b, "text", 12 << 20)):
             found = [ngram_sets(chunk["text"], size)[0] for chunk in in_chunks(batch, "text")]
             hashes, counts = np.unique(np.concatenate(found or [np.empty(0, np.uint64)]), return_counts=True)
             keep = counts >= max(2, share * batch.num_rows / 2)

@@ -140,7 +140,7 @@ def find_words(texts: pa.Array, separators: bytes = SPACES, fold_case: bool = Fa
     return (words, hashes[1:]) if prefixes else words
 
 
-def in_chunks(batch: pa.RecordBatch, column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def in_chunks(batch: pa.RecordBatch, column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``size`` bytes of text, so that the
     arrays made from them stay small; a longer text is a run of its own."""
     lengths = np.nan_to_num(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False))
