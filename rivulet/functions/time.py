@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 
 def from_epoch_millis(ms: Column) -> Column:
-    """Epoch milliseconds to an exact instant (24-hour, millisecond precision)."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds to an exact instant (24-hour, millisecond precision).
+    Values out of a timestamp's range, such as nanoseconds, give null."""
+    most = (1 << 63) // 1000
+    return F.timestamp_millis(F.when((ms > -most) & (ms < most), ms))
 
 
 def add_time_parts(df: DataFrame, ts: str) -> DataFrame:
@@ -25,8 +27,8 @@ def parse_timestamp(text: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Parse ISO-8601 text (optional fraction, optional offset; no offset means
-    UTC); unparseable text gives null."""
-    return F.try_to_timestamp(text)
+    UTC); unparseable text gives null, and so does a time without a date."""
+    return F.try_to_timestamp(F.when(text.rlike(r"^\s*[+-]?\d{4,}-\d"), text))
 
 
 def stamp(df: DataFrame, out: str = "timestamp", at=None) -> DataFrame:

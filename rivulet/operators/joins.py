@@ -36,15 +36,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                    max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """Check, with one small action, that ``df`` has at most ``max_rows`` rows
-    and about ``max_bytes`` of data.
-
-    ``limit(max_rows + 1)`` stops scanning as soon as the row bound is
-    exceeded, so the check is cheap even when the answer is no.
+    """Check, with one action, that ``df`` has at most ``max_rows`` rows and about
+    ``max_bytes`` of data. Every task counts its own rows; only counts are moved.
     """
-    probe = (df.limit(max_rows + 1)
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))).alias("bytes"))
+    probe = (df.agg(F.count(F.lit(1)).alias("rows"),
+                    F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))).alias("bytes"))
              .first())
     return probe["rows"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
 
@@ -65,16 +61,16 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
     return fact.join(bounded_broadcast(dim, max_rows), on, how)
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, limit: int = 64) -> list:
-    """Keys holding at least ``min_share`` of the non-null rows (at most
-    ``limit`` of them). The counting is a partial aggregate; only the short
-    list of hot keys reaches the driver."""
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
+    """Keys holding at least ``min_share`` of the non-null rows, so at most
+    ``1 / min_share`` of them. The counting is a partial aggregate; only the
+    short list of hot keys reaches the driver."""
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).first()[0] or 0
     if not total:
         return []
     rows = (counts.filter(F.col("n") >= F.lit(max(1, int(total * min_share))))
-            .orderBy(F.col("n").desc()).limit(limit).collect())
+            .orderBy(F.col("n").desc()).collect())
     return [r[0] for r in rows]
 
 
@@ -86,8 +82,11 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     Left rows of a hot key get a salt from a hash of ``spread_by`` (stable
     across task retries); the right rows of hot keys are repeated once per
     salt, all other keys use salt 0.  The result equals the plain join.
-    ``hot`` defaults to :func:`hot_keys` of the left side.
+    ``hot`` defaults to :func:`hot_keys` of the left side.  Right and full
+    joins would return unmatched right rows once per salt and are refused.
     """
+    if how.replace("_", "").lower() in ("right", "rightouter", "full", "outer", "fullouter"):
+        raise ValueError(f"a salted join can't be a {how} join; swap the sides or join plainly")
     if hot is None:
         hot = hot_keys(left, left_key)
     hot = list(hot)

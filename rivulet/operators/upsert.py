@@ -16,9 +16,11 @@ Rules, per commit:
   greater or equal, else the stored row stays;
 * only the partitions the commit touches are read and rewritten.
 
+    commits/...                    the number of every applied commit
+
 The version log keeps what is needed to read each of the last ``retain``
-commits: reads apply the retention rule, and the log is compacted on disk
-once it holds more than twice that many commits.  Re-applying the latest
+commits, those without an accepted row included: reads apply the retention
+rule, and the log is compacted on disk after every twice as many commits.  Re-applying the latest
 commit is idempotent (the same rows win again and its version partition is
 overwritten, not appended).  Writes are not atomic across partitions and
 assume a single writer per table.
@@ -34,12 +36,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rivulet.operators.dedupe import latest_per_key
-from rivulet.operators.joins import bounded_broadcast
 from rivulet.sinks.tables import sync_partitions
 
 COMMIT = "batch"
-# Most partition values one commit may name in a partition-pruning filter.
-MAX_TOUCHED_PARTITIONS = 10_000
 
 
 def commit_winners(incoming: DataFrame, keys: Sequence[str], order_by: Column,
@@ -69,20 +68,22 @@ def merge_commit(stored: DataFrame | None, winners: DataFrame, keys: Sequence[st
 
 
 def retain_commits(history: DataFrame, keys: Sequence[str], commit_col: str = COMMIT,
-                   n: int = 3) -> DataFrame:
+                   n: int = 3, oldest: int | None = None) -> DataFrame:
     """Keep the row versions needed to read each of the last ``n`` commits.
 
     A version written at commit b and superseded (for its key) at commit s is
     visible at commits b <= c < s; it is kept when it is visible at some
     retained commit, i.e. when it is never superseded or superseded after the
-    oldest retained commit.  The commit list is tiny and read to the driver;
-    the per-key step sees at most one row per commit of that key.
+    oldest retained commit.  ``oldest`` names that commit; without it, it is the
+    last but ``n - 1`` of the commits in ``history``.  The per-key step sees at
+    most one row per commit of that key.
     """
-    commits = [r[0] for r in history.select(commit_col).distinct()
-               .orderBy(F.col(commit_col).desc()).limit(n).collect()]
-    if not commits:
-        return history
-    oldest = min(commits)
+    if oldest is None:
+        commits = [r[0] for r in history.select(commit_col).distinct()
+                   .orderBy(F.col(commit_col).desc()).limit(n).collect()]
+        if not commits:
+            return history
+        oldest = min(commits)
     w = Window.partitionBy(*keys).orderBy(commit_col)
     return (history.withColumn("_superseded", F.lead(commit_col).over(w))
             .filter(F.col("_superseded").isNull() | (F.col("_superseded") > F.lit(oldest)))
@@ -127,6 +128,15 @@ class KeyedTable:
     def versions_path(self) -> str:
         return f"{self.path}/versions"
 
+    @property
+    def commits_path(self) -> str:
+        return f"{self.path}/commits"
+
+    def retained(self) -> list[int]:
+        """The last ``retain`` applied commits, newest first."""
+        rows = self.spark.read.schema("commit int").parquet(self.commits_path)
+        return [r[0] for r in rows.distinct().orderBy(F.desc("commit")).limit(self.retain).collect()]
+
     def _readable(self, path: str) -> bool:
         try:
             self.spark.read.schema(self.schema).parquet(path)
@@ -154,39 +164,43 @@ class KeyedTable:
 
     def versions(self) -> DataFrame:
         """Row versions needed to read each of the last ``retain`` commits."""
-        return retain_commits(self._raw_versions(), self.key_cols, COMMIT, self.retain)
+        return retain_commits(self._raw_versions(), self.key_cols, COMMIT, oldest=min(self.retained()))
 
     def snapshot_as_of(self, commit: int) -> DataFrame:
-        """Rows as they stood after a retained earlier commit."""
+        """Rows as they stood after a retained earlier commit; other commits raise."""
+        kept = self.retained()
+        if commit < min(kept):
+            raise ValueError(f"commit {commit} is no longer retained; retained are {sorted(kept)}")
         return as_of(self.versions(), self.key_cols, commit).select(*self.columns)
 
     def _touched_rows(self, winners: DataFrame) -> DataFrame:
         """Stored rows of the partitions this commit writes.
 
-        The touched partition values are read to the driver (checked against
-        ``MAX_TOUCHED_PARTITIONS``) and become ``IN`` filters on the partition
-        columns, so the scan lists and reads only those folders; a null-safe
-        semi join then keeps the exact partition tuples (null partition values
-        included).  Past the bound the scan is filtered by the semi join alone.
+        The touched partition values, one row for each folder that the commit
+        writes, are read to the driver and become ``IN`` filters on the
+        partition columns, so the scan lists and reads only those folders; with
+        several partition columns a null-safe semi join then keeps the exact
+        combinations.
         """
         parts = self.partition_by
         touched = winners.select(*parts).distinct()
-        values = touched.limit(MAX_TOUCHED_PARTITIONS + 1).collect()
+        values = touched.collect()
         self.last_touched = [r.asDict() for r in values]
         stored = self.snapshot()
-        if len(values) <= MAX_TOUCHED_PARTITIONS:
-            for p in parts:
-                seen = {r[p] for r in values}
-                cond = F.col(p).isin(sorted(v for v in seen if v is not None))
-                if None in seen:
-                    cond = cond | F.col(p).isNull()
-                stored = stored.filter(cond)
+        for p in parts:
+            seen = {r[p] for r in values}
+            cond = F.col(p).isin(sorted(v for v in seen if v is not None))
+            if None in seen:
+                cond = cond | F.col(p).isNull()
+            stored = stored.filter(cond)
+        if len(parts) == 1:
+            return stored
         keys = touched.select(*[F.col(p).alias(f"_t_{p}") for p in parts])
         cond = None
         for p in parts:
             c = stored[p].eqNullSafe(keys[f"_t_{p}"])
             cond = c if cond is None else cond & c
-        return stored.join(bounded_broadcast(keys), cond, "left_semi")
+        return stored.join(keys, cond, "left_semi")
 
     def upsert(self, incoming: DataFrame, commit: int, overwrite: bool = False) -> None:
         """Apply one commit. ``overwrite`` starts the table afresh.  After an
@@ -197,14 +211,15 @@ class KeyedTable:
         stamped = incoming.withColumn(COMMIT, F.lit(commit).cast("int")) if COMMIT in self.columns else incoming
         winners = (commit_winners(stamped, key_cols, self.order_by, self.tie_breakers,
                                   self.reject_null_order, required=self.keys)
-                   .select(*self.columns, "_order"))
+                   .select(*self.columns, "_order")).persist()
         stored = None
         if self._exists() and not overwrite:
             stored = self._touched_rows(winners).withColumn("_order", self.order_by)
         merged = merge_commit(stored, winners, key_cols)
         # Cut lineage before writing over the folder the rows were read from.
         merged = merged.checkpoint(eager=True)
-        (merged.select(*self.columns).write.mode("overwrite")
+        winners.unpersist()
+        (merged.select(*self.columns).hint("rebalance", *self.partition_by).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic" if stored is not None else "static")
          .partitionBy(*self.partition_by).parquet(self.data_path))
         self._data_written = True
@@ -212,30 +227,28 @@ class KeyedTable:
             sync_partitions(self.spark, self.catalog_table,
                             self.last_touched if stored is not None else None)
         accepted = merged.filter(F.col("_incoming") == 1).select(*self.columns)
-        self._log_versions(accepted, commit, fresh=overwrite)
+        self._log_versions(accepted, commit, fresh=overwrite or stored is None)
 
     def _log_versions(self, accepted: DataFrame, commit: int, fresh: bool) -> None:
         """Write the commit's versions into its own partition (overwriting it,
-        so a replayed commit changes nothing); compact the log when it holds
-        more than twice the retained commits."""
+        so a replayed commit changes nothing) and note its number; compact the
+        log after every twice as many commits as are retained."""
         if COMMIT not in self.columns:
             return
-        if fresh or not self._has_versions():
+        (self.spark.range(1).select(F.lit(commit).cast("int").alias("commit"))
+         .write.mode("overwrite" if fresh else "append").parquet(self.commits_path))
+        accepted = accepted.hint("rebalance")
+        if fresh:
             accepted.write.mode("overwrite").partitionBy(COMMIT).parquet(self.versions_path)
-            self._logged = {commit}
+            self._since_compaction = 0
             return
         (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(COMMIT).parquet(self.versions_path))
-        if getattr(self, "_logged", None) is None:
-            self._logged = {r[0] for r in self._raw_versions().select(COMMIT).distinct().collect()}
-        self._logged.add(commit)
-        if len(self._logged) > 2 * self.retain:
+        self._since_compaction = getattr(self, "_since_compaction", 0) + 1
+        if self._since_compaction >= 2 * self.retain:
             kept = self.versions().checkpoint(eager=True)
-            kept.write.mode("overwrite").partitionBy(COMMIT).parquet(self.versions_path)
-            self._logged = {r[0] for r in kept.select(COMMIT).distinct().collect()}
-
-    def _has_versions(self) -> bool:
-        return self._readable(self.versions_path)
+            kept.hint("rebalance", COMMIT).write.mode("overwrite").partitionBy(COMMIT).parquet(self.versions_path)
+            self._since_compaction = 0
 
 
 def upsert(spark: SparkSession, incoming: DataFrame, table: KeyedTable, commit: int,

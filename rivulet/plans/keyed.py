@@ -74,9 +74,12 @@ def commit_numbers(rows: DataFrame) -> list[int]:
 
 
 def load_commits(table: KeyedTable, rows: DataFrame, first_overwrites: bool = True) -> KeyedTable:
-    """Apply every batch of ``rows`` as one commit, in ascending order."""
+    """Apply every batch of ``rows`` as one commit, in ascending order. The source is
+    read once."""
+    rows = rows.persist()
     for i, c in enumerate(commit_numbers(rows)):
         table.upsert(rows.filter(F.col("batch") == c), c, overwrite=(i == 0 and first_overwrites))
+    rows.unpersist()
     return table
 
 

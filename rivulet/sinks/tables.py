@@ -40,9 +40,10 @@ def sync_partitions(spark: SparkSession, table: str,
     if touched and all(v is not None for part in touched for v in part.values()):
         def literal(v):
             return str(v) if isinstance(v, (int, float)) else "'" + str(v).replace("'", "\\'") + "'"
-        specs = " ".join("PARTITION (" + ", ".join(f"`{k}` = {literal(v)}" for k, v in part.items())
-                         + ")" for part in touched)
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+        specs = ["PARTITION (" + ", ".join(f"`{k}` = {literal(v)}" for k, v in part.items()) + ")"
+                 for part in touched]
+        for k in range(0, len(specs), 1000):
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(specs[k:k + 1000])}")
     else:
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
@@ -57,9 +58,10 @@ def describe(spark: SparkSession, table: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "append") -> None:
-    """Write ``col=value`` folders.  ``overwrite`` replaces only the partitions
-    present in ``df`` (dynamic partition overwrite); others are untouched."""
-    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    """Write ``col=value`` folders, each from few tasks so that its files are few.
+    ``overwrite`` replaces only the partitions present in ``df`` (dynamic
+    partition overwrite); others are untouched."""
+    (df.hint("rebalance", *cols).write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
 
 

@@ -3,17 +3,14 @@ and a multiset comparison of Spark results with reference SQL."""
 
 from __future__ import annotations
 
-import datetime as dt
-import glob
-import math
 import os
 import tempfile
 import time
-from decimal import Decimal
 
-import duckdb
 import pytest
 
+from sql_comparison import duck_views, rows_of_spark, rows_of_sql, same_rows
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 
@@ -44,55 +41,6 @@ def spark():
     s.stop()
 
 
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, Decimal):
-        return v.normalize() if v == v else v
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _sort_key(row):
-    return tuple((0, "") if v is None else (1, round(v, 3)) if isinstance(v, float)
-                 else (2, str(v)) for v in row)
-
-
-def rows_of_spark(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def rows_of_sql(con, sql):
-    return [tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()]
-
-
-def same_rows(got, want, rel=1e-9, abs_tol=1e-6):
-    """Multiset equality, floats compared with a tolerance."""
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    g, w = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
-    for a, b in zip(g, w):
-        assert len(a) == len(b), (a, b)
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, (float, int, Decimal)):
-                assert math.isclose(x, float(y), rel_tol=rel, abs_tol=abs_tol), (a, b)
-            else:
-                assert x == y, (a, b)
-
-
 @pytest.fixture
 def compare(spark):
     def check(df, sql, folder):

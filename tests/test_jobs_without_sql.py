@@ -7,7 +7,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import duck_views, rows_of_sql, same_rows
+from sql_comparison import duck_views, rows_of_sql, same_rows
+
 from rivulet.plans import person, sensor, telemetry, viewing
 
 

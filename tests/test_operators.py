@@ -307,3 +307,21 @@ def test_weekly_retention_counts_cohorts(spark):
     df = spark.createDataFrame(rows, "user string, week int")
     got = sorted(tuple(r) for r in retention(df, "user", F.col("week")).collect())
     assert got == [(0, 0, 1), (0, 1, 1), (1, 0, 1), (1, 2, 1)]
+
+
+def test_salted_join_refuses_joins_that_would_repeat_rows(spark):
+    import pytest
+
+    for how in ("right", "full_outer"):
+        with pytest.raises(ValueError):
+            salted_join(spark.range(3).toDF("a"), spark.range(3).toDF("b"), "a", "b", ["a"], hot=[1], how=how)
+
+
+def test_bad_times_are_null(spark):
+    from rivulet.functions.time import from_epoch_millis, parse_instant
+
+    row = spark.sql("select 1709251200000000000L as ns, 1709251200000L as ms, '12:30' as t, "
+                    "'2024-03-01T00:00:00Z' as ok").select(
+        from_epoch_millis(F.col("ns")), from_epoch_millis(F.col("ms")).cast("long"),
+        parse_instant(F.col("t")), parse_instant(F.col("ok")).cast("long")).first()
+    assert tuple(row) == (None, 1709251200, None, 1709251200)

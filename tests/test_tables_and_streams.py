@@ -221,3 +221,47 @@ def test_upsert_is_independent_of_commit_boundaries(spark):
         snapshots.append(sorted(tuple(r)[:5] for r in
                                 table.snapshot().select(*keyed.KEYED_COLUMNS).collect()))
     assert snapshots[0] == snapshots[1] == snapshots[2]
+
+
+def test_upsert_keeps_every_partition_over_several_commits(spark):
+    """A commit that touches many partitions registers and keeps them all."""
+    from rivulet.operators.upsert import KeyedTable
+    from rivulet.sinks.tables import ensure_table
+
+    ddl, path, name = "k int, t int, batch int, p int", fresh_dir(), "many_partitions"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    ensure_table(spark, name, ddl, ["p"], f"{path}/data")
+    table = KeyedTable(spark, path, ddl, keys=["k"], order_by=F.col("t"), partition_by=["p"],
+                       catalog_table=name)
+    n = 1100  # more than one ALTER TABLE statement names
+    for commit, rows in enumerate((n, n + 20, n), 1):
+        table.upsert(spark.range(rows).select(F.col("id").cast("int").alias("k"), F.lit(commit).alias("t"),
+                                              F.lit(0).alias("batch"), F.col("id").cast("int").alias("p")), commit)
+    assert table.snapshot().groupBy("t").count().orderBy("t").collect() == [(2, 20), (3, n)]
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_stale_commits_count_as_retained_and_older_ones_raise(spark):
+    import pytest
+
+    from rivulet.operators.upsert import KeyedTable
+
+    table = KeyedTable(spark, fresh_dir(), "k string, t int, batch int, p string", keys=["k"],
+                       order_by=F.col("t"), partition_by=["p"], retain=2)
+    for commit, t in enumerate((1, 5, 6, 2), 1):  # the last one is stale
+        table.upsert(spark.createDataFrame([("a", t, commit, "x")], "k string, t int, batch int, p string"), commit)
+    assert table.retained() == [4, 3]
+    assert [r.t for r in table.versions().collect()] == [6]
+    assert [r.t for r in table.snapshot_as_of(3).collect()] == [6]
+    with pytest.raises(ValueError, match="retained"):
+        table.snapshot_as_of(2)
+
+
+def test_partitioned_writes_make_few_files(spark):
+    import glob
+
+    from rivulet.sinks.tables import write_partitioned
+
+    rows = spark.range(4000).repartition(16).select("id", (F.col("id") % 10).alias("day"))
+    write_partitioned(rows, path := fresh_dir() + "/t", ["day"])
+    assert len(glob.glob(f"{path}/day=*/*.parquet")) <= 20
