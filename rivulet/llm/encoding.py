@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -88,13 +89,32 @@ class WordTokenizer:
         letters[[*range(65, 91), *range(97, 123)]] = True
         marks[list(b".,;:!?()\"")] = True
         self.breaks = np.outer(letters, marks) | np.outer(marks, letters)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.ends_word[i] = token.endswith("</w>")
         self.table = SpanTable(self._encode)
 
-    def _encode(self, spans: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(
-            [s.decode() for s in spans], add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for x in found for i in x), np.int32, int(counts.sum())), counts
+        return np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum())), counts
+
+    def _encode(self, spans: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [s.decode() for s in spans]
+        # A span of Latin letters is one word, whose last token says so. Many of them are
+        # encoded as one text, which is faster.
+        plain = np.fromiter((t.isascii() and t.isalpha() or max(t) < "\u0250" and t.lower().isalpha()
+                             for t in texts), bool, len(texts))
+        words = [t for t, p in zip(texts, plain, strict=True) if p]
+        ids, _ = self._ids([" ".join(words[k:k + 500]) for k in range(0, len(words), 500)])
+        other_ids, other_counts = self._ids([t for t, p in zip(texts, plain, strict=True) if not p])
+        counts = np.empty(len(texts), np.int64)
+        counts[plain] = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        counts[~plain] = other_counts
+        out = np.empty(len(ids) + len(other_ids), np.int32)
+        mine = np.repeat(plain, counts)
+        out[mine], out[~mine] = ids, other_ids
+        return out, counts
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order and their number for each text."""
