@@ -83,7 +83,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], level: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = _Judge(dictionaries, level, sharpness)
         for batch in batches:
-            found = [judge(text.as_py()) for text in batch["text"]]
+            found = [judge(text) for text in batch["text"].to_pylist()]
             kinds = (pa.string(), pa.float64(), pa.float64())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], *(pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds))],
@@ -104,7 +104,7 @@ def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], least_margi
         judge = _Judge(dictionaries, level, 1.0)
         for batch in batches:
             keep = []
-            for text in map(pa.Scalar.as_py, batch["text"]):
+            for text in batch["text"].to_pylist():
                 name, _, margin = judge(text)
                 keep.append(name != UNKNOWN and (margin >= least_margin or len(text.encode()) < least_bytes))
             yield batch.filter(pa.array(keep, pa.bool_()))
