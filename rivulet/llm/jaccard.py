@@ -236,7 +236,10 @@ def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, keys, 1024):
-            hashes, first = ngram_sets(table["text"], size)
+            # Long texts gather in one cluster; only their sets are held together.
+            sets = [ngram_sets(chunk["text"], size) for batch in table.to_batches() for chunk in in_chunks(batch, "text")]
+            hashes = np.concatenate([h for h, _ in sets])
+            first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f) for _, f in sets]))])
             found = set_keys(hashes, first)
             node, cuts = table["node"].to_numpy(), borders(table, keys)
             links = []
