@@ -22,7 +22,7 @@ from .components import connected_components
 from .groups import borders, whole_groups
 from .words import find_words, in_chunks
 
-BITS = 512     # of the signatures that travel with a document
+BITS = 2048    # of the signatures that travel with a document
 TILE = 2048    # documents of one tile that a task compares at a time
 
 
