@@ -64,21 +64,23 @@ def singletons(df: DataFrame, group: Sequence[str], token: str,
     return agg.select(*group, token, *[F.col(f"_first.{o}").alias(o) for o in order])
 
 
-def bag_intersect(a: DataFrame, b: DataFrame, keys: Sequence[str],
+def _bag_counts(df: DataFrame, keys: Sequence[str], in_first: Column) -> DataFrame:
+    """Rows per key in the first bag (``in_first`` holds) and in the second, in one pass."""
+    first = F.count_if(in_first)
+    return df.groupBy(*keys).agg(first.alias("_a"), (F.count(F.lit(1)) - first).alias("_b"))
+
+
+def bag_intersect(df: DataFrame, keys: Sequence[str], in_first: Column,
                   count: str = "count") -> DataFrame:
-    """Keys on both sides with the smaller of the two counts."""
-    keys = list(keys)
-    return (a.withColumnRenamed(count, "_a").join(b.withColumnRenamed(count, "_b"), keys, "inner")
-            .select(*keys, F.least("_a", "_b").alias(count)))
+    """Keys in both bags with the smaller of the two counts."""
+    smaller = F.least("_a", "_b").alias(count)
+    return _bag_counts(df, keys, in_first).select(*keys, smaller).filter(F.col(count) > 0)
 
 
-def bag_union(a: DataFrame, b: DataFrame, keys: Sequence[str],
+def bag_union(df: DataFrame, keys: Sequence[str], in_first: Column,
               count: str = "count") -> DataFrame:
-    """Keys on either side with the larger count (0 where absent), not the sum."""
-    keys = list(keys)
-    return (a.withColumnRenamed(count, "_a").join(b.withColumnRenamed(count, "_b"), keys, "full")
-            .select(*keys, F.greatest(F.coalesce("_a", F.lit(0)),
-                                      F.coalesce("_b", F.lit(0))).alias(count)))
+    """Keys in either bag with the larger count, not the sum."""
+    return _bag_counts(df, keys, in_first).select(*keys, F.greatest("_a", "_b").alias(count))
 
 
 def fill_with_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -105,6 +105,27 @@ def keyed_retain_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir).versions().select(*KEYED_COLUMNS)
 
 
+def changes_since(table: KeyedTable, commit: int) -> DataFrame:
+    """Current rows that a commit after ``commit`` wrote, with what they replaced.
+
+    ``change`` is ``insert`` where the table had no such row at ``commit``, else
+    ``update`` with the status and amount it had then.  ``commit`` must still be
+    retained.
+    """
+    now = table.snapshot().filter(F.col("batch") > commit)
+    before = table.snapshot_as_of(commit).select(
+        F.col("id").alias("_id"), F.col("creation_date").alias("_date"),
+        F.col("status").alias("previous_status"), F.col("amount").alias("previous_amount"))
+    same = (now["id"] == before["_id"]) & now["creation_date"].eqNullSafe(before["_date"])
+    change = F.when(F.col("_id").isNull(), "insert").otherwise("update").alias("change")
+    return now.join(before, same, "left").select(*KEYED_COLUMNS, change, "previous_status", "previous_amount")
+
+
+def keyed_changes_since(spark: SparkSession, data_dir: str, commit: int = 8) -> DataFrame:
+    """Load every batch as one commit and return only what changed after ``commit``."""
+    return changes_since(_loaded(spark, data_dir), commit)
+
+
 def expected_snapshot(rows: DataFrame, upto: int | None = None) -> DataFrame:
     """The snapshot the load rules produce, computed in one aggregate: per
     (id, creation_date) the row with the greatest (instant, batch, status,
@@ -161,6 +182,14 @@ KEYED_TABLE_LOAD_SQL = _KEYED_SNAPSHOT.format(upto=2147483647)
 
 KEYED_SNAPSHOT_AS_OF_SQL = _KEYED_SNAPSHOT.format(upto=8)
 
+KEYED_CHANGES_SINCE_SQL = f"""
+SELECT n.*, CASE WHEN b.id IS NULL THEN 'insert' ELSE 'update' END AS change,
+       b.status AS previous_status, b.amount AS previous_amount
+FROM ({KEYED_TABLE_LOAD_SQL}) n LEFT JOIN ({KEYED_SNAPSHOT_AS_OF_SQL}) b
+  ON b.id = n.id AND b.creation_date IS NOT DISTINCT FROM n.creation_date
+WHERE n.batch > 8
+"""
+
 KEYED_RETAIN_COMMITS_SQL = """
 WITH v AS (SELECT *, TRY_CAST(last_update_time AS TIMESTAMPTZ) AS ts FROM keyed_updates
            WHERE id IS NOT NULL AND TRY_CAST(last_update_time AS TIMESTAMPTZ) IS NOT NULL),

@@ -7,7 +7,7 @@ leading or trailing spaces give empty tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import explode_tokens
@@ -89,22 +89,22 @@ def most_common_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_words(_lines(spark, data_dir), 10)
 
 
-def _halves(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    tokens = explode_tokens(lines, "value", "word", keep=("line_no",), drop_empty=True)
-    odd = F.pmod(F.col("line_no"), F.lit(2)) == 1
-    a = count_by(tokens.filter(odd), ["word"], "count")
-    b = count_by(tokens.filter(~odd), ["word"], "count")
-    return a, b
+def _numbered_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explode_tokens(_lines(spark, data_dir), "value", "word", keep=("line_no",), drop_empty=True)
+
+
+def _on_odd_line() -> Column:
+    return F.pmod(F.col("line_no"), F.lit(2)) == 1
 
 
 def word_bag_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of odd lines against even lines: the smaller count of words on both."""
-    return bag_intersect(*_halves(_lines(spark, data_dir)), ["word"])
+    return bag_intersect(_numbered_words(spark, data_dir), ["word"], _on_odd_line())
 
 
 def word_bag_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of odd lines against even lines: the larger count of every word."""
-    return bag_union(*_halves(_lines(spark, data_dir)), ["word"])
+    return bag_union(_numbered_words(spark, data_dir), ["word"], _on_odd_line())
 
 
 # Reference SQL (DuckDB) stating each result over the text_lines table.

@@ -92,10 +92,10 @@ def test_null_safe_join_worked_example(spark):
 
 
 def test_bag_operations(spark):
-    a = spark.createDataFrame([("x", 3), ("y", 1)], "word string, count bigint")
-    b = spark.createDataFrame([("x", 1), ("z", 2)], "word string, count bigint")
-    assert {tuple(r) for r in bag_intersect(a, b, ["word"]).collect()} == {("x", 1)}
-    assert {tuple(r) for r in bag_union(a, b, ["word"]).collect()} == {("x", 3), ("y", 1), ("z", 2)}
+    words = [("x", True)] * 3 + [("y", True), ("x", False), ("z", False), ("z", False)]
+    df, first = spark.createDataFrame(words, "word string, first boolean"), F.col("first")
+    assert {tuple(r) for r in bag_intersect(df, ["word"], first).collect()} == {("x", 1)}
+    assert {tuple(r) for r in bag_union(df, ["word"], first).collect()} == {("x", 3), ("y", 1), ("z", 2)}
 
 
 def test_fill_with_mean_broadcasts_one_row(spark):
