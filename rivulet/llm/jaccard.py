@@ -86,7 +86,7 @@ def _possible_links(tiles: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarr
     """Pairs of nodes that connect all possible links within each tile."""
     node, n = tiles["node"].to_numpy(), tiles["n"].to_numpy()
     marks = np.frombuffer(b"".join(tiles["marks"].to_pylist()), np.uint64).reshape(len(node), -1)
-    cuts = borders(tiles, ["shingle", "i", "j"])
+    cuts = borders(tiles, ["tile", "i", "j"])
     sizes = np.diff(cuts)
     tile = np.repeat(np.arange(len(sizes)), sizes)
     left, right = [], []
@@ -185,35 +185,44 @@ def _nodes(docs: DataFrame, size: int, percent: int, share: float) -> DataFrame:
 
 
 def _tiles(nodes: DataFrame) -> DataFrame:
-    """Nodes by the elements that they share with others (``shingle``), the largest
-    tiles as pairs (i, j) of blocks so that none is too large for a task."""
+    """Nodes by the elements that they share with others, the largest tiles as pairs
+    (i, j) of blocks so that none is too large for a task.
+
+    Near copies share many elements. A tile is named after its nodes, so those of
+    all elements with the same nodes are one.
+    """
     def shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["shingle"], 1 << 16):
             cuts = borders(table, ["shingle"])
             sizes = np.diff(cuts)
             place = np.arange(table.num_rows) - np.repeat(cuts[:-1], sizes)
-            table = table.append_column("block", pa.array((place // (TILE // 2)).astype(np.int32)))
-            yield from table.filter(pa.array(np.repeat(sizes > 1, sizes))).to_batches()
+            node = table["node"].to_numpy().view(np.uint64)
+            names = np.add.reduceat(node * (node >> np.uint64(7) | np.uint64(1)), cuts[:-1])
+            shared = np.repeat(sizes > 1, sizes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(names, sizes)[shared].view(np.int64)), pa.array(node[shared].view(np.int64)),
+                 pa.array((place[shared] // (TILE // 2)).astype(np.int32))], ["tile", "node", "block"])
 
     spark = nodes.sparkSession
     rows = (nodes.select(F.explode("head").alias("shingle"), "node").repartition("shingle")
-            .sortWithinPartitions("shingle").mapInArrow(shared_only, "shingle long, node long, block int"))
+            .sortWithinPartitions("shingle", "node").mapInArrow(shared_only, "tile long, node long, block int").distinct())
     rows.write.parquet(folder := scratch_path(spark, "ngram-tiles"))
     rows = spark.read.parquet(folder)
-    large = rows.where("block > 0").groupBy("shingle").agg(F.max("block").alias("last"))
+    large = rows.where("block > 0").groupBy("tile").agg(F.max("block").alias("last"))
     other = F.explode(F.sequence(F.lit(0), F.coalesce("last", F.lit(0)))).alias("other")
-    return (rows.join(large, "shingle", "left").select("shingle", "node", "block", other)
-            .select("shingle", "node", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+    return (rows.join(large, "tile", "left").select("tile", "node", "block", other)
+            .select("tile", "node", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
 
 
 def _clusters(nodes: DataFrame, percent: int) -> DataFrame:
     """Nodes in groups that possible links connect: ``node`` and ``component``."""
+    keys = ["tile", "i", "j"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in whole_groups(batches, ["shingle", "i", "j"], 1 << 15):
+        for tiles in whole_groups(batches, keys, 1 << 15):
             a, b = _possible_links(tiles, percent)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    keys = ["shingle", "i", "j"]
     marked = _tiles(nodes).join(nodes.select("node", "n", "marks"), "node")
     return connected_components(marked.select(*keys, "node", "n", "marks").repartition(*keys)
                                 .sortWithinPartitions(*keys).mapInArrow(run, "a long, b long"))
@@ -221,14 +230,18 @@ def _clusters(nodes: DataFrame, percent: int) -> DataFrame:
 
 def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs of nodes whose similarity is high enough, enough to connect all such pairs."""
-    # Sizes of linked sets differ by less than one band.
+    # Sizes of linked sets differ by less than one band, so each band meets the one below.
+    # Without sets of its own, a band has no pair that the one below lacks.
     band = F.floor(F.log("n") / float(np.log(100 / percent))).cast("int")
     members = (_clusters(nodes, percent).join(nodes.select("node", "n", "doc_id"), "node")
-               .select("node", "doc_id", "component", F.explode(F.array(band, band + 1)).alias("band")))
-    sizes = members.groupBy("component", "band").agg(F.ceil(F.count("*") / (TILE // 2)).cast("int").alias("blocks"))
+               .select("node", "doc_id", "component", band.alias("own_band"), F.explode(F.array(band, band + 1)).alias("band")))
+    sizes = (members.groupBy("component", "band")
+             .agg(F.ceil(F.count("*") / (TILE // 2)).cast("int").alias("blocks"),
+                  F.count("*").alias("sets"), F.max("own_band").alias("top"))
+             .where("sets > 1 and top = band").select("component", "band", "blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     keys = ["component", "band", "i", "j"]
-    dealt = (members.join(sizes.where("blocks > 0"), ["component", "band"])
+    dealt = (members.join(sizes, ["component", "band"])
              .select("node", "doc_id", "component", "band", own.alias("own"),
                      F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("node", "doc_id", "component", "band",
