@@ -6,7 +6,7 @@ reader schema too.  The per-message ``to_avro``/``from_avro`` functions need
 the spark-avro package; when it is absent, messages are stored as Avro files.
 
 Protobuf: proto3 messages built from a descriptor made in Python, encoded and
-decoded in Arrow batches inside ``mapInPandas`` (the protobuf runtime is the
+decoded in Arrow batches inside Spark tasks (the protobuf runtime is the
 per-row helper; Spark partitions and moves the work).  Proto3 scalars cannot
 tell unset from default, so a null text encodes as empty text and a null
 number as 0.
@@ -17,9 +17,10 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -94,59 +95,37 @@ def _message_class(descriptor_set: bytes, message: str):
     return message_factory.GetMessageClass(pool.FindMessageTypeByName(full))
 
 
-def _plain(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
 def to_protobuf(df: DataFrame, descriptor_set: bytes, message: str,
                 out: str = "value") -> DataFrame:
     """Encode every row as one binary proto3 message (column ``out``)."""
-    fields = df.columns
-    # Integer columns with nulls arrive as floats in pandas; restore the type.
-    casts = [int if isinstance(f.dataType, (T.IntegerType, T.LongType)) else
-             float if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else
-             (lambda x: x) for f in df.schema.fields]
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cls = _message_class(descriptor_set, message)
-        for pdf in batches:
-            payloads = []
-            for row in pdf.itertuples(index=False, name=None):
-                msg = cls()
-                for name, cast, v in zip(fields, casts, row):
-                    v = _plain(v)
-                    if v is not None:
-                        setattr(msg, name, cast(v))
-                payloads.append(msg.SerializeToString())
-            yield pd.DataFrame({out: payloads})
+        for batch in batches:
+            payloads = [cls(**{k: v for k, v in row.items() if v is not None}).SerializeToString()
+                        for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(payloads, pa.binary())], [out])
 
-    return df.mapInPandas(encode, f"{out} binary")
+    return df.mapInArrow(encode, f"{out} binary")
 
 
 def from_protobuf(df: DataFrame, col: str, descriptor_set: bytes, message: str,
                   schema: T.StructType) -> DataFrame:
     """Decode binary proto3 messages into the columns of ``schema``;
     undecodable bytes give a row of nulls."""
-    names = schema.fieldNames()
+    names, arrow = schema.fieldNames(), to_arrow_schema(schema)
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from google.protobuf.message import DecodeError
 
         cls = _message_class(descriptor_set, message)
-        for pdf in batches:
+        for batch in batches:
             rows = []
-            for raw in pdf[col]:
+            for raw in batch.column(0).to_pylist():
                 try:
-                    m = cls.FromString(bytes(raw)) if raw is not None else None
+                    m = cls.FromString(raw) if raw is not None else None
                 except DecodeError:
                     m = None
-                rows.append([getattr(m, n) if m is not None else None for n in names])
-            yield pd.DataFrame(rows, columns=names).astype(
-                {f.name: ("Int64" if isinstance(f.dataType, (T.IntegerType, T.LongType)) else "object")
-                 for f in schema.fields if not isinstance(f.dataType, (T.DoubleType, T.FloatType))})
+                rows.append({n: getattr(m, n) for n in names} if m is not None else {})
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
-    return df.select(col).mapInPandas(decode, schema)
+    return df.select(col).mapInArrow(decode, schema)

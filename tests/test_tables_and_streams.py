@@ -164,6 +164,13 @@ def test_avro_round_trip_keeps_nulls_and_empty_text(spark):
     assert back.exceptAll(_people(spark)).count() == 0 and back.count() == 3
 
 
+def test_protobuf_keeps_large_integers_beside_nulls_and_nan(spark):
+    df = spark.createDataFrame([(9007199254740993, float("nan")), (None, 1.5)], "n bigint, x double").coalesce(1)
+    desc = proto_descriptor(df.schema, "Pair")
+    back = from_protobuf(to_protobuf(df, desc, "Pair"), "value", desc, "Pair", df.schema)
+    assert {(r["n"], str(r["x"])) for r in back.collect()} == {(9007199254740993, "nan"), (0, "1.5")}
+
+
 def test_protobuf_round_trip_uses_defaults_for_nulls(spark):
     desc = proto_descriptor(PERSON, "Person")
     msgs = to_protobuf(_people(spark), desc, "Person")
