@@ -4,8 +4,9 @@ Two sets with a Jaccard similarity of t must share an element among the first
 (1 - t) n + 1 of either, whatever one order both follow.  Documents that share
 such an element form a tile.  Within a tile, hashed bitmap signatures bound each
 overlap from above, and what stays possible is gathered into clusters.  A
-cluster is dealt into tiles of neighbouring size bands, where sorted arrays are
-intersected, unless the two documents are already linked through others.
+cluster is dealt into tiles of neighbouring size bands. There, bitmaps as wide
+as each text needs split it once more, and sorted arrays are intersected, unless
+the two documents are already linked through others.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from .components import connected_components
 from .groups import borders, whole_groups
 from .words import find_words, in_chunks
 
-BITS = 2048    # of the signatures that travel with a document
-TILE = 2048    # documents of one tile that a task compares at a time
+BITS = 2048        # of the signatures that travel with a document
+WIDEST = 1 << 18   # bits of the signature that a very long text has
+TILE = 2048        # documents of one tile that a task compares at a time
+SLOTS = 1 << 27        # of the bitmap of ids whose texts are read again
+DEALT = ["component", "band", "i", "j"]  # what names a tile of a cluster
 
 
 def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +63,21 @@ def signatures(hashes: np.ndarray, first: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(out, axis=1).view(np.uint64)
 
 
+def wide_signatures(hashes: np.ndarray, first: np.ndarray) -> list[bytes | None]:
+    """Bitmaps with four bits or more for each element, for sets that ``BITS`` are too few for."""
+    out: list[bytes | None] = [None] * (len(first) - 1)
+    for k in np.flatnonzero(np.diff(first) * 4 > BITS):
+        bits = min(1 << int(4 * (first[k + 1] - first[k]) - 1).bit_length(), WIDEST)
+        out[k] = signatures(hashes[first[k]:first[k + 1]], np.array([0, first[k + 1] - first[k]]), bits).tobytes()
+    return out
+
+
+def fold_signatures(marks: list[bytes]) -> np.ndarray:
+    """Bitmaps of several widths as rows of the least of these widths."""
+    words = min(map(len, marks)) // 8
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(m, np.uint64).reshape(-1, words)) for m in marks])
+
+
 def may_link(n: np.ndarray, marks: np.ndarray, m: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
     """False where sizes and bitmaps rule out a similarity of ``percent`` or more: each
     bit that one set lacks stands for an element that it lacks."""
@@ -151,7 +170,7 @@ def _common_ngrams(docs: DataFrame, size: int, share: float) -> tuple[np.ndarray
 
 
 def _nodes(docs: DataFrame, size: int, percent: int, share: float) -> DataFrame:
-    """One row for each distinct set: key, size, first elements in order of rarity, bitmap,
+    """One row for each distinct set: key, size, first elements in order of rarity, bitmaps,
     and the id of a document that has it."""
     shared = docs.sparkSession.sparkContext.broadcast(_common_ngrams(docs, size, share))
 
@@ -175,12 +194,13 @@ def _nodes(docs: DataFrame, size: int, percent: int, share: float) -> DataFrame:
                 out = pa.RecordBatch.from_arrays(
                     [pa.array(set_keys(hashes, first)), pa.array(n),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[head].view(np.int64))),
-                     pa.array([m.tobytes() for m in marks], pa.binary()), chunk["doc_id"]],
-                    ["node", "n", "head", "marks", "doc_id"])
+                     pa.array([m.tobytes() for m in marks], pa.binary()),
+                     pa.array(wide_signatures(hashes, first), pa.binary()), chunk["doc_id"]],
+                    ["node", "n", "head", "marks", "wide", "doc_id"])
                 yield out.filter(pa.array(n > 0))
 
     found = docs.select("doc_id", "text").mapInArrow(
-        run, "node long, n long, head array<long>, marks binary, doc_id long")
+        run, "node long, n long, head array<long>, marks binary, wide binary, doc_id long")
     return found.dropDuplicates(["node"])
 
 
@@ -228,33 +248,67 @@ def _clusters(nodes: DataFrame, percent: int) -> DataFrame:
                                 .sortWithinPartitions(*keys).mapInArrow(run, "a long, b long"))
 
 
-def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs of nodes whose similarity is high enough, enough to connect all such pairs."""
+def _dealt(clusters: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Clusters as tiles in which all pairs of similar size meet: ``DEALT``, ``node``, ``doc_id``, ``n``."""
     # Sizes of linked sets differ by less than one band, so each band meets the one below.
     # Without sets of its own, a band has no pair that the one below lacks.
     band = F.floor(F.log("n") / float(np.log(100 / percent))).cast("int")
-    members = (_clusters(nodes, percent).join(nodes.select("node", "n", "doc_id"), "node")
-               .select("node", "doc_id", "component", band.alias("own_band"), F.explode(F.array(band, band + 1)).alias("band")))
+    own = ["node", "doc_id", "n", "component", "band"]
+    members = (clusters.join(nodes.select("node", "n", "doc_id"), "node")
+               .select(*own[:-1], band.alias("own_band"), F.explode(F.array(band, band + 1)).alias("band")))
     sizes = (members.groupBy("component", "band")
              .agg(F.ceil(F.count("*") / (TILE // 2)).cast("int").alias("blocks"),
                   F.count("*").alias("sets"), F.max("own_band").alias("top"))
              .where("sets > 1 and top = band").select("component", "band", "blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    keys = ["component", "band", "i", "j"]
-    dealt = (members.join(sizes, ["component", "band"])
-             .select("node", "doc_id", "component", "band", own.alias("own"),
-                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("node", "doc_id", "component", "band",
-                     F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (members.join(sizes, ["component", "band"])
+            .select(*own, block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .select(*own, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+
+def _split_clusters(clusters: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The clusters that remain when long texts are compared by their wide bitmaps."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, DEALT, 1024):
+            node, n, marks = table["node"].to_numpy(), table["n"].to_numpy(), table["marks"].to_pylist()
+            links: list[tuple[int, int]] = []
+            cuts = borders(table, DEALT)
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                _spread(found := [], np.arange(b - a), n[a:b], fold_signatures(marks[a:b]), percent)
+                links += [(node[a + i], node[a + j]) for i, j in found]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    marks = nodes.select("node", F.coalesce("wide", "marks").alias("marks"))
+    return connected_components(_dealt(clusters, nodes, percent).drop("doc_id").join(marks, "node").repartition(*DEALT)
+                                .sortWithinPartitions(*DEALT).mapInArrow(run, "a long, b long"))
+
+
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose ``doc_id`` isn't among ``ids``, so that a join
+    needs not move their texts. The bitmap that tells them has ``SLOTS`` bits at any size."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    marked = (ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (docs.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(marked), "bucket")
+            .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns))
+
+
+def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of nodes whose similarity is high enough, enough to connect all such pairs."""
+    dealt = _dealt(_split_clusters(_clusters(nodes, percent), nodes, percent), nodes, percent).drop("n").checkpoint()
+    docs = _with_ids(docs.select("doc_id", "text"), dealt)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, keys, 1024):
+        for table in whole_groups(batches, DEALT, 1024):
             # Long texts gather in one cluster; only their sets are held together.
             sets = [ngram_sets(chunk["text"], size) for batch in table.to_batches() for chunk in in_chunks(batch, "text")]
             hashes = np.concatenate([h for h, _ in sets])
             first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f) for _, f in sets]))])
             found = set_keys(hashes, first)
-            node, cuts = table["node"].to_numpy(), borders(table, keys)
+            node, cuts = table["node"].to_numpy(), borders(table, DEALT)
             links = []
             for a, b in zip(cuts, cuts[1:], strict=False):
                 # Another text may have the same id; each set counts once.
@@ -268,8 +322,8 @@ def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFr
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return (docs.select("doc_id", "text").join(dealt, docs["doc_id"].eqNullSafe(dealt["doc_id"]))
-            .select(*keys, "node", "text").repartition(*keys).sortWithinPartitions(*keys)
+    return (docs.join(dealt, docs["doc_id"].eqNullSafe(dealt["doc_id"]))
+            .select(*DEALT, "node", "text").repartition(*DEALT).sortWithinPartitions(*DEALT)
             .mapInArrow(run, "a long, b long"))
 
 
