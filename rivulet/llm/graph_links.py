@@ -3,7 +3,8 @@
 Vectors are dealt into shards, and each shard becomes a hierarchical graph in
 which near vectors are neighbours.  All vectors search all shards by walking
 these graphs with a beam, many queries at a time.  An audit compares some
-queries with a full scan; the beam widens until the audit passes.
+queries with a full scan; the beam widens until the audit passes.  Equal vectors
+are one node that stands for all their rows.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from .components import connected_components, local_components
 from .vectors import matrix, usable, usable_vectors
 
-SHARD = "shard int, size int, ids binary, data binary, levels int, links binary"
+SHARD = "shard int, size int, ids binary, copies binary, data binary, levels int, links binary"
 NEIGHBOURS = 12  # links of a node in each layer
 _QUERIES = 512   # searched at a time
+_WIDEST = 128    # beam; where it isn't enough, a full scan is cheaper
+_BLOCK = 1 << 21  # pairs compared at a time in a full scan
 
 
 def _diverse(x: np.ndarray, base: np.ndarray, found: np.ndarray, sims: np.ndarray) -> np.ndarray:
@@ -127,77 +130,118 @@ def build_graph(x: np.ndarray) -> np.ndarray:
     return layers
 
 
-def similar_rows(x: np.ndarray, layers: np.ndarray, queries: np.ndarray, least: float,
-                 width: int = 16, recall: float = 0.99) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, row) with a similarity of ``least`` or more that the graph yields.
+class Tally:
+    """Links among the unit vectors ``x`` of a tile, added up block by block, so that a large
+    group of similar vectors never stands as a list of its pairs.
 
-    The beam doubles while every row in a query's beam is that similar, and for all
-    queries while an audit of some of them finds less than ``recall`` of what a
-    full scan finds.  A beam as wide as the shard is a full scan.
+    ``weight`` is the number of rows that each vector stands for. ``label`` names one vector
+    of each vector's component.
     """
-    audit = np.unique(np.linspace(0, len(queries) - 1, min(len(queries), 64)).astype(int))
-    truth = queries[audit] @ x.T >= least
-    todo, pairs = np.arange(len(queries)), []
-    while len(todo):
-        if 4 * width >= len(x):
-            for part in np.array_split(todo, -(-len(todo) // _QUERIES)):
-                q, r = np.nonzero(queries[part] @ x.T >= least)
-                pairs.append((part[q], r))
+
+    def __init__(self, x: np.ndarray, weight: np.ndarray, least: float):
+        self.x, self.weight, self.least = x, weight.astype(float), least
+        self.small = x.astype(np.float32)
+        self.scanned = np.zeros(len(x), bool)
+        self.own = np.zeros(len(x))      # rows that a scanned vector links to
+        self.passed = np.zeros(len(x))   # rows of scanned vectors that link to a vector
+        self.label = np.arange(len(x))
+
+    def connect(self, i: np.ndarray, j: np.ndarray) -> None:
+        """Merge the components of linked vectors."""
+        if len(i):
+            every = np.arange(len(self.x))
+            self.label = local_components(len(every), np.concatenate([every, i]), np.concatenate([self.label, j]))
+
+    def scan(self, nodes: np.ndarray, rows: slice) -> np.ndarray:
+        """Compare vectors with all others of ``rows``; how many of them each links to."""
+        found = np.zeros(len(nodes), np.int64)
+        step = max(1, _BLOCK // max(1, rows.stop - rows.start))
+        for k in range(0, len(nodes), step):
+            part = nodes[k:k + step]
+            near = self.x[part] @ self.x[rows].T >= self.least
+            itself = np.flatnonzero((part >= rows.start) & (part < rows.stop))
+            near[itself, part[itself] - rows.start] = False
+            self.own[part] += near @ self.weight[rows]
+            self.passed[rows] += self.weight[part] @ near
+            found[k:k + step] = near.sum(1)
+            i, j = np.nonzero(near & (self.label[part][:, None] != self.label[rows]))
+            self.connect(part[i], j + rows.start)
+        self.scanned[nodes] = True
+        return found
+
+    def add(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Add possible links, found by walking, that no scan has counted; the number of rows
+        that each vector links to in all."""
+        new = ~self.scanned[i] & ~self.scanned[j]
+        keys = np.unique(np.minimum(i, j)[new] * len(self.x) + np.maximum(i, j)[new])
+        i, j = np.divmod(keys, len(self.x))
+        good = np.concatenate([np.empty(0, bool), *(
+            np.einsum("nd,nd->n", self.x[i[k:k + 65536]], self.x[j[k:k + 65536]]) >= self.least
+            for k in range(0, len(i), 65536))])
+        i, j = i[good], j[good]
+        self.connect(i, j)
+        walked = (np.bincount(i, self.weight[j], len(self.x)) + np.bincount(j, self.weight[i], len(self.x)))
+        return (np.where(self.scanned, self.own, self.passed) + walked).astype(np.int64)
+
+
+def walk_links(tally: Tally, nodes: np.ndarray, rows: slice, layers: np.ndarray, width: int = 16,
+               recall: float = 0.99) -> tuple[np.ndarray, np.ndarray]:
+    """Possible links between ``nodes`` and ``rows``, whose graph is ``layers``.
+
+    First some nodes are scanned in full. The beam doubles until walks from these nodes
+    find ``recall`` of their links. Then the
+    others walk. Those whose beam holds nothing but links may have more and are scanned.
+    """
+    slack, x = tally.least - 1e-5, tally.small[rows]
+
+    def walk(part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        queries = tally.small[part]
+        found, sims = beam_search(x, layers[0], queries, _descend(x, layers, queries), width)
+        near = sims >= slack
+        return found + rows.start, near & (found + rows.start != part[:, None]), near.all(1)
+
+    none = np.empty(0, np.int64)
+    nodes = np.random.default_rng(7).permutation(nodes)
+    audit, rest = nodes[:64], nodes[64:]
+    wanted = tally.scan(audit, rows)
+    while len(rest):
+        if width > _WIDEST or 4 * width >= len(x):
+            tally.scan(rest, rows)
+            break
+        _, near, full = walk(audit)
+        if near[~full].sum() >= recall * wanted[~full].sum():
             break
-        hits, full = [], []
-        for part in np.array_split(todo, -(-len(todo) // _QUERIES)):
-            found, sims = beam_search(x, layers[0], queries[part], _descend(x, layers, queries[part]), width)
-            near = sims >= least
-            saturated = near.all(1)
-            full.append(part[saturated])
-            q, r = np.nonzero(near & ~saturated[:, None])
-            hits.append((part[q], found[q, r]))
-        q, r = (np.concatenate(v) for v in zip(*hits, strict=True))
-        full = np.concatenate(full)
-        checked = np.isin(audit, todo) & ~np.isin(audit, full)
-        wanted = truth[checked].sum()
-        if wanted and np.isin(q, audit[checked]).sum() < recall * wanted:
-            width *= 2
-            continue
-        pairs.append((q, r))
-        todo, width = full, width * 2
-    if not pairs:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        width *= 2
+    rest, pairs = rest[~tally.scanned[rest]], [(none, none)]
+    for k in range(0, len(rest), _QUERIES):
+        part = rest[k:k + _QUERIES]
+        found, near, full = walk(part)
+        tally.scan(part[full], rows)
+        q, r = np.nonzero(near & ~full[:, None])
+        pairs.append((part[q], found[q, r].astype(np.int64)))
     q, r = (np.concatenate(v) for v in zip(*pairs, strict=True))
-    return q, r.astype(np.int64)
-
-
-def _tile_links(a: tuple, b: tuple, same: bool, least: float) -> pd.DataFrame:
-    """Links between two shards (ids, vectors, graph), searched from both sides and
-    verified in double precision: each linked vector with its number of links and
-    one vector of its component in this tile."""
-    (ids_a, x, graph_a), (ids_b, y, graph_b) = a, b
-    unit_x, unit_y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y))
-    small_x, small_y = unit_x.astype(np.float32), unit_y.astype(np.float32)
-    slack = least - 1e-5
-    q, r = similar_rows(small_y, graph_b, small_x, slack)
-    keys = q * len(y) + r
+    return q, r
+
+
+def tile_links(a: tuple, b: tuple, same: bool, least: float) -> pd.DataFrame:
+    """Links between two shards (ids, rows that each vector stands for, vectors, graph),
+    searched from both sides and verified in double precision: each linked vector with the
+    number of rows it links to and one vector of its component in this tile."""
+    ids, weight, x = a[:3] if same else (np.concatenate(v) for v in zip(a[:3], b[:3], strict=True))
+    tally = Tally(x / np.linalg.norm(x, axis=1, keepdims=True), weight, least)
+    every, cut = np.arange(len(ids)), len(a[0])
     if same:
-        keys = np.concatenate([keys, r * len(y) + q])
+        i, j = walk_links(tally, every, slice(0, cut), a[3])
     else:
-        r, q = similar_rows(small_x, graph_a, small_y, slack)
-        keys = np.concatenate([keys, q * len(y) + r])
-    i, j = np.divmod(np.unique(keys), len(y))
-    if same:
-        i, j = i[i < j], j[i < j]
-    good = np.concatenate([np.empty(0, bool), *(
-        np.einsum("nd,nd->n", unit_x[i[k:k + 65536]], unit_y[j[k:k + 65536]]) >= least
-        for k in range(0, len(i), 65536))])
-    i, j = i[good], j[good]
-    ids = ids_a if same else np.concatenate([ids_a, ids_b])
-    j = j if same else j + len(ids_a)
-    counts = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
-    root = local_components(len(ids), i, j)
+        i, j = (np.concatenate(v) for v in zip(
+            walk_links(tally, every[:cut], slice(cut, len(ids)), b[3]),
+            walk_links(tally, every[cut:], slice(0, cut), a[3]), strict=True))
+    counts = tally.add(i, j)
     linked = counts > 0
-    return pd.DataFrame({"vec_id": ids[linked], "n_links": counts[linked], "other": ids[root[linked]]})
+    return pd.DataFrame({"vec_id": ids[linked], "n_links": counts[linked], "other": ids[tally.label[linked]]})
 
 
-def link_vectors(table: DataFrame, least: float = 0.95, shards: int = 8) -> DataFrame:
+def link_vectors(table: DataFrame, least: float = 0.95, shards: int = 8, shard_bytes: int = 1 << 24) -> DataFrame:
     """Components of vectors (``vec_id``, ``embedding``) whose cosine, in double
     precision, is ``least`` or more.
 
@@ -207,29 +251,37 @@ def link_vectors(table: DataFrame, least: float = 0.95, shards: int = 8) -> Data
     non-finite components link with nothing; rows with one id count once;
     vectors of different length don't link; other columns are ignored.
 
-    Each pair of shards is one task, which holds both: choose ``shards`` so that
-    two fit into a worker's memory.
+    Each pair of shards is one task, which holds both. There are at least ``shards``,
+    and as many as keep the vectors of one to about ``shard_bytes``.
     """
-    vectors = usable_vectors(table).withColumn(
-        "shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+    rows = usable_vectors(table)
+    vector = ["size", "hash", "hash2"]  # 128 bits tell vectors apart
+    named = rows.select("vec_id", F.size("embedding").alias("size"), F.xxhash64("embedding").alias("hash"),
+                        F.xxhash64(F.lit(1), "embedding").alias("hash2"))
+    distinct = named.groupBy(vector).agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).checkpoint()
+    numbers = distinct.agg(F.sum("size")).first()[0] or 0
+    shards = max(shards, -(-8 * numbers // shard_bytes))
+    vectors = (rows.join(distinct.select(F.col("first").alias("vec_id"), "copies"), "vec_id")
+               .withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")))
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.iloc[np.random.default_rng(5).permutation(np.argsort(rows.vec_id.to_numpy()))]
         x = matrix(rows.embedding)
         graph = build_graph((x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32))
         return pd.DataFrame({"shard": [rows.shard.iloc[0]], "size": [x.shape[1]],
-                             "ids": [rows.vec_id.to_numpy("<i8").tobytes()], "data": [x.tobytes()],
+                             "ids": [rows.vec_id.to_numpy("<i8").tobytes()],
+                             "copies": [rows.copies.to_numpy("<i8").tobytes()], "data": [x.tobytes()],
                              "levels": [len(graph)], "links": [graph.tobytes()]})
 
     graphs = (vectors.groupBy("shard", F.size("embedding").alias("size")).applyInPandas(build, SHARD)
               .checkpoint())
-    left = graphs.select("size", F.struct("shard", "ids", "data", "levels", "links").alias("a"),
-                         F.explode(F.sequence("shard", F.lit(shards - 1))).alias("shard"))
-    right = graphs.select("size", "shard", F.struct("shard", "ids", "data", "levels", "links").alias("b"))
+    whole = F.struct("shard", "ids", "copies", "data", "levels", "links")
+    left = graphs.select("size", whole.alias("a"), F.explode(F.sequence("shard", F.lit(shards - 1))).alias("shard"))
+    right = graphs.select("size", "shard", whole.alias("b"))
 
     def opened(shard: dict) -> tuple:
         ids = np.frombuffer(shard["ids"], "<i8")
-        return (ids, np.frombuffer(shard["data"]).reshape(len(ids), -1),
+        return (ids, np.frombuffer(shard["copies"], "<i8"), np.frombuffer(shard["data"]).reshape(len(ids), -1),
                 np.frombuffer(shard["links"], np.int32).reshape(shard["levels"], len(ids), -1))
 
     def search(batches: Iterator) -> Iterator:
@@ -239,15 +291,18 @@ def link_vectors(table: DataFrame, least: float = 0.95, shards: int = 8) -> Data
             for k in range(batch.num_rows):
                 a, b = batch["a"][k].as_py(), batch["b"][k].as_py()
                 yield pa.RecordBatch.from_pandas(
-                    _tile_links(opened(a), opened(b), a["shard"] == b["shard"], least), preserve_index=False)
+                    tile_links(opened(a), opened(b), a["shard"] == b["shard"], least), preserve_index=False)
 
     pairs = left.join(right, ["size", "shard"]).select("a", "b").repartition(shards * (shards + 1) // 2)
     found = pairs.mapInArrow(search, "vec_id long, n_links long, other long").checkpoint()
-    links = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    parts = connected_components(found.select("vec_id", "other")).withColumnRenamed("node", "vec_id")
-    named = table.select("vec_id", usable(F.col("embedding")).alias("usable"))
-    own = F.when(F.col("usable"), F.col("component"))
-    return (named.join(links, "vec_id", "left").join(parts, "vec_id", "left")
-            .select("vec_id", F.coalesce(F.when(F.col("usable"), F.col("n_links")), F.lit(0)).alias("n_links"),
-                    F.coalesce(own, F.col("vec_id")).alias("component_id"))
+    links = found.groupBy(F.col("vec_id").alias("first")).agg(F.sum("n_links").alias("n_links"))
+    parts = connected_components(found.select("vec_id", "other")).withColumnRenamed("node", "first")
+    groups = (distinct.join(links, "first", "left").join(parts, "first", "left")
+              .select(*vector, (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                      F.coalesce("component", "first").alias("component")))
+    members = named.join(groups, vector).select("vec_id", "n_links", "component")
+    own = F.col("usable")
+    return (table.select("vec_id", usable(F.col("embedding")).alias("usable")).join(members, "vec_id", "left")
+            .select("vec_id", F.coalesce(F.when(own, F.col("n_links")), F.lit(0)).alias("n_links"),
+                    F.coalesce(F.when(own, F.col("component")), F.col("vec_id")).alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from rivulet.llm.components import connected_components
-from rivulet.llm.graph_links import link_vectors
+from rivulet.llm.graph_links import link_vectors, tile_links
 from rivulet.llm.neighbours import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, score string, block int"
@@ -60,6 +61,32 @@ def test_links_equal_all_pairs(spark, vectors, made_up):
     assert link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_links_with_many_copies_and_small_shards(spark):
+    """Vectors made up for this test: a third are one vector, a third are near it."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(600, 16))
+    x[:200] = x[0]
+    x[200:400] = x[0] + rng.normal(size=(200, 16)) * 0.05
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in link_vectors(table, shards=1, shard_bytes=20_000).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    assert [found[i].n_links for i in range(600)] == (near.sum(1) - 1).tolist()
+    assert {found[i].component_id for i in range(400)} == {0}
+
+
+def test_a_large_group_is_not_held_as_pairs():
+    rng = np.random.default_rng(5)
+    x = 1 + rng.normal(size=(5000, 8)) * 0.01
+    shard = np.arange(5000), np.ones(5000, int), x, np.full((1, 5000, 24), -1, np.int32)
+    tracemalloc.start()
+    found = tile_links(shard, shard, True, 0.95)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found.n_links == 4999).all() and set(found.other) == {0}
+    assert peak < 5000 * 5000 / 2 * 8  # one number for each pair
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
