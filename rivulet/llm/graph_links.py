@@ -185,11 +185,12 @@ class Tally:
 
 
 def walk_links(tally: Tally, nodes: np.ndarray, rows: slice, layers: np.ndarray, width: int = 16,
-               recall: float = 0.99) -> tuple[np.ndarray, np.ndarray]:
+               recall: float = 0.99, audited: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Possible links between ``nodes`` and ``rows``, whose graph is ``layers``.
 
-    First some nodes are scanned in full. The beam doubles until walks from these nodes
-    find ``recall`` of their links. Then the
+    First nodes are scanned in full, in random order, until they have ``audited`` links that
+    a beam has room for; where links are too rare for that, all nodes are scanned. The
+    beam doubles until walks from these nodes find ``recall`` of their links. Then the
     others walk. Those whose beam holds nothing but links may have more and are scanned.
     """
     slack, x = tally.least - 1e-5, tally.small[rows]
@@ -202,8 +203,11 @@ def walk_links(tally: Tally, nodes: np.ndarray, rows: slice, layers: np.ndarray,
 
     none = np.empty(0, np.int64)
     nodes = np.random.default_rng(7).permutation(nodes)
-    audit, rest = nodes[:64], nodes[64:]
-    wanted = tally.scan(audit, rows)
+    wanted, done = none, 0
+    while done < len(nodes) and wanted[wanted < width - 1].sum() < audited:
+        wanted = np.concatenate([wanted, tally.scan(nodes[done:done + 128], rows)])
+        done += 128
+    audit, rest = nodes[:done], nodes[done:]
     while len(rest):
         if width > _WIDEST or 4 * width >= len(x):
             tally.scan(rest, rows)

@@ -87,6 +87,17 @@ def test_a_large_group_is_not_held_as_pairs():
     assert peak < 5000 * 5000 / 2 * 8  # one number for each pair
 
 
+def test_rare_links_are_found_where_the_graph_misses_them():
+    """Two shards share three near copies, and their graphs lead nowhere."""
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(4000, 32))
+    x[[2500, 3100, 3990]] = x[[7, 900, 1500]] + 0.001
+    broken = np.full((1, 2000, 24), -1, np.int32)
+    one, two = ((np.arange(k, k + 2000), np.ones(2000, int), x[k:k + 2000], broken) for k in (0, 2000))
+    found = tile_links(one, two, False, 0.95)
+    assert dict(zip(found.vec_id, found.n_links, strict=True)) == dict.fromkeys([7, 900, 1500, 2500, 3100, 3990], 1)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
