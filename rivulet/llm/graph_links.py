@@ -2,9 +2,9 @@
 
 Vectors are dealt into shards, and each shard becomes a hierarchical graph in
 which near vectors are neighbours.  All vectors search all shards by walking
-these graphs with a beam, many queries at a time.  An audit compares some
-queries with a full scan; the beam widens until the audit passes.  Equal vectors
-are one node that stands for all their rows.
+these graphs with a beam, many queries at a time.  An audit searches for vectors
+that are moved to the edge of being a link; the beam widens until it finds them.
+Equal vectors are one node that stands for all their rows.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ SHARD = "shard int, size int, ids binary, copies binary, data binary, levels int
 NEIGHBOURS = 12  # links of a node in each layer
 _QUERIES = 512   # searched at a time
 _WIDEST = 128    # beam; where it isn't enough, a full scan is cheaper
-_BLOCK = 1 << 21  # pairs compared at a time in a full scan
+_BLOCK = 1 << 19  # pairs compared at a time in a full scan
 
 
 def _diverse(x: np.ndarray, base: np.ndarray, found: np.ndarray, sims: np.ndarray) -> np.ndarray:
@@ -184,45 +184,54 @@ class Tally:
         return (np.where(self.scanned, self.own, self.passed) + walked).astype(np.int64)
 
 
-def walk_links(tally: Tally, nodes: np.ndarray, rows: slice, layers: np.ndarray, width: int = 16,
-               recall: float = 0.99, audited: int = 200) -> tuple[np.ndarray, np.ndarray]:
+def _audit_queries(x: np.ndarray, nodes: np.ndarray, least: float) -> np.ndarray:
+    """For each of ``nodes`` a unit vector in a random direction from it, whose cosine with it
+    is hardly more than ``least``: the hardest link that a walk has to find."""
+    base = x[nodes]
+    side = np.random.default_rng(11).normal(size=base.shape).astype(np.float32)
+    side -= (side * base).sum(1, keepdims=True) * base
+    side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-9)
+    cosine = min(1.0, least + 0.02 * (1 - least))
+    return (cosine * base + np.sqrt(1 - cosine ** 2) * side).astype(np.float32)
+
+
+def walk_links(tally: Tally, nodes: np.ndarray, rows: slice, layers: np.ndarray, width: int = 8,
+               recall: float = 0.9, audited: int = 256) -> tuple[np.ndarray, np.ndarray]:
     """Possible links between ``nodes`` and ``rows``, whose graph is ``layers``.
 
-    First nodes are scanned in full, in random order, until they have ``audited`` links that
-    a beam has room for; where links are too rare for that, all nodes are scanned. The
-    beam doubles until walks from these nodes find ``recall`` of their links. Then the
-    others walk. Those whose beam holds nothing but links may have more and are scanned.
+    First the graph is audited: ``audited`` of its vectors are moved until they are hardly a link
+    any more, and searched for. The beam doubles until ``recall`` of them are found; links are
+    searched from both ends, which squares the share that is missed. Where no beam suffices,
+    all nodes are compared in full. A walk whose beam holds nothing but links may have more and
+    is repeated with a wider one; the last resort is a full comparison, too.
     """
     slack, x = tally.least - 1e-5, tally.small[rows]
 
-    def walk(part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        queries = tally.small[part]
-        found, sims = beam_search(x, layers[0], queries, _descend(x, layers, queries), width)
-        near = sims >= slack
-        return found + rows.start, near & (found + rows.start != part[:, None]), near.all(1)
-
-    none = np.empty(0, np.int64)
-    nodes = np.random.default_rng(7).permutation(nodes)
-    wanted, done = none, 0
-    while done < len(nodes) and wanted[wanted < width - 1].sum() < audited:
-        wanted = np.concatenate([wanted, tally.scan(nodes[done:done + 128], rows)])
-        done += 128
-    audit, rest = nodes[:done], nodes[done:]
-    while len(rest):
-        if width > _WIDEST or 4 * width >= len(x):
-            tally.scan(rest, rows)
-            break
-        _, near, full = walk(audit)
-        if near[~full].sum() >= recall * wanted[~full].sum():
+    def walk(queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        return beam_search(x, layers[0], queries, _descend(x, layers, queries), width)
+
+    targets = np.random.default_rng(7).permutation(len(x))[:audited]
+    queries = _audit_queries(x, targets, tally.least)
+    while width <= _WIDEST and 4 * width < len(x):
+        found, sims = walk(queries, width)
+        good = (found == targets[:, None]).any(1) | (sims >= slack).all(1)
+        if good.mean() >= recall:
             break
         width *= 2
-    rest, pairs = rest[~tally.scanned[rest]], [(none, none)]
-    for k in range(0, len(rest), _QUERIES):
-        part = rest[k:k + _QUERIES]
-        found, near, full = walk(part)
-        tally.scan(part[full], rows)
-        q, r = np.nonzero(near & ~full[:, None])
-        pairs.append((part[q], found[q, r].astype(np.int64)))
+    pairs = [(np.empty(0, np.int64),) * 2]
+    waiting = nodes
+    while width <= _WIDEST and 4 * width < len(x) and len(waiting):
+        full = [np.empty(0, np.int64)]
+        for k in range(0, len(waiting), _QUERIES):
+            part = waiting[k:k + _QUERIES]
+            found, sims = walk(tally.small[part], width)
+            near, found = sims >= slack, found + rows.start
+            more = near.all(1)
+            full.append(part[more])
+            q, r = np.nonzero(near & ~more[:, None] & (found != part[:, None]))
+            pairs.append((part[q], found[q, r].astype(np.int64)))
+        waiting, width = np.concatenate(full), 4 * width
+    tally.scan(waiting, rows)
     q, r = (np.concatenate(v) for v in zip(*pairs, strict=True))
     return q, r
 
@@ -245,7 +254,7 @@ def tile_links(a: tuple, b: tuple, same: bool, least: float) -> pd.DataFrame:
     return pd.DataFrame({"vec_id": ids[linked], "n_links": counts[linked], "other": ids[tally.label[linked]]})
 
 
-def link_vectors(table: DataFrame, least: float = 0.95, shards: int = 8, shard_bytes: int = 1 << 24) -> DataFrame:
+def link_vectors(table: DataFrame, least: float = 0.95, shards: int = 4, shard_bytes: int = 1 << 24) -> DataFrame:
     """Components of vectors (``vec_id``, ``embedding``) whose cosine, in double
     precision, is ``least`` or more.
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from rivulet.llm.components import connected_components
-from rivulet.llm.graph_links import link_vectors, tile_links
+from rivulet.llm.graph_links import Tally, build_graph, link_vectors, tile_links, walk_links
 from rivulet.llm.neighbours import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, score string, block int"
@@ -98,6 +98,20 @@ def test_rare_links_are_found_where_the_graph_misses_them():
     assert dict(zip(found.vec_id, found.n_links, strict=True)) == dict.fromkeys([7, 900, 1500, 2500, 3100, 3990], 1)
 
 
+def test_most_vectors_walk_and_find_their_links():
+    """Vectors made up for this test: 2 % have one near copy, so that links are rare."""
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(6000, 32))
+    x[5880:] = x[:120] + rng.normal(size=(120, 32)) * 0.2
+    x = rng.permutation(x / np.linalg.norm(x, axis=1, keepdims=True))
+    tally = Tally(x, np.ones(len(x)), 0.95)
+    counts = tally.add(*walk_links(tally, np.arange(6000), slice(0, 6000), build_graph(x.astype(np.float32))))
+    near = (x @ x.T >= 0.95).sum(1) - 1
+    assert near.sum() > 100 and (counts <= near).all()
+    assert counts.sum() >= 0.97 * near.sum()
+    assert tally.scanned.mean() < 0.01
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
