@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -25,8 +26,12 @@ from .words import Words, find_words, in_chunks, mix
 
 SLOTS = 28         # the bitmap has two to this power of slots
 _SEGMENT = 20      # slots in one row while it is made, as a power of two
+_TASKS = 256       # input tasks whose slots are drawn into bitmaps together
+_CHUNK = 1 << 20   # bytes of text hashed at a time
 _LAST = np.iinfo(np.int64).max  # stands for a null doc_id: such documents come last
-HITS = "bucket int, doc_id long, mark int, places binary, hashes binary"
+# Neighbouring windows of one text; ``mark`` tells texts with the same id apart.
+RUN = np.dtype([("doc", "<i8"), ("mark", "<i4"), ("first", "<i4"), ("length", "<i4")])
+HITS = "bucket int, runs binary, hashes binary"
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -44,9 +49,10 @@ def _block_bitmaps(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray,
     """Slots that reference blocks take at least once and at least twice, as bits, and the
     number of words in the corpus."""
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = TaskContext.get().partitionId() // _TASKS
         for batch in batches:
             found, n = [np.empty(0, np.int64)], 0
-            for chunk in in_chunks(batch, "text"):
+            for chunk in in_chunks(batch, "text", _CHUNK):
                 words = find_words(chunk["text"])
                 _, hashes, fixed = _blocks(words, size)
                 found.append(_slots(hashes[fixed]))
@@ -56,17 +62,30 @@ def _block_bitmaps(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray,
             low = (slots & (1 << _SEGMENT) - 1).astype(np.uint32)
             parts = [(k, low[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k for k, _ in parts] + [-1], pa.int32()),
+                [pa.array([k for k, _ in parts] + [-1], pa.int32()), pa.array([group] * (len(parts) + 1), pa.int32()),
                  pa.array([p for _, p in parts] + [b""], pa.binary()),
-                 pa.array([0] * len(parts) + [n], pa.int64())], ["segment", "slots", "words"])
+                 pa.array([0] * len(parts) + [n], pa.int64())], ["segment", "tasks", "slots", "words"])
 
-    def join(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = np.bincount(np.frombuffer(b"".join(rows.slots), np.uint32), minlength=1 << _SEGMENT)
+    def draw(rows: pd.DataFrame) -> pd.DataFrame:
+        """The slots that some input tasks found in a segment, as bits."""
+        counts = np.zeros(1 << _SEGMENT, np.int64)
+        for slots in rows.slots:
+            counts += np.bincount(np.frombuffer(slots, np.uint32), minlength=1 << _SEGMENT)
         return pd.DataFrame({"segment": rows.segment.iloc[:1], "once": [np.packbits(counts > 0).tobytes()],
                              "twice": [np.packbits(counts > 1).tobytes()], "words": [rows.words.sum()]})
 
-    rows = (docs.select("text").mapInArrow(mark, "segment int, slots binary, words long")
-            .groupBy("segment").applyInPandas(join, "segment int, once binary, twice binary, words long"))
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        once, twice = (np.zeros(1 << _SEGMENT - 3, np.uint8) for _ in range(2))
+        for more, again in zip(rows.once, rows.twice, strict=True):
+            more, again = (np.frombuffer(b, np.uint8) for b in (more, again))
+            twice |= again | once & more
+            once |= more
+        return pd.DataFrame({"segment": rows.segment.iloc[:1], "once": [once.tobytes()],
+                             "twice": [twice.tobytes()], "words": [rows.words.sum()]})
+
+    bits = "segment int, once binary, twice binary, words long"
+    rows = (docs.select("text").mapInArrow(mark, "segment int, tasks int, slots binary, words long")
+            .groupBy("segment", "tasks").applyInPandas(draw, bits).groupBy("segment").applyInPandas(join, bits))
     once, twice = (np.zeros(1 << SLOTS - 3, np.uint8) for _ in range(2))
     words, width = 0, 1 << _SEGMENT - 3
     # As many rows as the bitmap has segments, however large the corpus.
@@ -83,8 +102,10 @@ def _taken(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bitmap[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _candidates(words: Words, window: int, once: np.ndarray, twice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Windows that hold a block found elsewhere: first word and hash."""
+def _candidates(words: Words, window: int, once: np.ndarray,
+                twice: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows that hold a block found elsewhere: first word, hash, and the least hash of
+    their blocks, which neighbouring windows often share."""
     size = (window + 1) // 2
     at, hashes, fixed = _blocks(words, size)
     slots = _slots(hashes)
@@ -95,7 +116,43 @@ def _candidates(words: Words, window: int, once: np.ndarray, twice: np.ndarray)
     sums = np.cumsum(sums)
     starts, whole = words.windows(window)
     near = sums[starts + window - size + 1] > sums[starts]
-    return starts[near], whole[near]
+    starts, whole = starts[near], whole[near]
+    block = np.zeros(len(words.hashes), np.uint64)
+    block[at] = hashes
+    least = block[starts]
+    for k in range(1, window - size + 1):
+        np.minimum(least, block[starts + k], out=least)
+    return starts, whole, least
+
+
+def _packed(bucket: np.ndarray, doc: np.ndarray, mark: np.ndarray, place: np.ndarray,
+            hashes: np.ndarray | None = None) -> pa.RecordBatch:
+    """Windows as one row for each bucket: its runs, and the hashes if there are any."""
+    order = np.lexsort((place, mark, doc, bucket))
+    bucket, doc, mark, place = bucket[order], doc[order], mark[order], place[order]
+    new = np.ones(len(order), bool)
+    new[1:] = ((bucket[1:] != bucket[:-1]) | (doc[1:] != doc[:-1]) | (mark[1:] != mark[:-1])
+               | (place[1:] != place[:-1] + 1))
+    at = np.flatnonzero(new)
+    runs = np.empty(len(at), RUN)
+    runs["doc"], runs["mark"], runs["first"] = doc[at], mark[at], place[at]
+    runs["length"] = np.diff(at, append=len(order))
+    named = bucket[at]
+    cuts = np.flatnonzero(np.diff(named, prepend=-1, append=-1)) if len(at) else np.zeros(1, int)
+    spans = list(zip(cuts, cuts[1:], strict=False))
+    ends = np.append(at, len(order))
+    sorted_ = None if hashes is None else hashes[order]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(named[cuts[:-1]].astype(np.int32)), pa.array([runs[a:b].tobytes() for a, b in spans], pa.binary()),
+         pa.array([None if sorted_ is None else sorted_[ends[a]:ends[b]].tobytes() for a, b in spans], pa.binary())],
+        ["bucket", "runs", "hashes"])
+
+
+def _opened(rows: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, mark and place of each window of packed rows."""
+    runs = np.frombuffer(b"".join(rows.to_pylist()), RUN)
+    owner = np.repeat(np.arange(len(runs)), runs["length"])
+    return runs["doc"][owner], runs["mark"][owner], expand(runs["first"].astype(np.int64), runs["length"])
 
 
 def _repeated(doc: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,61 +169,55 @@ def _repeated(doc: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _repeat_places(docs: DataFrame, window: int) -> DataFrame:
-    """The windows to remove: ``doc_id``, ``mark`` of the text, ``places`` (first words)."""
+    """The windows to remove: ``doc_id``, ``mark`` of the text, ``places`` (first window and
+    number of windows of each run)."""
     once, twice, total = _block_bitmaps(docs, (window + 1) // 2)
     shared = docs.sparkSession.sparkContext.broadcast((once, twice))  # of fixed size
     buckets = max(8, total // 1_000_000)
 
-    def rows(bucket, doc, mark, owner, place, hashes=None) -> list[tuple]:
-        """One row for each bucket and document of windows sorted by both."""
-        cuts = np.flatnonzero(np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1]), [True]]))
-        if not len(owner):
-            return []
-        place = place.astype(np.int32)
-        return [(int(bucket[a]), int(doc[owner[a]]), int(mark[owner[a]]), place[a:b].tobytes(),
-                 None if hashes is None else hashes[a:b].tobytes()) for a, b in zip(cuts, cuts[1:], strict=False)]
-
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = shared.value
         for batch in batches:
-            for chunk in in_chunks(batch, "text", 8 << 20):
+            parts, at_row = [], 0
+            for chunk in in_chunks(batch, "text", _CHUNK):
                 words = find_words(chunk["text"])
-                at, hashes = _candidates(words, window, once, twice)
+                at, hashes, least = _candidates(words, window, once, twice)
                 owner = words.owner[at]
-                place = at - words.first[owner]
-                doc, mark = chunk["doc_id"].to_numpy(), chunk["mark"].to_numpy()
-                # What this batch can tell alone goes no further than to its document.
-                again, first = _repeated(doc[owner], hashes)
-                known = rows((doc[owner[again]] % buckets).astype(np.int64), doc, mark, owner[again], place[again])
-                o, p, h = owner[first], place[first], hashes[first]
-                bucket = (h % np.uint64(buckets)).astype(np.int64)
-                order = np.lexsort((p, o, bucket))
-                known += rows(bucket[order], doc, mark, o[order], p[order], h[order])
-                yield _batch(known)
+                parts.append((owner + at_row, (at - words.first[owner]).astype(np.int32), hashes,
+                              (mix(least) % np.uint64(buckets)).astype(np.int64)))
+                at_row += chunk.num_rows
+            if not parts:
+                continue
+            owner, place, hashes, bucket = (np.concatenate(v) for v in zip(*parts, strict=True))
+            doc, mark = batch["doc_id"].to_numpy()[owner], batch["mark"].to_numpy()[owner]
+            # What this batch can tell alone goes no further than to its document.
+            again, first = _repeated(doc, hashes)
+            yield _packed(doc[again] % buckets, doc[again], mark[again], place[again])
+            yield _packed(bucket[first], doc[first], mark[first], place[first], hashes[first])
 
     def settle(table: pa.Table) -> pa.Table:
-        """The windows of one bucket of hashes from all batches."""
+        """The windows of one bucket from all batches; repeats go on to their document's bucket."""
         open_ = pc.is_valid(table["hashes"])
         known, rest = table.filter(pc.invert(open_)), table.filter(open_)
-        hashes = np.frombuffer(b"".join(rest["hashes"].to_pylist()), np.uint64)
-        place = np.frombuffer(b"".join(rest["places"].to_pylist()), np.int32)
-        counts = pc.binary_length(rest["places"]).to_numpy() // 4
-        owner = np.repeat(np.arange(rest.num_rows), counts)
-        doc, mark = rest["doc_id"].to_numpy(), rest["mark"].to_numpy()
-        again, _ = _repeated(doc[owner], hashes)
-        found = _batch(rows(np.zeros(again.sum(), np.int64), doc, mark, owner[again], place[again]))
-        return pa.concat_tables([t.select(["doc_id", "mark", "places"]) for t in
-                                 (known, pa.Table.from_batches([found]).cast(known.schema))])
+        doc, mark, place = _opened(rest["runs"])
+        again, _ = _repeated(doc, np.frombuffer(b"".join(rest["hashes"].to_pylist()), np.uint64))
+        found = pa.Table.from_batches([_packed(doc[again] % buckets, doc[again], mark[again], place[again])])
+        return pa.concat_tables([known.cast(found.schema), found]).select(["bucket", "runs"])
+
+    def gather(table: pa.Table) -> pa.Table:
+        """The runs of one bucket, a row for each document."""
+        runs = np.sort(np.frombuffer(b"".join(table["runs"].to_pylist()), RUN), order=["doc", "mark"])
+        new = np.ones(len(runs) + 1, bool)
+        new[1:-1] = (runs["doc"][1:] != runs["doc"][:-1]) | (runs["mark"][1:] != runs["mark"][:-1])
+        cuts = np.flatnonzero(new)
+        places = np.stack([runs["first"], runs["length"]], 1)
+        return pa.table({"doc_id": runs["doc"][cuts[:-1]], "mark": runs["mark"][cuts[:-1]],
+                         "places": pa.array([places[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)],
+                                            pa.binary())})
 
     return (docs.mapInArrow(probe, HITS).repartition(buckets, "bucket").groupBy("bucket")
-            .applyInArrow(settle, "doc_id long, mark int, places binary"))
-
-
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = {"bucket": pa.int32(), "doc_id": pa.int64(), "mark": pa.int32(), "places": pa.binary(),
-             "hashes": pa.binary()}
-    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds.values())],
-                                      list(kinds))
+            .applyInArrow(settle, "bucket int, runs binary").repartition(buckets, "bucket").groupBy("bucket")
+            .applyInArrow(gather, "doc_id long, mark int, places binary"))
 
 
 def _kept_texts(words: Words, keep: np.ndarray) -> pa.Array:
@@ -193,26 +244,28 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     other columns.  Words are runs of characters
     other than ASCII white space; runs are judged on the input.  Null and empty
     texts have no words.  Rows with a null id count as the last documents, rows
-    with one id don't remove each other's words.
+    with one id don't remove each other's words.  An empty table gives no rows,
+    and other columns may have any name.
 
     The bitmap of reference blocks has a fixed size. In a corpus that fills it,
     more windows are compared by hash, and the result stays the same.
     """
+    others = [docs[c] for c in docs.columns if c not in ("doc_id", "text")]
     own = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"),
                       F.hash("text").alias("mark"), "text",
-                      F.struct(F.lit(True).alias("there"), *(docs[c] for c in docs.columns if c not in ("doc_id", "text"))).alias("rest"))
-    found = (_repeat_places(own.drop("rest"), window).groupBy("doc_id", "mark").agg(F.collect_list("places").alias("places")))
+                      F.struct(*others or [F.lit(True).alias("there")]).alias("rest"))
+    found = _repeat_places(own.drop("rest"), window)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in in_chunks(batch, "text"):
+            for chunk in in_chunks(batch, "text", _CHUNK):
                 words = find_words(chunk["text"])
                 cover = np.zeros(len(words.hashes) + 1, np.int32)
-                for row, parts in enumerate(chunk["places"].to_pylist()):
-                    if parts:
-                        at = words.first[row] + np.frombuffer(b"".join(parts), np.int32)
-                        np.add.at(cover, at, 1)
-                        np.add.at(cover, at + window, -1)
+                for row, places in enumerate(chunk["places"].to_pylist()):
+                    if places:
+                        at, n = np.frombuffer(places, "<i4").reshape(-1, 2).T
+                        np.add.at(cover, words.first[row] + at, 1)
+                        np.add.at(cover, words.first[row] + at + n - 1 + window, -1)
                 keep = np.cumsum(cover)[:-1] == 0
                 sums = np.concatenate([[0], np.cumsum(~keep)])
                 doc_ids = chunk["doc_id"].to_numpy()
