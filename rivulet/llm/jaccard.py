@@ -322,7 +322,7 @@ def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFr
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return (docs.join(dealt, docs["doc_id"].eqNullSafe(dealt["doc_id"]))
+    return (docs.join(dealt, "doc_id")
             .select(*DEALT, "node", "text").repartition(*DEALT).sortWithinPartitions(*DEALT)
             .mapInArrow(run, "a long, b long"))
 
@@ -341,8 +341,10 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, share: flo
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    _nodes(docs, size, percent, share).write.parquet(folder := scratch_path(spark, "ngram-sets"))
-    linked = connected_components(_links(docs, spark.read.parquet(folder), size, percent))
+    # A set finds its text by the id; texts without one go by their hash.
+    named = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "text")
+    _nodes(named, size, percent, share).write.parquet(folder := scratch_path(spark, "ngram-sets"))
+    linked = connected_components(_links(named, spark.read.parquet(folder), size, percent))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
