@@ -20,34 +20,41 @@ from rivulet.session import scratch_path
 from rivulet.sources.tables import read_table
 
 
+UNNAMED = 1 << 62  # documents without an id are told apart by numbers from here on
+
+
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier, fitted on the labelled ones, finds clean."""
+    """Documents that the classifier, fitted on the labelled ones, finds clean. Null and empty
+    texts and rows without an id are judged like others."""
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_unclear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
+    """Documents whose language can be told; null texts and those without a letter go."""
     return keep_identified(docs, sample_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word runs: the one with the
-    smallest id. Documents without an id stay."""
-    groups = link_documents(docs)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(first, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    smallest id. Documents without an id rank last, by a hash of their text. Equal rows count
+    as one; null and empty texts stay; an empty table stays empty; other columns may have any name."""
+    own = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND(F.lit(UNNAMED - 1)) + UNNAMED)
+    rows = docs.select(own.alias("doc_id"), F.hash("text").alias("mark"), F.struct(*docs.columns).alias("row"))
+    groups = link_documents(docs.select(own.alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return rows.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "mark"]).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of 13 words or more that an earlier one holds."""
+    """Documents without passages of 13 words or more that an earlier one holds. Null texts
+    become empty; rows without an id count as the last ones; other columns stay as they are."""
     left = remove_repeats(docs)
     new = {"doc_id": F.col("doc_id"), "text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
     return left.select(*(new.get(c, F.col("rest")[c]).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents in sequences of 2048 token ids."""
+    """Pieces of documents in sequences of 2048 token ids; a null text is a lone end id."""
     return pack_documents(docs, tokenizer("word_bpe_49k.json"))
 
 
