@@ -20,15 +20,18 @@ Rules, per commit:
 
 The version log keeps what is needed to read each of the last ``retain``
 commits, those without an accepted row included: reads apply the retention
-rule, and the log is compacted on disk after every twice as many commits.  Re-applying the latest
-commit is idempotent (the same rows win again and its version partition is
-overwritten, not appended).  Writes are not atomic across partitions and
-assume a single writer per table.
+rule, and the log is compacted on disk once it holds three times as many commits.
+Re-applying the latest commit is idempotent (the same rows win again and its version
+partition is overwritten, not appended).  :meth:`KeyedTable.erase` removes a key from
+the current rows and from all of the log.  Writes are not atomic across partitions
+and assume a single writer per table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -119,6 +122,7 @@ class KeyedTable:
         self.reject_null_order = reject_null_order
         self.catalog_table = catalog_table
         self.key_cols = list(dict.fromkeys([*self.keys, *self.partition_by]))
+        self._logged: int | None = None  # commits in the version log, once known
 
     @property
     def data_path(self) -> str:
@@ -134,6 +138,8 @@ class KeyedTable:
 
     def retained(self) -> list[int]:
         """The last ``retain`` applied commits, newest first."""
+        if not self._readable(self.commits_path):
+            return []
         rows = self.spark.read.schema("commit int").parquet(self.commits_path)
         return [r[0] for r in rows.distinct().orderBy(F.desc("commit")).limit(self.retain).collect()]
 
@@ -160,95 +166,132 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(self.data_path).select(*self.columns)
 
     def _raw_versions(self) -> DataFrame:
+        if not self._readable(self.versions_path):
+            return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.versions_path).select(*self.columns)
 
     def versions(self) -> DataFrame:
         """Row versions needed to read each of the last ``retain`` commits."""
-        return retain_commits(self._raw_versions(), self.key_cols, COMMIT, oldest=min(self.retained()))
+        return retain_commits(self._raw_versions(), self.key_cols, COMMIT, oldest=min(self.retained(), default=0))
 
     def snapshot_as_of(self, commit: int) -> DataFrame:
-        """Rows as they stood after a retained earlier commit; other commits raise."""
+        """Rows as they stood after a retained earlier commit; other commits raise.
+        A table without commits has no rows at any time."""
         kept = self.retained()
-        if commit < min(kept):
+        if kept and commit < min(kept):
             raise ValueError(f"commit {commit} is no longer retained; retained are {sorted(kept)}")
         return as_of(self.versions(), self.key_cols, commit).select(*self.columns)
 
-    def _touched_rows(self, winners: DataFrame) -> DataFrame:
-        """Stored rows of the partitions this commit writes.
+    def _within(self, stored: DataFrame, touched: DataFrame) -> DataFrame:
+        """Stored rows of the partitions in ``touched``.
 
-        The touched partition values, one row for each folder that the commit
-        writes, are read to the driver and become ``IN`` filters on the
-        partition columns, so the scan lists and reads only those folders; with
-        several partition columns a null-safe semi join then keeps the exact
-        combinations.
+        The least and greatest value of each partition column go to the driver
+        and become filters, so the scan leaves out folders beyond them; a
+        null-safe semi join then keeps the exact partitions.
         """
         parts = self.partition_by
-        touched = winners.select(*parts).distinct()
-        values = touched.collect()
-        self.last_touched = [r.asDict() for r in values]
-        stored = self.snapshot()
+        ends = touched.agg(*(f(p).alias(f"{n}_{p}") for p in parts for n, f in (("min", F.min), ("max", F.max))),
+                           *(F.count_if(F.col(p).isNull()).alias(f"null_{p}") for p in parts)).first()
         for p in parts:
-            seen = {r[p] for r in values}
-            cond = F.col(p).isin(sorted(v for v in seen if v is not None))
-            if None in seen:
-                cond = cond | F.col(p).isNull()
-            stored = stored.filter(cond)
-        if len(parts) == 1:
-            return stored
-        keys = touched.select(*[F.col(p).alias(f"_t_{p}") for p in parts])
-        cond = None
-        for p in parts:
-            c = stored[p].eqNullSafe(keys[f"_t_{p}"])
-            cond = c if cond is None else cond & c
-        return stored.join(keys, cond, "left_semi")
+            near = F.lit(False) if ends[f"min_{p}"] is None else F.col(p).between(ends[f"min_{p}"], ends[f"max_{p}"])
+            stored = stored.filter(near | F.col(p).isNull() if ends[f"null_{p}"] else near)
+        return stored.join(touched.select(*[F.col(p).alias(f"_t_{p}") for p in parts]),
+                           reduce(and_, (F.col(p).eqNullSafe(F.col(f"_t_{p}")) for p in parts)), "left_semi")
+
+    def _replace(self, rows: DataFrame) -> None:
+        """Write whole partitions in place of those stored. ``rows`` must not depend on the
+        table's files any more."""
+        (rows.select(*self.columns).hint("rebalance", *self.partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(self.data_path))
 
     def upsert(self, incoming: DataFrame, commit: int, overwrite: bool = False) -> None:
-        """Apply one commit. ``overwrite`` starts the table afresh.  After an
-        upsert into an existing table, ``last_touched`` lists the partition
-        values it rewrote (None when it started the table)."""
-        self.last_touched = None
+        """Apply one commit. ``overwrite`` starts the table afresh."""
         key_cols = self.key_cols
         stamped = incoming.withColumn(COMMIT, F.lit(commit).cast("int")) if COMMIT in self.columns else incoming
         winners = (commit_winners(stamped, key_cols, self.order_by, self.tie_breakers,
                                   self.reject_null_order, required=self.keys)
                    .select(*self.columns, "_order")).persist()
+        fresh = overwrite or not self._exists()
         stored = None
-        if self._exists() and not overwrite:
-            stored = self._touched_rows(winners).withColumn("_order", self.order_by)
-        merged = merge_commit(stored, winners, key_cols)
+        if not fresh:
+            touched = winners.select(*self.partition_by).distinct()
+            stored = self._within(self.snapshot(), touched).withColumn("_order", self.order_by)
         # Cut lineage before writing over the folder the rows were read from.
-        merged = merged.checkpoint(eager=True)
+        merged = merge_commit(stored, winners, key_cols).checkpoint(eager=True)
         winners.unpersist()
-        (merged.select(*self.columns).hint("rebalance", *self.partition_by).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic" if stored is not None else "static")
-         .partitionBy(*self.partition_by).parquet(self.data_path))
+        if fresh:
+            (merged.select(*self.columns).hint("rebalance", *self.partition_by).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy(*self.partition_by).parquet(self.data_path))
+        else:
+            self._replace(merged)
         self._data_written = True
         if self.catalog_table:
             sync_partitions(self.spark, self.catalog_table,
-                            self.last_touched if stored is not None else None)
+                            None if fresh else merged.select(*self.partition_by).distinct())
         accepted = merged.filter(F.col("_incoming") == 1).select(*self.columns)
-        self._log_versions(accepted, commit, fresh=overwrite or stored is None)
+        self._log_versions(accepted, commit, fresh)
+
+    def erase(self, ids: DataFrame, commit: int) -> None:
+        """Remove every row whose record key is in ``ids`` (the columns ``keys``), as one commit.
+
+        The rows go from every partition and from the version log, so earlier commits no longer
+        show them either and no data file of the table holds them; all other rows stay as they are.
+        Only partitions that hold such a row are rewritten. Ids that the table lacks, null ids and a
+        second erasure change nothing. Scratch copies in the checkpoint folder go when Spark cleans it.
+        """
+        if not self._exists():
+            return
+        gone = ids.select(*self.keys).distinct().checkpoint(eager=True)
+        # The folder of a row's file, for partitions that lose all their rows.
+        path = F.regexp_replace(F.regexp_replace("_metadata.file_path", "/[^/]*$", ""), r"\+", "%2B")
+        found = (self.spark.read.schema(self.schema).parquet(self.data_path)
+                 .select(*self.key_cols, F.url_decode(path).alias("_folder"))
+                 .join(gone, self.keys, "left_semi").select(*self.partition_by, "_folder").distinct()
+                 .checkpoint(eager=True))
+        touched = found.select(*self.partition_by).distinct()
+        kept = self._within(self.snapshot(), touched).join(gone, self.keys, "left_anti").checkpoint(eager=True)
+        left = kept.select(*[F.col(p).alias(f"_t_{p}") for p in self.partition_by]).distinct()
+        same = reduce(and_, (F.col(p).eqNullSafe(F.col(f"_t_{p}")) for p in self.partition_by))
+        self._replace(kept)
+        none = self.spark.createDataFrame([], self.schema).drop(*self.partition_by).coalesce(1)
+        for row in found.join(left, same, "left_anti").select("_folder").distinct().toLocalIterator():
+            none.write.mode("overwrite").parquet(row[0])
+        if self.catalog_table:
+            self.spark.catalog.refreshTable(self.catalog_table)
+        if COMMIT in self.columns:
+            self._note(commit, fresh=False)
+            self._rewrite_log(self.versions().join(gone, self.keys, "left_anti"))
+
+    def _note(self, commit: int, fresh: bool) -> None:
+        """Add a commit to the list of applied ones."""
+        (self.spark.range(0, 1, 1, 1).select(F.lit(commit).cast("int").alias("commit"))
+         .write.mode("overwrite" if fresh else "append").parquet(self.commits_path))
+
+    def _rewrite_log(self, rows: DataFrame) -> None:
+        rows = rows.checkpoint(eager=True)
+        (rows.hint("rebalance", COMMIT).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(COMMIT).parquet(self.versions_path))
+        self._logged = self.retain
 
     def _log_versions(self, accepted: DataFrame, commit: int, fresh: bool) -> None:
         """Write the commit's versions into its own partition (overwriting it,
         so a replayed commit changes nothing) and note its number; compact the
-        log after every twice as many commits as are retained."""
+        log once it holds three times as many commits as are retained."""
         if COMMIT not in self.columns:
             return
-        (self.spark.range(1).select(F.lit(commit).cast("int").alias("commit"))
-         .write.mode("overwrite" if fresh else "append").parquet(self.commits_path))
-        accepted = accepted.hint("rebalance")
+        self._note(commit, fresh)
+        (accepted.hint("rebalance").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static" if fresh else "dynamic")
+         .partitionBy(COMMIT).parquet(self.versions_path))
         if fresh:
-            accepted.write.mode("overwrite").partitionBy(COMMIT).parquet(self.versions_path)
-            self._since_compaction = 0
+            self._logged = 1
             return
-        (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(COMMIT).parquet(self.versions_path))
-        self._since_compaction = getattr(self, "_since_compaction", 0) + 1
-        if self._since_compaction >= 2 * self.retain:
-            kept = self.versions().checkpoint(eager=True)
-            kept.hint("rebalance", COMMIT).write.mode("overwrite").partitionBy(COMMIT).parquet(self.versions_path)
-            self._since_compaction = 0
+        if self._logged is None:  # the table was opened anew
+            self._logged = self._raw_versions().select(COMMIT).distinct().count()
+        else:
+            self._logged += 1
+        if self._logged > 3 * self.retain:
+            self._rewrite_log(self.versions())
 
 
 def upsert(spark: SparkSession, incoming: DataFrame, table: KeyedTable, commit: int,

@@ -55,16 +55,17 @@ def keyed_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select(*KEYED_COLUMNS)
 
 
-def keyed_table(spark: SparkSession, path: str, catalog_table: str | None = None) -> KeyedTable:
+def keyed_table(spark: SparkSession, path: str, catalog_table: str | None = None,
+                retain: int = RETAINED_COMMITS) -> KeyedTable:
     """The keyed change table at ``path``: key id, partition creation_date,
-    ordering last_update_time, ties to status then amount, three commits kept.
+    ordering last_update_time, ties to status then amount, ``retain`` commits kept.
     With ``catalog_table`` it is also registered in the catalog (created if
     missing) and read through it."""
     if catalog_table:
         ensure_table(spark, catalog_table, KEYED_TABLE_DDL, ["creation_date"], f"{path}/data")
     return KeyedTable(spark, path, KEYED_TABLE_DDL, keys=["id"], order_by=ordering(),
                       partition_by=["creation_date"], tie_breakers=TIE_BREAKERS,
-                      retain=RETAINED_COMMITS, catalog_table=catalog_table)
+                      retain=retain, catalog_table=catalog_table)
 
 
 def commit_numbers(rows: DataFrame) -> list[int]:
@@ -74,19 +75,25 @@ def commit_numbers(rows: DataFrame) -> list[int]:
 
 
 def load_commits(table: KeyedTable, rows: DataFrame, first_overwrites: bool = True) -> KeyedTable:
-    """Apply every batch of ``rows`` as one commit, in ascending order. The source is
-    read once."""
-    rows = rows.persist()
-    for i, c in enumerate(commit_numbers(rows)):
-        table.upsert(rows.filter(F.col("batch") == c), c, overwrite=(i == 0 and first_overwrites))
-    rows.unpersist()
+    """Apply every batch of ``rows`` as one commit, in ascending order. The source is split by
+    commit once, so that each commit reads its own rows only."""
+    spark = table.spark
+    source = scratch_path(spark, "keyed_source")
+    rows.where("batch is not null").hint("rebalance", "batch").write.partitionBy("batch").parquet(source)
+    split = spark.read.schema(rows.schema).parquet(source)
+    for i, c in enumerate(commit_numbers(split)):
+        table.upsert(split.filter(F.col("batch") == c), c, overwrite=(i == 0 and first_overwrites))
     return table
 
 
-def _loaded(spark: SparkSession, data_dir: str) -> KeyedTable:
-    name = f"keyed_changes_{uuid.uuid4().hex[:10]}"
-    table = keyed_table(spark, scratch_path(spark, "keyed_table"), catalog_table=name)
-    return load_commits(table, changes(spark, data_dir))
+def _loaded(spark: SparkSession, data_dir: str, since: int | None = None) -> KeyedTable:
+    """A new table with every batch as one commit; with ``since`` all commits from that one on
+    stay readable."""
+    rows = changes(spark, data_dir)
+    later = 0 if since is None else sum(c >= since for c in commit_numbers(rows)) + 1
+    table = keyed_table(spark, scratch_path(spark, "keyed_table"), f"keyed_changes_{uuid.uuid4().hex[:10]}",
+                        max(RETAINED_COMMITS, later))
+    return load_commits(table, rows)
 
 
 def keyed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +103,7 @@ def keyed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_snapshot_as_of(spark: SparkSession, data_dir: str, commit: int = 8) -> DataFrame:
     """Load every batch as one commit and read the table as it stood after ``commit``."""
-    return _loaded(spark, data_dir).snapshot_as_of(commit).select(*KEYED_COLUMNS)
+    return _loaded(spark, data_dir, since=commit).snapshot_as_of(commit).select(*KEYED_COLUMNS)
 
 
 def keyed_retain_commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +130,19 @@ def changes_since(table: KeyedTable, commit: int) -> DataFrame:
 
 def keyed_changes_since(spark: SparkSession, data_dir: str, commit: int = 8) -> DataFrame:
     """Load every batch as one commit and return only what changed after ``commit``."""
-    return changes_since(_loaded(spark, data_dir), commit)
+    return changes_since(_loaded(spark, data_dir, since=commit), commit)
+
+
+def erase_closed(table: KeyedTable, commit: int) -> None:
+    """Erase, as one commit, every id that has a row with status ``closed`` now."""
+    table.erase(table.snapshot().where("status = 'closed'"), commit)
+
+
+def keyed_erase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every batch as one commit, erase all data of closed records and return what is left."""
+    table = _loaded(spark, data_dir)
+    erase_closed(table, max(table.retained(), default=0) + 1)
+    return table.snapshot().select(*KEYED_COLUMNS)
 
 
 def expected_snapshot(rows: DataFrame, upto: int | None = None) -> DataFrame:
@@ -180,6 +199,11 @@ SELECT id, creation_date, last_update_time, status, amount, batch FROM r WHERE r
 
 KEYED_TABLE_LOAD_SQL = _KEYED_SNAPSHOT.format(upto=2147483647)
 
+KEYED_ERASE_SQL = f"""
+WITH s AS ({KEYED_TABLE_LOAD_SQL})
+SELECT * FROM s WHERE id NOT IN (SELECT id FROM s WHERE status = 'closed')
+"""
+
 KEYED_SNAPSHOT_AS_OF_SQL = _KEYED_SNAPSHOT.format(upto=8)
 
 KEYED_CHANGES_SINCE_SQL = f"""

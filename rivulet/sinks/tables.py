@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,23 +29,31 @@ def ensure_table(spark: SparkSession, name: str, schema_ddl: str, partition_by:
               f"LOCATION '{location}'{props}")
 
 
-def sync_partitions(spark: SparkSession, table: str,
-                    touched: list[dict] | None = None) -> None:
+def sql_literal(value) -> str:
+    """A value as a SQL literal; text may hold quotes and backslashes."""
+    if isinstance(value, (int, float)):
+        return str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sync_partitions(spark: SparkSession, table: str, touched: DataFrame | None = None,
+                    at_once: int = 1000) -> None:
     """Register partitions written straight to storage and refresh cached file lists.
 
-    With ``touched`` (partition column -> value per written partition) only
-    those partitions are added, so a commit costs work in proportion to what
-    it wrote; without it, or when a value is null, the whole table location
-    is scanned for partitions.
+    With ``touched``, the partition columns of what was written, only those
+    partitions are added, ``at_once`` in a statement, so a commit costs work in
+    proportion to what it wrote and no long list is held.  Without it, and for
+    partitions with a null value, the table's location is scanned.
     """
-    if touched and all(v is not None for part in touched for v in part.values()):
-        def literal(v):
-            return str(v) if isinstance(v, (int, float)) else "'" + str(v).replace("'", "\\'") + "'"
-        specs = ["PARTITION (" + ", ".join(f"`{k}` = {literal(v)}" for k, v in part.items()) + ")"
-                 for part in touched]
-        for k in range(0, len(specs), 1000):
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(specs[k:k + 1000])}")
-    else:
+    scan = touched is None
+    rows = iter(()) if scan else touched.toLocalIterator()
+    while some := list(islice(rows, at_once)):
+        scan |= any(v is None for row in some for v in row)
+        specs = [", ".join(f"`{k}` = {sql_literal(v)}" for k, v in row.asDict().items())
+                 for row in some if all(v is not None for v in row)]
+        if specs:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({s})" for s in specs))
+    if scan:
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
 

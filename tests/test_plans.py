@@ -72,7 +72,7 @@ def test_upsert_reads_only_touched_partitions(spark, tmp_path):
         "amount double")
     table.upsert(rows, 1)
     winners = rows.filter("creation_date = '2024-03-02'").withColumn("_order", F.lit(1))
-    stored = table._touched_rows(winners)
+    stored = table._within(table.snapshot(), winners.select(*table.partition_by).distinct())
     plan = executed(stored)
     partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "2024-03-02" in partition_filters

@@ -272,3 +272,56 @@ def test_partitioned_writes_make_few_files(spark):
     rows = spark.range(4000).repartition(16).select("id", (F.col("id") % 10).alias("day"))
     write_partitioned(rows, path := fresh_dir() + "/t", ["day"])
     assert len(glob.glob(f"{path}/day=*/*.parquet")) <= 20
+
+
+# Partition values made up for this test: quotes, backslashes, slashes, spaces and percent signs.
+ODD_VALUES = ["a\\nb", "it's", 'say "x"', "a/b", " padded ", "50%+1", "back\\", "a=b", None]
+
+
+def _odd_commits(spark, table, commits: int) -> None:
+    for c in range(1, commits + 1):
+        rows = [(f"{k}-{c % 2}", v, f"2024-03-0{c}T10:00:00.000000Z", c, "open", float(c)) for k, v in enumerate(ODD_VALUES)]
+        table.upsert(spark.createDataFrame(rows, CHANGE_SCHEMA), c, overwrite=c == 1)
+
+
+def test_odd_partition_values_keep_their_rows(spark):
+    table = keyed.keyed_table(spark, fresh_dir(), catalog_table=f"odd_values_{os.getpid()}")
+    _odd_commits(spark, table, 3)
+    want = sorted((f"{k}-{half}", v or "", c) for k, v in enumerate(ODD_VALUES) for half, c in ((0, 2), (1, 3)))
+    for rows in (table.snapshot(), spark.read.schema(table.schema).parquet(table.data_path)):
+        assert sorted((r.id, r.creation_date or "", r.batch) for r in rows.collect()) == want
+
+
+def test_erasure_leaves_no_file_with_an_erased_id(spark):
+    table = keyed.keyed_table(spark, fresh_dir(), catalog_table=f"erased_{os.getpid()}")
+    _odd_commits(spark, table, 3)
+    before = {tuple(r) for r in table.snapshot().collect()}
+    # Both ids of the first partitions go, one id of another, and one that isn't there.
+    gone = {"0-0", "0-1", "1-0", "1-1", "5-0", "8-0", "8-1", "none"}
+    ids = spark.createDataFrame([(i,) for i in sorted(gone)] + [(None,)], "id string")
+    for commit in (4, 5):
+        table.erase(ids, commit)
+        assert {tuple(r) for r in table.snapshot().collect()} == {r for r in before if r[0] not in gone}
+        files = spark.read.option("recursiveFileLookup", "true").schema("id string")
+        for path in (table.data_path, table.versions_path):
+            assert not gone & {r.id for r in files.parquet(path).collect()}
+        assert not gone & {r.id for r in table.snapshot_as_of(3).collect()}
+    assert table.retained() == [5, 4, 3]
+
+
+def test_a_table_without_commits_is_empty(spark):
+    table = keyed.load_commits(keyed.keyed_table(spark, fresh_dir(), catalog_table=f"no_commits_{os.getpid()}"),
+                               spark.createDataFrame([], CHANGE_SCHEMA))
+    keyed.erase_closed(table, 1)
+    for rows in (table.snapshot(), table.versions(), table.snapshot_as_of(8), keyed.changes_since(table, 8)):
+        assert rows.count() == 0
+
+
+def test_the_log_is_compacted_by_jobs_that_open_the_table_anew(spark):
+    path = fresh_dir()
+    for c in range(1, 12):
+        table = keyed.keyed_table(spark, path)
+        table.upsert(spark.createDataFrame(
+            [("1", "d", f"2024-03-{c + 10}T10:00:00.000000Z", c, "open", 1.0)], CHANGE_SCHEMA), c)
+    assert table._raw_versions().count() < 11
+    assert sorted(r.batch for r in table.versions().collect()) == [9, 10, 11]
