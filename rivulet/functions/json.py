@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def parse_json(text: Column, schema: StructType | str) -> Column:
@@ -17,6 +19,23 @@ def parse_json(text: Column, schema: StructType | str) -> Column:
     return F.from_json(text, schema)
 
 
+def text_fields(text: Column, parsed: Column, schema: StructType) -> dict[str, Column]:
+    """The fields of a parsed payload; a text field that isn't text in the message is null.
+
+    The parser turns numbers and objects into text. A pattern finds the few
+    messages where a text field's name is followed by such a value, and only
+    those are looked at again.
+    """
+    names = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    odd = text.rlike(r'"(?:' + "|".join(map(re.escape, names)) + r')"\s*:\s*[^"\sn]') if names else F.lit(False)
+
+    def checked(name: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$['{name}']", "variant"))
+        return F.when(odd & (F.coalesce(kind, F.lit("VOID")) != "STRING"), None).otherwise(parsed[name])
+
+    return {f.name: checked(f.name) if f.name in names else parsed[f.name] for f in schema.fields}
+
+
 def parse_payload(df: DataFrame, schema: StructType, col: str = "value",
                   keep: tuple[str, ...] | list[str] = (),
                   fields: tuple[str, ...] | list[str] | None = None) -> DataFrame:
@@ -24,10 +43,13 @@ def parse_payload(df: DataFrame, schema: StructType, col: str = "value",
 
     ``fields`` restricts the parse to the payload fields a job reads, so large
     unused parts of a message (nested arrays, maps) are skipped by the parser.
+    A field whose JSON type doesn't fit is null, text fields included.
     """
     if fields is not None:
         schema = StructType([f for f in schema.fields if f.name in set(fields)])
-    return df.select(*keep, parse_json(F.col(col), schema).alias("_p")).select(*keep, "_p.*")
+    parsed = df.select(*keep, F.col(col).alias("_text"), parse_json(F.col(col), schema).alias("_p"))
+    lifted = text_fields(F.col("_text"), F.col("_p"), schema)
+    return parsed.select(*keep, *(c.alias(name) for name, c in lifted.items()))
 
 
 def is_json_object(text: Column) -> Column:
