@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 from .components import connected_components
 from .groups import borders, whole_groups
+from .memory import tidy
 from .words import find_words, in_chunks
 
 BITS = 2048        # of the signatures that travel with a document
@@ -156,14 +157,14 @@ def _common_ngrams(docs: DataFrame, size: int, share: float) -> tuple[np.ndarray
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in in_chunks(b, "text", 12 << 20)):
-            found = [ngram_sets(chunk["text"], size)[0] for chunk in in_chunks(batch, "text")]
+            found = [ngram_sets(chunk["text"], size)[0] for chunk in in_chunks(batch, "text", 1 << 20)]
             hashes, counts = np.unique(np.concatenate(found or [np.empty(0, np.uint64)]), return_counts=True)
             keep = counts >= max(2, share * batch.num_rows / 2)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes[keep].view(np.int64)), pa.array(counts[keep])], ["shingle", "n"])
 
     least = max(20, share * docs.count())
-    rows = (docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle")
+    rows = (docs.select("text").mapInArrow(tidy(run), "shingle long, n long").groupBy("shingle")
             .agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas().sort_values("shingle"))
     order = np.argsort(rows.shingle.to_numpy(np.int64).view(np.uint64))
     return rows.shingle.to_numpy(np.int64).view(np.uint64)[order], rows.n.to_numpy(np.int64)[order]
@@ -177,7 +178,7 @@ def _nodes(docs: DataFrame, size: int, percent: int, share: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, counts = shared.value
         for batch in batches:
-            for chunk in in_chunks(batch, "text"):
+            for chunk in in_chunks(batch, "text", 1 << 20):
                 hashes, first = ngram_sets(chunk["text"], size)
                 n = np.diff(first)
                 marks = signatures(hashes, first, BITS)
@@ -200,7 +201,7 @@ def _nodes(docs: DataFrame, size: int, percent: int, share: float) -> DataFrame:
                 yield out.filter(pa.array(n > 0))
 
     found = docs.select("doc_id", "text").mapInArrow(
-        run, "node long, n long, head array<long>, marks binary, wide binary, doc_id long")
+        tidy(run), "node long, n long, head array<long>, marks binary, wide binary, doc_id long")
     return found.dropDuplicates(["node"])
 
 
@@ -225,7 +226,7 @@ def _tiles(nodes: DataFrame) -> DataFrame:
 
     spark = nodes.sparkSession
     rows = (nodes.select(F.explode("head").alias("shingle"), "node").repartition("shingle")
-            .sortWithinPartitions("shingle", "node").mapInArrow(shared_only, "tile long, node long, block int").distinct())
+            .sortWithinPartitions("shingle", "node").mapInArrow(tidy(shared_only), "tile long, node long, block int").distinct())
     rows.write.parquet(folder := scratch_path(spark, "ngram-tiles"))
     rows = spark.read.parquet(folder)
     large = rows.where("block > 0").groupBy("tile").agg(F.max("block").alias("last"))
@@ -245,7 +246,7 @@ def _clusters(nodes: DataFrame, percent: int) -> DataFrame:
 
     marked = _tiles(nodes).join(nodes.select("node", "n", "marks"), "node")
     return connected_components(marked.select(*keys, "node", "n", "marks").repartition(*keys)
-                                .sortWithinPartitions(*keys).mapInArrow(run, "a long, b long"))
+                                .sortWithinPartitions(*keys).mapInArrow(tidy(run), "a long, b long"))
 
 
 def _dealt(clusters: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -281,7 +282,7 @@ def _split_clusters(clusters: DataFrame, nodes: DataFrame, percent: int) -> Data
 
     marks = nodes.select("node", F.coalesce("wide", "marks").alias("marks"))
     return connected_components(_dealt(clusters, nodes, percent).drop("doc_id").join(marks, "node").repartition(*DEALT)
-                                .sortWithinPartitions(*DEALT).mapInArrow(run, "a long, b long"))
+                                .sortWithinPartitions(*DEALT).mapInArrow(tidy(run), "a long, b long"))
 
 
 def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -304,7 +305,7 @@ def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, DEALT, 1024):
             # Long texts gather in one cluster; only their sets are held together.
-            sets = [ngram_sets(chunk["text"], size) for batch in table.to_batches() for chunk in in_chunks(batch, "text")]
+            sets = [ngram_sets(chunk["text"], size) for batch in table.to_batches() for chunk in in_chunks(batch, "text", 1 << 20)]
             hashes = np.concatenate([h for h, _ in sets])
             first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f) for _, f in sets]))])
             found = set_keys(hashes, first)
@@ -324,7 +325,7 @@ def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFr
 
     return (docs.join(dealt, "doc_id")
             .select(*DEALT, "node", "text").repartition(*DEALT).sortWithinPartitions(*DEALT)
-            .mapInArrow(run, "a long, b long"))
+            .mapInArrow(tidy(run), "a long, b long"))
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, share: float = 0.001) -> DataFrame:
@@ -348,14 +349,14 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, share: flo
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in in_chunks(batch, "text"):
+            for chunk in in_chunks(batch, "text", 1 << 20):
                 hashes, first = ngram_sets(chunk["text"], size)
                 n = np.diff(first)
                 yield pa.RecordBatch.from_arrays(
                     [chunk["doc_id"], pa.array(n), pa.array(set_keys(hashes, first), mask=n == 0)],
                     ["doc_id", "n_shingles", "node"])
 
-    rows = docs.mapInArrow(keys, "doc_id long, n_shingles long, node long").join(linked, "node", "left")
+    rows = docs.mapInArrow(tidy(keys), "doc_id long, n_shingles long, node long").join(linked, "node", "left")
     rows = rows.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component")).checkpoint()
     least = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return (rows.join(least, "component", "left")

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .memory import tidy
+
 UNKNOWN = "und"
 PREDICTED = "doc_id long, lang_pred string, score double, margin double"
 _BLOCK = 4096  # bytes compressed at a time, so that the dictionary counts throughout a long text
@@ -109,4 +111,4 @@ def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], least_margi
                 keep.append(name != UNKNOWN and (margin >= least_margin or len(text.encode()) < least_bytes))
             yield batch.filter(pa.array(keep, pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(tidy(run), docs.schema)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .encoding import binary_rows, with_end, word_tokenizer
+from .memory import tidy
 from .words import in_chunks
 
 NO_ID = np.iinfo(np.int64).min  # stands for a null doc_id in arrays
@@ -133,7 +134,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
         packer = _Packer(length, sentence_penalty, inside_penalty, tokenizer.ends_sentence(),
                          TaskContext.get().partitionId() << 33)
         for batch in batches:
-            for chunk in in_chunks(batch, "text"):
+            for chunk in in_chunks(batch, "text", 1 << 20):
                 ids, counts = with_end(*tokenizer.encode(chunk["text"]), end_id)
                 packer.add(chunk["doc_id"].fill_null(NO_ID).to_numpy(), ids, counts)
                 if out := packer.take(False):
@@ -141,4 +142,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
         if out := packer.take(True):
             yield out
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(run), PIECES)
