@@ -7,11 +7,14 @@ and packs the rest.  Each stage takes the table that the one before it wrote.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.jaccard import link_documents
 from rivulet.llm.languages import keep_identified, sample_languages
+from rivulet.llm.memory import release_memory
 from rivulet.llm.packing import pack_documents
 from rivulet.llm.queries import tokenizer
 from rivulet.llm.repeats import remove_repeats
@@ -20,17 +23,25 @@ from rivulet.session import scratch_path
 from rivulet.sources.tables import read_table
 
 
+def _clear() -> None:
+    """Let go of what earlier stages left on the driver: plans, models, bitmaps."""
+    gc.collect()
+    release_memory()
+
+
 UNNAMED = 1 << 62  # documents without an id are told apart by numbers from here on
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on the labelled ones, finds clean. Null and empty
     texts and rows without an id are judged like others."""
+    _clear()
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_unclear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; null texts and those without a letter go."""
+    _clear()
     return keep_identified(docs, sample_languages(docs))
 
 
@@ -38,6 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of each group that shares 80 % of its five-word runs: the one with the
     smallest id. Documents without an id rank last, by a hash of their text. Equal rows count
     as one; null and empty texts stay; an empty table stays empty; other columns may have any name."""
+    _clear()
     own = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND(F.lit(UNNAMED - 1)) + UNNAMED)
     rows = docs.select(own.alias("doc_id"), F.hash("text").alias("mark"), F.struct(*docs.columns).alias("row"))
     groups = link_documents(docs.select(own.alias("doc_id"), "text"))
@@ -48,6 +60,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 13 words or more that an earlier one holds. Null texts
     become empty; rows without an id count as the last ones; other columns stay as they are."""
+    _clear()
     left = remove_repeats(docs)
     new = {"doc_id": F.col("doc_id"), "text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
     return left.select(*(new.get(c, F.col("rest")[c]).alias(c) for c in docs.columns))
@@ -55,6 +68,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents in sequences of 2048 token ids; a null text is a lone end id."""
+    _clear()
     return pack_documents(docs, tokenizer("word_bpe_49k.json"))
 
 
