@@ -21,8 +21,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 CHUNK = "_chunk"
 
@@ -105,6 +107,52 @@ def prefix_sums(df: DataFrame, by: Sequence[str], order: OrderSpec,
                     *[f"_o_{k}" for k in values])
 
 
+def carry_maps_forward(df: DataFrame, by: Sequence[str], order: str, changes: str, out: str,
+                       chunks: int | None = None) -> DataFrame:
+    """For each row, the map of every key's last value in this or an earlier row of its group.
+
+    ``changes`` holds what a row sets, text by text; a null value replaces like any other, and a
+    null map sets nothing.  ``order`` is unique and not null within a group, ``by`` columns are
+    not null.  A task keeps one map in memory and reads its rows once, in order; a chunk in the
+    middle of a group starts from a row that holds what earlier chunks leave, which is at most
+    one value for each key.
+    """
+    by = list(by)
+    chunks = chunks or default_chunks(df)
+    rows = _chunked(df, by, [order], chunks)
+    # Groups in several chunks: fewer than there are chunks.
+    wide = (rows.groupBy(*by).agg(F.min(CHUNK).alias("_first"), F.max(CHUNK).alias("_last"))
+            .where("_first < _last").drop("_first"))
+    last = (rows.join(F.broadcast(wide), by).select(*by, CHUNK, "_last", order, F.explode(changes).alias("_k", "_v"))
+            .groupBy(*by, CHUNK, "_last", "_k").agg(F.max_by(F.struct("_v"), order).alias("_s")))
+    until = F.coalesce(F.lead(CHUNK).over(Window.partitionBy(*by, "_k").orderBy(CHUNK)), F.col("_last"))
+    starts = (last.withColumn("_until", until).where(F.col("_until") > F.col(CHUNK))
+              .withColumn(CHUNK, F.explode(F.sequence(F.col(CHUNK) + 1, "_until")))
+              .groupBy(*by, CHUNK)
+              .agg(F.map_from_entries(F.collect_list(F.struct("_k", "_s._v"))).alias(changes)))
+    both = rows.unionByName(starts, allowMissingColumns=True)
+    spread = both.repartition(chunks, CHUNK).sortWithinPartitions(CHUNK, *by, F.col(order).asc_nulls_first())
+    schema = StructType([*spread.schema.fields, StructField(out, MapType(StringType(), StringType()))])
+    places = [spread.columns.index(c) for c in (CHUNK, *by)]
+    at = spread.columns.index(changes)
+
+    def carry(batches):
+        group, state = None, {}
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):  # maps repeat their keys, so results go out in small parts
+                part = batch.slice(start, 256)
+                states = []
+                for *key, new in zip(*(part.column(i).to_pylist() for i in (*places, at))):
+                    if key != group:
+                        group, state = key, {}
+                    state.update(new or ())
+                    states.append(list(state.items()))
+                column = pa.array(states, pa.map_(pa.string(), pa.string()))
+                yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, out])
+
+    return spread.mapInArrow(carry, schema).where(F.col(order).isNotNull()).drop(CHUNK)
+
+
 def neighbors(df: DataFrame, by: Sequence[str], order: OrderSpec,
               cols: Sequence[str], back: int = 1, ahead: int = 0,
               chunks: int | None = None, keep_chunks: bool = False) -> DataFrame:

@@ -22,6 +22,7 @@ from rivulet.functions.numbers import numeric_value
 from rivulet.functions.time import add_time_parts, from_epoch_millis
 from rivulet.operators.aggregates import key_skew
 from rivulet.operators.joins import bounded_broadcast, salted_join
+from rivulet.operators.ordered import carry_maps_forward
 from rivulet.operators.upsert import KeyedTable
 from rivulet.plans.common import distinct_payloads, records
 from rivulet.schemas import TELEMETRY
@@ -109,6 +110,26 @@ def telemetry_latest_signal_values(spark: SparkSession, data_dir: str) -> DataFr
     return latest_signal_values(_located_samples(spark, data_dir))
 
 
+def state_timeline(samples: DataFrame) -> DataFrame:
+    """Per vehicle and minute with a sample: ``samples`` and ``state``, the latest value of every
+    signal up to the end of that minute, ties as in :func:`latest_signal_values`.
+
+    Samples are folded to one value per vehicle, minute and signal before anything is ordered, and
+    a vehicle that sends a large share of all samples is spread over many tasks.
+    """
+    order = F.struct("sample_time", "offset", "partition", "pos")
+    latest = (samples.groupBy("vid", F.date_trunc("minute", "sample_time").alias("minute"), "signal")
+              .agg(F.count(F.lit(1)).alias("n"), F.max_by(F.struct("value"), order).alias("_b")))
+    minutes = latest.groupBy("vid", "minute").agg(
+        F.sum("n").alias("samples"), F.map_from_entries(F.collect_list(F.struct("signal", "_b.value"))).alias("set"))
+    return carry_maps_forward(minutes, ["vid"], "minute", "set", "state").select("vid", "minute", "samples", "state")
+
+
+def vehicle_state_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle's full state, minute by minute, from its sparse signal samples."""
+    return state_timeline(_located_samples(spark, data_dir))
+
+
 def signal_hourly_stats(samples: DataFrame) -> DataFrame:
     num = numeric_value(F.col("value"), F.col("data_type"))
     return (samples.withColumn("_num", num)

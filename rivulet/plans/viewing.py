@@ -67,17 +67,19 @@ def viewing_impression_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by(labelled, ["impression"], "records")
 
 
+def timed_events(recs: DataFrame) -> DataFrame:
+    """Viewing records with a userid and an event time that parses, copies included."""
+    text = recs.select("partition", "offset", F.col("value").cast("string").alias("value"))
+    parsed = parse_payload(text, VIEWING, keep=("partition", "offset"), fields=("userid", "lastactive"))
+    return (parsed.select("partition", "offset", "userid",
+                          parse_instant(F.col("lastactive")).alias("event_time"))
+            .filter(F.col("userid").isNotNull() & F.col("event_time").isNotNull()))
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct viewing records with userid and parsed event time (copies
     parse alike, so they are removed after the parse, over small columns)."""
-    recs = records(spark, data_dir, "viewing_records").select(
-        "partition", "offset", F.col("value").cast("string").alias("value"))
-    parsed = parse_payload(recs, VIEWING, keep=("partition", "offset"),
-                           fields=("userid", "lastactive"))
-    return (parsed.select("partition", "offset", "userid",
-                          parse_instant(F.col("lastactive")).alias("event_time"))
-            .filter(F.col("userid").isNotNull() & F.col("event_time").isNotNull())
-            .distinct())
+    return timed_events(records(spark, data_dir, "viewing_records")).distinct()
 
 
 def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -229,9 +231,12 @@ SELECT userid, CAST(s AS INTEGER) AS session_no, min(t) AS session_start, max(t)
 FROM n GROUP BY userid, s
 """
 
-VIEWING_RETENTION_COHORTS_SQL = _VIEWING_EVENTS + """,
+VIEWER_WEEKS_SQL = _VIEWING_EVENTS + """,
 w AS (SELECT DISTINCT userid, CAST(date_trunc('week', t) AS DATE) AS week FROM e),
 c AS (SELECT userid, min(week) AS cohort_week FROM w GROUP BY userid)
+"""
+
+VIEWING_RETENTION_COHORTS_SQL = VIEWER_WEEKS_SQL + """
 SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_since,
        count(*) AS active_viewers
 FROM w JOIN c USING (userid) GROUP BY 1, 2
