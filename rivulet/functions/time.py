@@ -25,6 +25,15 @@ def parse_timestamp(text: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     return F.try_to_timestamp(text, F.lit(fmt))
 
 
+def repair_timestamp(text: Column) -> Column:
+    """Read a time whose separators are garbled: six runs of digits among spaces, hyphens and
+    colons, the first of four digits and the others of one or two. Anything else gives null."""
+    runs = F.regexp_extract_all(text, F.lit("([0-9]+)"), F.lit(1))
+    padded = F.transform(runs, lambda r: F.when(F.length(r) == 1, F.concat(F.lit("0"), r)).otherwise(r))
+    legible = text.rlike(r"^[ :-]*[0-9]{4}([ :-]+[0-9]{1,2}){5}[ :-]*\z")
+    return parse_timestamp(F.when(legible, F.array_join(padded, " ")), "yyyy MM dd HH mm ss")
+
+
 def parse_instant(text: Column) -> Column:
     """Parse ISO-8601 text (optional fraction, optional offset; no offset means
     UTC); unparseable text gives null, and so does a time without a date."""

@@ -8,6 +8,8 @@ execution can still switch strategy or split skewed partitions at runtime.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,3 +127,9 @@ def denormalize(fact: DataFrame, dims: Sequence[tuple[DataFrame, Column | str |
     for dim, on, how in dims:
         out = out.join(bounded_broadcast(dim, max_rows), on, how)
     return out
+
+
+def matching_rows(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join on equal ``columns``; two nulls are equal."""
+    named = others.select(*[F.col(c).alias(f"_t_{c}") for c in columns])
+    return rows.join(named, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in columns)), how)

@@ -23,15 +23,14 @@ commits, those without an accepted row included: reads apply the retention
 rule, and the log is compacted on disk once it holds three times as many commits.
 Re-applying the latest commit is idempotent (the same rows win again and its version
 partition is overwritten, not appended).  :meth:`KeyedTable.erase` removes a key from
-the current rows and from all of the log.  Writes are not atomic across partitions
+the current rows and from all of the log; :meth:`KeyedTable.undo` takes one commit back
+out.  Writes are not atomic across partitions
 and assume a single writer per table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -39,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rivulet.operators.dedupe import latest_per_key
+from rivulet.operators.joins import matching_rows
 from rivulet.sinks.tables import sync_partitions
 
 COMMIT = "batch"
@@ -195,8 +195,7 @@ class KeyedTable:
         for p in parts:
             near = F.lit(False) if ends[f"min_{p}"] is None else F.col(p).between(ends[f"min_{p}"], ends[f"max_{p}"])
             stored = stored.filter(near | F.col(p).isNull() if ends[f"null_{p}"] else near)
-        return stored.join(touched.select(*[F.col(p).alias(f"_t_{p}") for p in parts]),
-                           reduce(and_, (F.col(p).eqNullSafe(F.col(f"_t_{p}")) for p in parts)), "left_semi")
+        return matching_rows(stored, touched, parts, "left_semi")
 
     def _replace(self, rows: DataFrame) -> None:
         """Write whole partitions in place of those stored. ``rows`` must not depend on the
@@ -242,25 +241,70 @@ class KeyedTable:
         if not self._exists():
             return
         gone = ids.select(*self.keys).distinct().checkpoint(eager=True)
+        self._exchange(gone, self.keys)
+        if COMMIT in self.columns:
+            self._note(commit, fresh=False)
+            self._rewrite_log(matching_rows(self.versions(), gone, self.keys, "left_anti"))
+
+    def undo(self, commit: int, later: DataFrame) -> None:
+        """Take a commit back out, as if the next one had followed the one before it.
+
+        ``later`` holds the change rows of the commits that came after, with their numbers in
+        ``batch``: the table itself doesn't keep those that lost against a row of the undone commit,
+        and they may count now. Rows that only this commit wrote go, replaced ones come back, erased
+        ones stay away. Only partitions that it wrote to are rewritten, and of the version log only
+        its own commit and later ones. The commit before must still be retained, else this raises. An
+        unknown commit and a second undo change nothing; an undo that was cut short can be repeated.
+        """
+        kept = self.retained()
+        if not kept:
+            return
+        first = self.spark.read.schema("commit int").parquet(self.commits_path).agg(F.min("commit")).first()[0]
+        if first < commit <= min(kept):
+            raise ValueError(f"the commit before {commit} is no longer retained; retained are {sorted(kept)}")
+        log = self._raw_versions()
+        wrote = log.filter(F.col(COMMIT) == commit).select(*self.key_cols).checkpoint(eager=True)
+        if wrote.isEmpty():
+            return
+        changes = commit_winners(later.filter(F.col(COMMIT) > commit), [*self.key_cols, COMMIT], self.order_by,
+                                 self.tie_breakers, self.reject_null_order, required=self.keys)
+        before = as_of(log, self.key_cols, commit - 1).withColumn("_order", self.order_by)
+        # A key has one row for each commit here; one counts unless an earlier one is greater.
+        earlier = Window.partitionBy(*self.key_cols).orderBy(COMMIT).rowsBetween(Window.unboundedPreceding, -1)
+        columns = [*self.columns, "_order"]
+        counted = (matching_rows(before.select(*columns).unionByName(changes.select(*columns)), wrote, self.key_cols, "left_semi")
+                   .withColumn("_before", F.max("_order").over(earlier))
+                   .filter(F.col("_before").isNull() | (F.col("_order") >= F.col("_before")))
+                   .select(*self.columns).checkpoint(eager=True))
+        self._exchange(wrote, self.key_cols, latest_per_key(counted, self.key_cols, [COMMIT]))
+        after = F.col(COMMIT) > commit
+        rows = matching_rows(log.filter(after), wrote, self.key_cols, "left_anti").unionByName(counted.filter(after))
+        (rows.checkpoint(eager=True).hint("rebalance", COMMIT).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(COMMIT).parquet(self.versions_path))
+        # The commit's own versions go last: they tell a repeated undo what to do.
+        self._no_rows(COMMIT).write.mode("overwrite").parquet(f"{self.versions_path}/{COMMIT}={commit}")
+
+    def _no_rows(self, *partition_by: str) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).drop(*partition_by).coalesce(1)
+
+    def _exchange(self, gone: DataFrame, by: Sequence[str], added: DataFrame | None = None) -> None:
+        """Put ``added`` in place of the stored rows whose columns ``by`` are in ``gone``, rewriting
+        only the partitions that hold such rows; ``added`` has rows of these partitions only."""
         # The folder of a row's file, for partitions that lose all their rows.
         path = F.regexp_replace(F.regexp_replace("_metadata.file_path", "/[^/]*$", ""), r"\+", "%2B")
-        found = (self.spark.read.schema(self.schema).parquet(self.data_path)
-                 .select(*self.key_cols, F.url_decode(path).alias("_folder"))
-                 .join(gone, self.keys, "left_semi").select(*self.partition_by, "_folder").distinct()
+        stored = (self.spark.read.schema(self.schema).parquet(self.data_path)
+                  .select(*self.key_cols, F.url_decode(path).alias("_folder")))
+        found = (matching_rows(stored, gone, by, "left_semi").select(*self.partition_by, "_folder").distinct()
                  .checkpoint(eager=True))
         touched = found.select(*self.partition_by).distinct()
-        kept = self._within(self.snapshot(), touched).join(gone, self.keys, "left_anti").checkpoint(eager=True)
-        left = kept.select(*[F.col(p).alias(f"_t_{p}") for p in self.partition_by]).distinct()
-        same = reduce(and_, (F.col(p).eqNullSafe(F.col(f"_t_{p}")) for p in self.partition_by))
+        kept = matching_rows(self._within(self.snapshot(), touched), gone, by, "left_anti")
+        kept = (kept if added is None else kept.unionByName(added)).checkpoint(eager=True)
         self._replace(kept)
-        none = self.spark.createDataFrame([], self.schema).drop(*self.partition_by).coalesce(1)
-        for row in found.join(left, same, "left_anti").select("_folder").distinct().toLocalIterator():
-            none.write.mode("overwrite").parquet(row[0])
+        empty = matching_rows(found, kept.select(*self.partition_by).distinct(), self.partition_by, "left_anti")
+        for row in empty.select("_folder").distinct().toLocalIterator():
+            self._no_rows(*self.partition_by).write.mode("overwrite").parquet(row[0])
         if self.catalog_table:
             self.spark.catalog.refreshTable(self.catalog_table)
-        if COMMIT in self.columns:
-            self._note(commit, fresh=False)
-            self._rewrite_log(self.versions().join(gone, self.keys, "left_anti"))
 
     def _note(self, commit: int, fresh: bool) -> None:
         """Add a commit to the list of applied ones."""

@@ -145,6 +145,15 @@ def keyed_erase(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.snapshot().select(*KEYED_COLUMNS)
 
 
+def keyed_undo_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every batch as one commit, take the last but one back out and return what the table
+    then holds: the changes of the last commit stay. With fewer than two commits nothing is undone."""
+    table = _loaded(spark, data_dir)
+    if len(done := table.retained()) > 1:
+        table.undo(done[1], changes(spark, data_dir))
+    return table.snapshot().select(*KEYED_COLUMNS)
+
+
 def expected_snapshot(rows: DataFrame, upto: int | None = None) -> DataFrame:
     """The snapshot the load rules produce, computed in one aggregate: per
     (id, creation_date) the row with the greatest (instant, batch, status,
@@ -204,6 +213,10 @@ WITH s AS ({KEYED_TABLE_LOAD_SQL})
 SELECT * FROM s WHERE id NOT IN (SELECT id FROM s WHERE status = 'closed')
 """
 
+KEYED_UNDO_COMMIT_SQL = KEYED_TABLE_LOAD_SQL.replace("FROM keyed_updates", """FROM (
+  SELECT * FROM keyed_updates WHERE batch IS DISTINCT FROM (
+    SELECT DISTINCT batch FROM keyed_updates ORDER BY batch DESC LIMIT 1 OFFSET 1))""")
+
 KEYED_SNAPSHOT_AS_OF_SQL = _KEYED_SNAPSHOT.format(upto=8)
 
 KEYED_CHANGES_SINCE_SQL = f"""

@@ -9,13 +9,14 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators.evolution import conform, schema_drift
 from rivulet.operators.formats import (avro_schema, proto_descriptor, from_protobuf, read_avro,
                                        to_protobuf, write_avro)
 from rivulet.operators.upsert import retain_commits
-from rivulet.plans import files, keyed, viewing
+from rivulet.plans import files, keyed, sensor, viewing
 from rivulet.schemas import ENVELOPE, PERSON
 from rivulet.sinks.tables import write_partitioned, write_sized
 from rivulet.sources.topics import stream_envelopes
@@ -325,3 +326,46 @@ def test_the_log_is_compacted_by_jobs_that_open_the_table_anew(spark):
             [("1", "d", f"2024-03-{c + 10}T10:00:00.000000Z", c, "open", 1.0)], CHANGE_SCHEMA), c)
     assert table._raw_versions().count() < 11
     assert sorted(r.batch for r in table.versions().collect()) == [9, 10, 11]
+
+
+def test_an_undone_commit_leaves_no_trace(spark):
+    def row(i, day, hour, commit):
+        return (i, day, f"2024-03-10T{hour:02}:00:00.000000Z", commit, f"by {commit}", 1.0)
+
+    rows = [row("replaced", "d", 1, 1), row("replaced", "d", 5, 2),
+            row("lost", "d", 1, 1), row("lost", "d", 9, 2), row("lost", "d", 4, 3),  # 3 lost against 2
+            row("later", "d", 1, 1), row("later", "d", 3, 2), row("later", "d", 4, 3),
+            row("alone", "e", 3, 2), row("other", "f", 3, 1), row("other", "f", 2, 3)]
+    table = keyed.keyed_table(spark, fresh_dir(), catalog_table=f"undone_{os.getpid()}")
+    changes = spark.createDataFrame(rows, CHANGE_SCHEMA)
+    keyed.load_commits(table, changes)
+    for _ in range(2):
+        table.undo(2, changes)
+        assert {r.id: r.batch for r in table.snapshot().collect()} == {"replaced": 1, "lost": 3, "later": 3, "other": 1}
+        for commit in (1, 2):
+            assert {r.id: r.batch for r in table.snapshot_as_of(commit).collect()} == dict.fromkeys(
+                ["replaced", "lost", "later", "other"], 1)
+        assert {r.id: r.batch for r in table.snapshot_as_of(3).collect()}["lost"] == 3
+    table.upsert(spark.createDataFrame([row("alone", "e", 1, 4)], CHANGE_SCHEMA), 4)
+    assert {r.id: r.batch for r in table.snapshot().collect()}["alone"] == 4
+    with pytest.raises(ValueError):
+        table.undo(2, changes)
+
+
+def test_a_backfill_moves_repaired_readings_once(spark):
+    # Times made up for the test: right, repairable, impossible, of other letters, absent; one comes twice.
+    times = ["2024-03-04 10:00:00", " 2024 - 03 -  5  7:  4: 09", " 2024 - 03 -  5  7:  4: 09", "2024-2-30 1:2:3",
+             "2024-3-5 1:2:60", "2024-3-5T1:2:3", "2024-3-5 1:2", None]
+    messages = [json.dumps({"client_id": "a", "count": 1, "timestamp": t}) for t in times] + ["no json"]
+    records = spark.createDataFrame([(None, m.encode(), "t", 0, i, dt.datetime(2024, 3, 5)) for i, m in enumerate(messages)],
+                                    ENVELOPE)
+    name, location = f"backfilled_{os.getpid()}", fresh_dir()
+    sensor.create_sensor_table(spark, name, location)
+    sensor.write_partitioned(sensor.readings(records).select(*sensor.READING_COLUMNS), location, ["day"])
+    sensor.sync_partitions(spark, name)
+    kept = {r[0] for r in spark.table(name).where("day is not null").select("_metadata.file_path").collect()}
+    for _ in range(2):
+        sensor.backfill_days(spark, records, name, location)
+        found = sorted(str(r.timestamp) for r in spark.table(name).collect())
+        assert found == ["2024-03-04 10:00:00", *["2024-03-05 07:04:09"] * 2, *["None"] * 6]
+        assert kept < {r[0] for r in spark.table(name).where("day is not null").select("_metadata.file_path").collect()}
