@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import salted_join
 from ..session import scratch_path
 from .components import connected_components
 from .groups import borders, whole_groups
@@ -358,6 +359,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, share: flo
 
     rows = docs.mapInArrow(tidy(keys), "doc_id long, n_shingles long, node long").join(linked, "node", "left")
     rows = rows.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component")).checkpoint()
-    least = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
-    return (rows.join(least, "component", "left")
+    least = (rows.where("component is not null").groupBy(F.col("component").alias("group"))
+             .agg(F.min("doc_id").alias("least")))
+    # One component may hold a large share of all rows.
+    return (salted_join(rows, least, "component", "group", ["doc_id"], how="left")
             .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")))

@@ -16,7 +16,7 @@ from ..session import scratch_path
 from ..sources.tables import read_table
 from .graph_links import link_vectors
 from .jaccard import link_documents
-from .languages import identify_languages, sample_languages
+from .languages import PROSE_MARGIN, identify_languages, sample_languages
 from .licences import PHRASES, scan_licences
 from .neighbours import nearest_neighbours
 from .packing import pack_documents
@@ -51,8 +51,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of each document, learned from four of five folds."""
     docs = read_table(spark, sf_dir, "documents")
     learned = sample_languages(docs.where(fold("doc_id", 5) != 0))
-    return identify_languages(docs, learned).select(
-        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score", "margin")
+    return identify_languages(docs, learned, least_margin=PROSE_MARGIN).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score", "margin", "rejected")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
