@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.jaccard import link_documents
-from rivulet.llm.languages import keep_identified, sample_languages
+from rivulet.llm.languages import PROSE_MARGIN, keep_identified, sample_languages
 from rivulet.llm.memory import release_memory
 from rivulet.llm.packing import pack_documents
 from rivulet.llm.queries import tokenizer
@@ -40,9 +40,10 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_unclear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; null texts and those without a letter go."""
+    """Documents whose language can be told; null texts, those without a letter and those in
+    a language that no row of ``docs`` names go. Rows without an id are judged like others."""
     _clear()
-    return keep_identified(docs, sample_languages(docs))
+    return keep_identified(docs, sample_languages(docs), PROSE_MARGIN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
