@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 
 Batches = Iterator[pa.RecordBatch]
@@ -25,3 +26,14 @@ def tidy(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
         release_memory()
 
     return wrapped
+
+
+def tidy_group[T: (pd.DataFrame, pa.Table)](run: Callable[[T], T]) -> Callable[[T], T]:
+    """``run``, a function for ``applyInPandas`` or ``applyInArrow``, with freed memory given back
+    after each group."""
+    def wrapped(rows):
+        out = run(rows)
+        release_memory()
+        return out
+
+    return wrapped

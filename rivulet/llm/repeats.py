@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from .encoding import expand
+from .memory import tidy, tidy_group
 from .words import Words, find_words, in_chunks, mix
 
 SLOTS = 28         # the bitmap has two to this power of slots
@@ -84,8 +85,9 @@ def _block_bitmaps(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray,
                              "twice": [twice.tobytes()], "words": [rows.words.sum()]})
 
     bits = "segment int, once binary, twice binary, words long"
-    rows = (docs.select("text").mapInArrow(mark, "segment int, tasks int, slots binary, words long")
-            .groupBy("segment", "tasks").applyInPandas(draw, bits).groupBy("segment").applyInPandas(join, bits))
+    rows = (docs.select("text").mapInArrow(tidy(mark), "segment int, tasks int, slots binary, words long")
+            .groupBy("segment", "tasks").applyInPandas(tidy_group(draw), bits)
+            .groupBy("segment").applyInPandas(tidy_group(join), bits))
     once, twice = (np.zeros(1 << SLOTS - 3, np.uint8) for _ in range(2))
     words, width = 0, 1 << _SEGMENT - 3
     # As many rows as the bitmap has segments, however large the corpus.
@@ -215,9 +217,9 @@ def _repeat_places(docs: DataFrame, window: int) -> DataFrame:
                          "places": pa.array([places[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)],
                                             pa.binary())})
 
-    return (docs.mapInArrow(probe, HITS).repartition(buckets, "bucket").groupBy("bucket")
-            .applyInArrow(settle, "bucket int, runs binary").repartition(buckets, "bucket").groupBy("bucket")
-            .applyInArrow(gather, "doc_id long, mark int, places binary"))
+    return (docs.mapInArrow(tidy(probe), HITS).repartition(buckets, "bucket").groupBy("bucket")
+            .applyInArrow(tidy_group(settle), "bucket int, runs binary").repartition(buckets, "bucket").groupBy("bucket")
+            .applyInArrow(tidy_group(gather), "doc_id long, mark int, places binary"))
 
 
 def _kept_texts(words: Words, keep: np.ndarray) -> pa.Array:
@@ -277,4 +279,4 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     out = StructType([*(StructField(c, LongType()) for c in ("doc_id", "n_words", "n_removed")),
                       StructField("kept", StringType()), own.schema["rest"]])
     return (own.join(found, ["doc_id", "mark"], "left").select("doc_id", "text", "places", "rest")
-            .mapInArrow(clean, out))
+            .mapInArrow(tidy(clean), out))
