@@ -21,7 +21,7 @@ from rivulet.plans.common import distinct_payloads, records
 from rivulet.plans.topics import publish, read_messages
 from rivulet.schemas import PERSON, PERSON_FIELDS, PERSON_V2
 from rivulet.session import scratch_path, use_utc
-from rivulet.sources.topics import stream_envelopes
+from rivulet.sources.topics import stream_table
 from rivulet.streaming.runner import run, run_until_drained
 from rivulet.streaming.sinks import write_landed_topic
 
@@ -130,7 +130,7 @@ def decode_avro(spark: SparkSession, out_dir: str, schema_file: str) -> DataFram
 def _avro_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     work = scratch_path(spark, "person_avro")
-    source = stream_envelopes(spark, data_dir, file_glob="person_records.parquet")
+    source = stream_table(spark, data_dir, "person_records")
     run_until_drained(avro_stream(spark, source, f"{work}/messages", f"{work}/person.avsc",
                                   f"{work}/checkpoint"))
     return decode_avro(spark, f"{work}/messages", f"{work}/person.avsc")
@@ -173,7 +173,7 @@ def protobuf_stream(spark: SparkSession, source: DataFrame, target: str, checkpo
 def _protobuf_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     work = scratch_path(spark, "person_protobuf")
-    source = stream_envelopes(spark, data_dir, file_glob="person_records.parquet")
+    source = stream_table(spark, data_dir, "person_records")
     run_until_drained(protobuf_stream(spark, source, f"{work}/topic", f"{work}/checkpoint"))
     return decode_protobuf(spark.read.schema("value binary").parquet(f"{work}/topic"))
 

@@ -5,8 +5,9 @@ from rivulet.sources.files import (from_rows, read_delimited, read_json,
                                    stream_json)
 from rivulet.sources.tables import read_table
 from rivulet.sources.topics import (read_envelopes, read_topic, replay_topic,
-                                    stream_envelopes)
+                                    stream_envelopes, stream_table)
 
 __all__ = ["from_rows", "read_delimited", "read_json", "read_parquet",
            "read_text", "stream_csv", "stream_json", "read_table",
-           "read_envelopes", "read_topic", "replay_topic", "stream_envelopes"]
+           "read_envelopes", "read_topic", "replay_topic", "stream_envelopes",
+           "stream_table"]

@@ -16,7 +16,7 @@ from rivulet.operators.evolution import conform, schema_drift
 from rivulet.operators.formats import (avro_schema, proto_descriptor, from_protobuf, read_avro,
                                        to_protobuf, write_avro)
 from rivulet.operators.upsert import retain_commits
-from rivulet.plans import files, keyed, sensor, viewing
+from rivulet.plans import files, keyed, person, sensor, viewing
 from rivulet.schemas import ENVELOPE, PERSON
 from rivulet.sinks.tables import write_partitioned, write_sized
 from rivulet.sources.topics import stream_envelopes
@@ -165,6 +165,19 @@ def test_avro_round_trip_keeps_nulls_and_empty_text(spark):
     assert back.exceptAll(_people(spark)).count() == 0 and back.count() == 3
 
 
+def _landed_persons(spark) -> str:
+    """A folder with the person topic as a table of several part files; the persons are made up."""
+    root = fresh_dir()
+    _envelopes(spark, ['{"id": 1, "firstname": ""}', '{"id": 2}', "{broken"]).repartition(3).write.parquet(
+        f"{root}/person_records.parquet")
+    return root
+
+
+def test_avro_decoding_reads_a_topic_of_several_files(spark):
+    got = person.person_avro_decode(spark, _landed_persons(spark)).select("id", "firstname").collect()
+    assert sorted(map(tuple, got), key=str) == [(1, ""), (2, None), (None, None)]
+
+
 def test_protobuf_keeps_large_integers_beside_nulls_and_nan(spark):
     df = spark.createDataFrame([(9007199254740993, float("nan")), (None, 1.5)], "n bigint, x double").coalesce(1)
     desc = proto_descriptor(df.schema, "Pair")
