@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.operators.distribution import cut_lineage
 from rivulet.plans.viewing import VIEWER_WEEKS_SQL, timed_events
 from rivulet.session import scratch_path, use_utc
-from rivulet.sources.topics import stream_envelopes
+from rivulet.sources.topics import stream_table
 from rivulet.streaming.runner import run, run_until_drained
 
 # A sketch keeps up to 2^16 hashes (about 0.5 MB): exact up to that many viewers, beyond it
@@ -80,7 +80,7 @@ def viewing_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the viewing topic into weekly summaries and report each week's growth from them."""
     use_utc(spark)
     work = scratch_path(spark, "weekly_growth")
-    source = stream_envelopes(spark, data_dir, file_glob="viewing_records.parquet")
+    source = stream_table(spark, data_dir, "viewing_records")
     run_until_drained(summarize_stream(source, f"{work}/weeks", f"{work}/checkpoint"))
     return weekly_growth(read_summaries(spark, f"{work}/weeks"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ import pytest
 
 from rivulet.operators.ordered import carry_maps_forward
 from rivulet.plans import growth, telemetry
+from rivulet.schemas import ENVELOPE
 
 DAY = dt.datetime(2024, 3, 4)
 
@@ -63,6 +65,15 @@ def test_growth_from_summaries_of_several_loads(spark):
                    {0: (3, 3, 0, 0), 1: (2, 1, 1, 0), 3: (3, 1, 0, 2), 4: (2, 0, 1, 1)}.items()]
 
 
+def test_growth_reads_a_topic_of_several_files(spark):
+    """The viewers are made up for the test."""
+    root = tempfile.mkdtemp(prefix="rivulet-test-")
+    rows = [(None, json.dumps({"userid": u, "lastactive": "2024-03-05T10:00:00Z"}).encode(), "viewing", 0, i, DAY)
+            for i, u in enumerate("abc")]
+    spark.createDataFrame(rows, ENVELOPE).repartition(3).write.parquet(f"{root}/viewing_records.parquet")
+    assert [tuple(r) for r in growth.viewing_weekly_growth(spark, root).collect()] == [(DAY.date(), 3, 3, 0, 0)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_growth_matches_reference_sql(spark, data_root, compare, folder):
     path = os.path.join(data_root, folder)
