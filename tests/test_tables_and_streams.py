@@ -16,7 +16,7 @@ from rivulet.operators.evolution import conform, schema_drift
 from rivulet.operators.formats import (avro_schema, proto_descriptor, from_protobuf, read_avro,
                                        to_protobuf, write_avro)
 from rivulet.operators.upsert import retain_commits
-from rivulet.plans import files, keyed, person, sensor, viewing
+from rivulet.plans import files, keyed, person, sensor, topics, viewing
 from rivulet.schemas import ENVELOPE, PERSON
 from rivulet.sinks.tables import write_partitioned, write_sized
 from rivulet.sources.topics import stream_envelopes
@@ -178,6 +178,14 @@ def test_avro_decoding_reads_a_topic_of_several_files(spark):
     assert sorted(map(tuple, got), key=str) == [(1, ""), (2, None), (None, None)]
 
 
+def test_streams_read_topics_of_several_files(spark):
+    root = _landed_persons(spark)
+    for convert in (person.person_json_to_avro, person.person_json_to_protobuf):
+        assert convert(spark, root).count() == 3
+    spark.read.parquet(f"{root}/person_records.parquet").repartition(3).write.parquet(f"{root}/viewing_records.parquet")
+    assert topics.topic_relay(spark, root).count() == viewing.viewing_impressions(spark, root).count() == 3
+
+
 def test_protobuf_keeps_large_integers_beside_nulls_and_nan(spark):
     df = spark.createDataFrame([(9007199254740993, float("nan")), (None, 1.5)], "n bigint, x double").coalesce(1)
     desc = proto_descriptor(df.schema, "Pair")
