@@ -51,7 +51,8 @@ def payload_fields(text: str | None) -> list[str] | None:
 
 def _shapes(batches):
     for batch in batches:
-        fields = [payload_fields(v) for v in batch.column("value").to_pylist()]
+        # A payload cut inside a character isn't UTF-8; as in Spark's own parser, such bytes count as U+FFFD.
+        fields = [payload_fields(v.decode("utf-8", "replace")) for v in batch.column("value").to_pylist()]
         keys = batch.select(["topic", "partition", "offset", "timestamp"])
         yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(fields, pa.list_(pa.string()))],
                                          [*keys.schema.names, "fields"])
@@ -65,8 +66,8 @@ def catalogue(recs: DataFrame) -> DataFrame:
     Redelivered copies count once; payloads that are no JSON object are left out.  Payloads are
     walked in Python, which took a sixth of the time that variant functions took.
     """
-    text = recs.select("topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
-    shapes = text.where("value is not null").mapInArrow(_shapes, SHAPE).where("fields is not null").distinct()
+    raw = recs.select("topic", "partition", "offset", "timestamp", F.col("value").cast("binary").alias("value"))
+    shapes = raw.where("value is not null").mapInArrow(_shapes, SHAPE).where("fields is not null").distinct()
     alike = (shapes.groupBy("topic", "fields")
              .agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
     kind = F.substring_index("field", "/", 1)

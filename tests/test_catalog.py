@@ -55,6 +55,13 @@ def test_payloads_of_every_form(spark):
     assert set(got) == brute_force(recs.collect())
 
 
+def test_payloads_with_broken_characters(spark):
+    """Bytes made up for the test: one payload cut inside a character, one whole object with a stray byte."""
+    rows = [(None, v, "t", 0, k, WHEN) for k, v in enumerate([b'{"cut": "\xc3', b'{"a": "\xff"}'])]
+    got = [tuple(r) for r in catalogue(spark.createDataFrame(rows, ENVELOPE)).collect()]
+    assert got == [("t", "/a", "string", 1, WHEN, WHEN)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_topics(spark, data_root, folder):
     path = os.path.join(data_root, folder)
