@@ -286,7 +286,7 @@ def _split_clusters(clusters: DataFrame, nodes: DataFrame, percent: int) -> Data
                                 .sortWithinPartitions(*DEALT).mapInArrow(tidy(run), "a long, b long"))
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without most of those whose ``doc_id`` isn't among ``ids``, so that a join
     needs not move their texts. The bitmap that tells them has ``SLOTS`` bits at any size."""
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
@@ -301,7 +301,7 @@ def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs of nodes whose similarity is high enough, enough to connect all such pairs."""
     dealt = _dealt(_split_clusters(_clusters(nodes, percent), nodes, percent), nodes, percent).drop("n").checkpoint()
-    docs = _with_ids(docs.select("doc_id", "text"), dealt)
+    docs = with_ids(docs.select("doc_id", "text"), dealt)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, DEALT, 1024):

@@ -308,6 +308,23 @@ def test_toxicity_of_held_out_documents(spark, sf01, docs, empty):
     assert {r.score for r in score_toxicity(docs, unfit).collect()} == {0.0}
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    """A word that few of many toxic texts hold counts wherever they are, with many partitions too."""
+    ids = spark.range(7000).orderBy(F.xxhash64("id")).toPandas().id.tolist()
+    rare, rnd = set([i for i in ids if i % 2][-80:]), random.Random(3)
+
+    def text(i: int) -> str:  # made up for this test
+        words = rnd.choices(WORDS, k=6)
+        return " ".join([*words, "gronk" if i in rare else "vrill"] if i % 2 else words)
+
+    table = spark.createDataFrame([(i, text(i), "en") for i in ids], "doc_id long, text string, lang string")
+    labels = table.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    new = spark.createDataFrame([(1, "alpha beta gronk gamma"), (2, "alpha beta vrill gamma"), (3, "alpha beta gamma")],
+                                "doc_id long, text string")
+    model = fit_toxicity(table, labels, part=1000)
+    assert {r.doc_id for r in score_toxicity(new, model).collect() if r.score >= CUT} == {1, 2}
+
+
 def test_equal_texts_have_equal_checksums(docs, vocabulary):
     """Two rows with one text encode alike whatever else their batch holds."""
     rows = encode_and_decode(docs, vocabulary("piece_bpe_32k.model")).where("doc_id in (0, 64)").collect()
