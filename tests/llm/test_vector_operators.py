@@ -116,3 +116,15 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
+
+
+def test_components_that_are_pairs_need_no_round(spark):
+    """Each job's shuffles hold threads on the driver for a while."""
+    links = spark.createDataFrame([(2 * i, 2 * i + 1) for i in range(50)], "a long, b long")
+    spark.sparkContext.setJobGroup("pairs", "links that are stars already")
+    try:
+        parts = connected_components(links)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("pairs")) <= 8
+    assert {(r.node, r.component) for r in parts.collect()} == {(i, i - i % 2) for i in range(100)}
