@@ -14,7 +14,8 @@ Rules, per commit:
   to the caller's tie-breaker columns (identical rows are one);
 * against the stored row, the incoming row replaces it when its ordering is
   greater or equal, else the stored row stays;
-* only the partitions the commit touches are read and rewritten.
+* only the partitions the commit touches are read and rewritten; a table that mostly
+  gets new keys can add files instead, and rewrites a partition only where a stored row changes.
 
     commits/...                    the number of every applied commit
 
@@ -106,12 +107,17 @@ class KeyedTable:
     ``catalog_table`` names an external catalog table over ``path/data``
     (partitioned like it); reads then go through the catalog and every commit
     registers the partitions it wrote.
+
+    With ``mostly_new``, for records that seldom change once stored, a commit adds files to the
+    partitions in which it changes no stored row, so what it writes is in proportion to the commit.
+    Such a table has no version log.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str,
                  keys: Sequence[str], order_by: Column, partition_by: Sequence[str],
                  tie_breakers: Sequence[str] = (), retain: int = 3,
-                 reject_null_order: bool = True, catalog_table: str | None = None):
+                 reject_null_order: bool = True, catalog_table: str | None = None,
+                 mostly_new: bool = False):
         self.spark, self.path = spark, path.rstrip("/")
         self.schema = (spark.createDataFrame([], schema).schema
                        if isinstance(schema, str) else schema)
@@ -121,6 +127,9 @@ class KeyedTable:
         self.tie_breakers, self.retain = list(tie_breakers), retain
         self.reject_null_order = reject_null_order
         self.catalog_table = catalog_table
+        if mostly_new and COMMIT in self.columns:
+            raise ValueError(f"a table with the column {COMMIT} keeps a version log and can't be mostly_new")
+        self.mostly_new = mostly_new
         self.key_cols = list(dict.fromkeys([*self.keys, *self.partition_by]))
         self._logged: int | None = None  # commits in the version log, once known
 
@@ -203,6 +212,25 @@ class KeyedTable:
         (rows.select(*self.columns).hint("rebalance", *self.partition_by).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(self.data_path))
 
+    def _add(self, winners: DataFrame, stored: DataFrame) -> None:
+        """Add winners as new files, except for those that the table holds as they are. Partitions
+        in which another one has the key of a stored row are rewritten."""
+        keys, parts, new = self.key_cols, self.partition_by, winners
+        if not matching_rows(stored.select(*keys), winners, keys, "left_semi").isEmpty():
+            # Maps can't be compared, but their texts can.
+            exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+            row = F.sha2(F.to_json(F.struct(*self.columns), exact), 256).alias("_row")
+            same = matching_rows(winners.select(*keys, row), stored.select(*keys, row), [*keys, "_row"], "left_semi")
+            new = matching_rows(winners, same, keys, "left_anti").checkpoint(eager=True)
+            changed = (matching_rows(stored.select(*keys), new, keys, "left_semi").select(*parts).distinct()
+                       .checkpoint(eager=True))
+            if not changed.isEmpty():
+                old, incoming = (matching_rows(rows, changed, parts, "left_semi") for rows in (stored, new))
+                self._replace(merge_commit(old, incoming, keys).checkpoint(eager=True))
+                new = matching_rows(new, changed, parts, "left_anti")
+        (new.select(*self.columns).hint("rebalance", *parts).write.mode("append").partitionBy(*parts)
+         .parquet(self.data_path))
+
     def upsert(self, incoming: DataFrame, commit: int, overwrite: bool = False) -> None:
         """Apply one commit. ``overwrite`` starts the table afresh."""
         key_cols = self.key_cols
@@ -215,6 +243,12 @@ class KeyedTable:
         if not fresh:
             touched = winners.select(*self.partition_by).distinct()
             stored = self._within(self.snapshot(), touched).withColumn("_order", self.order_by)
+            if self.mostly_new:
+                self._add(winners, stored)
+                if self.catalog_table:
+                    sync_partitions(self.spark, self.catalog_table, touched)
+                winners.unpersist()
+                return
         # Cut lineage before writing over the folder the rows were read from.
         merged = merge_commit(stored, winners, key_cols).checkpoint(eager=True)
         winners.unpersist()

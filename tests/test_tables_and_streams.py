@@ -270,6 +270,30 @@ def test_upsert_keeps_every_partition_over_several_commits(spark):
     spark.sql(f"DROP TABLE {name}")
 
 
+def test_new_keys_leave_stored_files_alone(spark):
+    import glob
+
+    from rivulet.operators.upsert import KeyedTable
+
+    ddl, path = "k string, t int, m map<string,string>, p string", fresh_dir()
+    table = KeyedTable(spark, path, ddl, keys=["k"], order_by=F.col("t"), partition_by=["p"], mostly_new=True)
+
+    def commit(number, *rows):
+        before = set(glob.glob(f"{path}/data/*/*.parquet"))
+        table.upsert(spark.createDataFrame([(k, t, {"t": str(t)}, p) for k, t, p in rows], ddl), number)
+        gone = {f.split("/")[-2] for f in before - set(glob.glob(f"{path}/data/*/*.parquet"))}
+        return gone, sorted((r.k, r.t, r.m["t"], r.p) for r in table.snapshot().collect())
+
+    commit(1, ("a", 1, "x"), ("b", 1, "y"))
+    gone, rows = commit(2, ("c", 1, "x"), ("d", 1, "z"))
+    assert not gone and [r[0] for r in rows] == ["a", "b", "c", "d"]
+    assert commit(2, ("c", 1, "x"), ("d", 1, "z")) == (set(), rows)  # delivered again
+    gone, rows = commit(3, ("a", 2, "x"), ("b", 0, "y"), ("c", 1, "x"), ("e", 1, "x"), ("f", 1, "z"))
+    assert "p=x" in gone and "p=z" not in gone
+    assert rows == [("a", 2, "2", "x"), ("b", 1, "1", "y"), ("c", 1, "1", "x"), ("d", 1, "1", "z"),
+                    ("e", 1, "1", "x"), ("f", 1, "1", "z")]
+
+
 def test_stale_commits_count_as_retained_and_older_ones_raise(spark):
     import pytest
 
