@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -293,6 +293,20 @@ def _cuts(rows: DataFrame, model: Model) -> np.ndarray:
     return np.array([best(n, overall) for n in counts])
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, part: int) -> DataFrame:
+    """Texts with their label (``toxic``), in partitions of some ``part`` texts; ``held`` marks those held back."""
+    marked = (labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+              .agg((F.max("toxic") > 0).cast("int").alias("toxic")))
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
+    parts = max(1, round(marked.count() / part))
+    # Labels travel with the texts: a join would move large tables once more before they are dealt.
+    return (with_ids(texts, marked).unionByName(marked, allowMissingColumns=True).repartition(parts, "doc_id")
+            .withColumn("toxic", F.max("toxic").over(Window.partitionBy("doc_id")))
+            .where("text is not null and toxic is not null")
+            .withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 4)
+            .sortWithinPartitions("doc_id", F.xxhash64("text")))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rounds: int = 3, epochs: int = 2, part: int = 4096,
                  seed: int = 7) -> Model:
     """Fit on all texts that ``labels.toxic`` marks; a fifth of them, by a hash of the id, sets the
@@ -304,13 +318,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rounds: int = 3, epochs: in
     back. Without both kinds of labels every score is 0.
     """
     checkpoint_root(docs.sparkSession)
-    marked = (labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-              .agg((F.max("toxic") > 0).cast("int").alias("toxic")))
-    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    rows = (with_ids(texts, marked).join(marked, "doc_id")
-            .withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 4)
-            .repartition(max(1, round(marked.count() / part)), "doc_id")
-            .sortWithinPartitions("doc_id", F.xxhash64("text")).checkpoint())
+    rows = labelled_texts(docs, labels, part).checkpoint()
     found = _sums(rows, _count)
     size = found.pop("size", np.zeros(4)).reshape(2, 2)
     if not size.sum(0).all():

@@ -21,7 +21,7 @@ from rivulet.llm.packing import choose_cuts, pack_documents
 from rivulet.llm.piece_coding import encode_and_decode
 from rivulet.llm.repeats import remove_repeats
 from rivulet.llm.token_files import TokenFile, read_token_files, write_token_files
-from rivulet.llm.toxicity import CUT, drop_toxic, fit_toxicity, score_toxicity
+from rivulet.llm.toxicity import CUT, drop_toxic, fit_toxicity, labelled_texts, score_toxicity
 from rivulet.session import scratch_path
 
 # Rows made up for these tests: nulls, empty and very long texts, ties, repeated rows and ids.
@@ -325,6 +325,19 @@ def test_toxicity_is_learned_from_every_labelled_text(spark):
     assert {r.doc_id for r in score_toxicity(new, model).collect() if r.score >= CUT} == {1, 2}
 
 
+def test_labelled_texts_are_moved_once(spark):
+    """Tables too large to broadcast need no further shuffle of the texts."""
+    table = spark.createDataFrame([(i, "some text", "en") for i in range(40)], "doc_id long, text string, lang string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = labelled_texts(table, table.select("doc_id", (F.col("doc_id") % 2).alias("toxic")), part=10)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and plan.split("REPARTITION_BY_NUM")[0].count("Exchange") == 1
+        assert rows.count() == 40 and rows.rdd.getNumPartitions() == 4
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_equal_texts_have_equal_checksums(docs, vocabulary):
     """Two rows with one text encode alike whatever else their batch holds."""
     rows = encode_and_decode(docs, vocabulary("piece_bpe_32k.model")).where("doc_id in (0, 64)").collect()
