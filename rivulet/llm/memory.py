@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 import pyarrow as pa
 
+from .encoding import word_tokenizer
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -19,9 +21,13 @@ def release_memory() -> None:
         trim(0)
 
 
-def tidy(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
-    """``run``, a function for ``mapInArrow``, with freed memory given back when it ends."""
+def tidy(run: Callable[[Batches], Batches], tokenizes: bool = False) -> Callable[[Batches], Batches]:
+    """``run``, a function for ``mapInArrow``, with freed memory given back when it ends. The
+    tokenizers that earlier tasks left in the worker go before it starts, unless it ``tokenizes``."""
     def wrapped(batches: Batches) -> Batches:
+        if not tokenizes and word_tokenizer.cache_info().currsize:
+            word_tokenizer.cache_clear()
+            release_memory()
         yield from run(batches)
         release_memory()
 

@@ -142,4 +142,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
         if out := packer.take(True):
             yield out
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(run), PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(run, tokenizes=True), PIECES)

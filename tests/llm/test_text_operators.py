@@ -14,9 +14,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rivulet.llm.encoding import word_tokenizer
 from rivulet.llm.jaccard import link_documents
 from rivulet.llm.languages import PROSE_MARGIN, identify_languages, keep_identified, sample_languages
 from rivulet.llm.licences import GATES, rules, scan_licences
+from rivulet.llm.memory import tidy
 from rivulet.llm.packing import choose_cuts, pack_documents
 from rivulet.llm.piece_coding import encode_and_decode
 from rivulet.llm.repeats import remove_repeats
@@ -338,6 +340,14 @@ def test_labelled_texts_are_moved_once(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_other_tasks_let_go_of_tokenizers(vocabulary):
+    word_tokenizer(vocabulary("word_bpe_49k.json"))
+    list(tidy(lambda batches: batches, tokenizes=True)(iter([])))
+    assert word_tokenizer.cache_info().currsize == 1
+    list(tidy(lambda batches: batches)(iter([])))
+    assert word_tokenizer.cache_info().currsize == 0
+
+
 def test_equal_texts_have_equal_checksums(docs, vocabulary):
     """Two rows with one text encode alike whatever else their batch holds."""
     rows = encode_and_decode(docs, vocabulary("piece_bpe_32k.model")).where("doc_id in (0, 64)").collect()
